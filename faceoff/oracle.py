@@ -1,0 +1,22 @@
+"""Reference SQL for the jobs, for checking them against an independent engine.
+
+Each `<job>.sql` file beside a module states in plain SQL what the job of that
+name returns, over the input tables registered as views under their own names.
+The text is portable SQL as DuckDB and most engines read it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).parent
+
+
+def reference_sql_files() -> dict[str, Path]:
+    """Job name to its reference SQL file."""
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL text of job `name`."""
+    return reference_sql_files()[name].read_text()

@@ -1,0 +1,19 @@
+"""Each job with a reference SQL file returns the same rows as DuckDB running that SQL."""
+
+import pytest
+
+from faceoff import jobs
+from faceoff.oracle import reference_sql, reference_sql_files
+
+from .compare import assert_same_rows, duckdb_result
+
+NAMES = sorted(n for n in reference_sql_files() if hasattr(jobs, n))
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("dataset", ["tables_sf001", "tables_odd"])
+def test_job_matches_reference_sql(spark, request, name, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    actual = getattr(jobs, name)(spark, tables_dir).toPandas()
+    expected = duckdb_result(tables_dir, reference_sql(name))
+    assert_same_rows(actual, expected)
