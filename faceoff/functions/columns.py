@@ -37,7 +37,7 @@ def flag_as_int(c: str | Column) -> Column:
 
 def parse_game_date(c: str | Column) -> Column:
     """Year-month-day text with one- or two-digit month and day; null when impossible."""
-    return F.try_to_date(_c(c), F.lit("yyyy-M-d"))
+    return F.try_to_date(_c(c), "yyyy-M-d")
 
 
 def truncated_count(c: str | Column) -> Column:

@@ -9,9 +9,15 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faceoff.operators import features, games, odds, quality, records, rolling, stats
-from faceoff.sources.tables import Tables
+from faceoff.operators import features, games, normalize, odds, quality, records, rolling, stats
+from faceoff.plans import ingest
+from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_rows
+from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
+from faceoff.session import fresh_dir
+from faceoff.sources import coverage, directory, schedules, summaries
+from faceoff.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -263,3 +269,188 @@ def stats_team_code_mismatches(spark: SparkSession, tables_dir: str) -> DataFram
 def duplicate_team_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team-seasons with more than one stats row."""
     return quality.duplicate_team_season_stats(_t(spark, tables_dir).team_game_stats)
+
+
+# ---------------------------------------------------------------- raw inputs
+
+
+def scan_schedule_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per game element of the landed schedules."""
+    return schedules.scan_schedule_json(_t(spark, tables_dir).schedules)
+
+
+def scan_team_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team codes in directory order."""
+    return directory.scan_team_directory(_t(spark, tables_dir).team_directory)
+
+
+def scan_team_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed team-summary lines as text."""
+    return summaries.scan_team_summary_csv(_t(spark, tables_dir).team_summaries)
+
+
+def final_regular_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule elements of final regular-season games."""
+    return normalize.final_regular_games(scan_schedule_json(spark, tables_dir))
+
+
+def dedup_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One schedule copy per request season and game id."""
+    t = _t(spark, tables_dir)
+    return normalize.dedup_games(final_regular_games(spark, tables_dir), t.team_directory)
+
+
+def normalize_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated schedule games mapped to the games schema."""
+    return normalize.normalize_games(dedup_games(spark, tables_dir))
+
+
+def all_situation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary lines for the all-situations split."""
+    return summaries.all_situation_rows(_t(spark, tables_dir).team_summaries)
+
+
+def normalize_team_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-situation summary lines mapped to team_game_stats rows."""
+    return normalize.normalize_team_stats(all_situation_rows(spark, tables_dir))
+
+
+def schedule_copy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular-season games whose schedule copies disagree."""
+    return quality.schedule_copy_conflicts(scan_schedule_json(spark, tables_dir))
+
+
+def late_odds_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bookmaker, quotes taken at or after the scheduled start."""
+    t = _t(spark, tables_dir)
+    return odds.late_odds_quotes(t.odds, schedules.scan_schedule_json(t.schedules, with_start_time=True))
+
+
+def source_coverage(
+    spark: SparkSession, tables_dir: str, seasons: list[str] | None = None
+) -> DataFrame:
+    """Expected landed inputs that are missing or unreadable."""
+    t = _t(spark, tables_dir)
+    return coverage.source_coverage(t.team_directory, t.schedules, t.team_summaries, seasons)
+
+
+def upsert_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games a load of the landed schedules would insert or change."""
+    return ingest.upsert_change_report(_t(spark, tables_dir).games, normalize_games(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- writing jobs
+
+
+def _store(spark: SparkSession, tables_dir: str, label: str, tables: list[str]) -> TableStore:
+    """A fresh store whose listed tables start as the given input tables."""
+    return TableStore(
+        spark, fresh_dir(spark, label), {n: table_path(tables_dir, n) for n in tables}
+    )
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the four stored tables where absent; report rows per table."""
+    store = _store(spark, tables_dir, "create_tables", ["games", "team_game_stats"])
+    return store.create_tables()
+
+
+def upsert_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all normalized schedule games into the given games; the new table."""
+    store = _store(spark, tables_dir, "upsert_games", ["games"])
+    batch = normalize_games(spark, tables_dir)
+    store.write("games", upsert_rows(store.read("games"), batch, TABLE_KEYS["games"]))
+    return store.read("games")
+
+
+def upsert_team_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all normalized summary rows into the given team_game_stats; the new table."""
+    store = _store(spark, tables_dir, "upsert_team_stats", ["team_game_stats"])
+    batch = normalize_team_stats(spark, tables_dir)
+    store.write(
+        "team_game_stats",
+        upsert_rows(store.read("team_game_stats"), batch, TABLE_KEYS["team_game_stats"]),
+    )
+    return store.read("team_game_stats")
+
+
+def ingest_games(
+    spark: SparkSession, tables_dir: str, seasons: list[str] | None = None
+) -> DataFrame:
+    """Load landed schedules into the given games table; the new table."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, tables_dir, "ingest_games", ["games"])
+    ingest.ingest_games(store, t.schedules, t.team_directory, seasons or SCHEDULE_SEASONS)
+    return store.read("games")
+
+
+def ingest_team_stats(
+    spark: SparkSession, tables_dir: str, seasons: list[str] | None = None
+) -> DataFrame:
+    """Load landed team summaries into the given team_game_stats; the new table."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, tables_dir, "ingest_team_stats", ["team_game_stats"])
+    ingest.ingest_team_stats(store, t.team_summaries, seasons or HISTORICAL_SEASONS)
+    return store.read("team_game_stats")
+
+
+def run_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create tables, load summaries then schedules; rows per table and season."""
+    t = _t(spark, tables_dir)
+    store = _store(spark, tables_dir, "run_ingestion", ["games", "team_game_stats"])
+    return ingest.run_ingestion(store, t.team_directory, t.schedules, t.team_summaries)
+
+
+def delete_by_game(
+    spark: SparkSession, tables_dir: str, game_ids: list[str] | None = None
+) -> DataFrame:
+    """Delete the given game ids from all four tables; rows deleted and left per table.
+
+    Default ids: every game of season 20212022.
+    """
+    t = _t(spark, tables_dir)
+    store = _store(spark, tables_dir, "delete_by_game", STORED_TABLES)
+    if game_ids is None:
+        ids = t.games.where(F.col("season") == "20212022").select("game_id")
+    else:
+        ids = spark.createDataFrame([(g,) for g in game_ids], "game_id string")
+    before = {n: store.read(n) for n in STORED_TABLES}
+    store.write_all({n: delete_rows(df, ids) for n, df in before.items()})
+    parts = []
+    for n in STORED_TABLES:
+        b = before[n].agg(F.count(F.lit(1)).alias("_b"))
+        a = store.read(n).agg(F.count(F.lit(1)).alias("rows_left"))
+        parts.append(
+            b.crossJoin(a).select(
+                F.lit(n).alias("table_name"),
+                (F.col("_b") - F.col("rows_left")).alias("rows_deleted"),
+                "rows_left",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _insert_checked(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, f"insert_checked_{table}"))
+    store.create_tables([table])
+    return insert_checked(store, table, _t(spark, tables_dir).__getattr__(table))
+
+
+def insert_checked_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the odds rows against an empty odds table; violations, appended when none."""
+    return _insert_checked(spark, tables_dir, "odds")
+
+
+def insert_checked_market_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the market rows against an empty market_odds table; violations, appended when none."""
+    return _insert_checked(spark, tables_dir, "market_odds")
+
+
+def latest_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest quote per game and bookmaker as the odds table; the table read back."""
+    store = TableStore(spark, fresh_dir(spark, "latest_odds"))
+    store.write("odds", odds.latest_odds(_t(spark, tables_dir).odds))
+    return store.read("odds")

@@ -1,5 +1,6 @@
 """Each job with a reference SQL file returns the same rows as DuckDB running that SQL."""
 
+import duckdb
 import pytest
 
 from faceoff import jobs
@@ -14,6 +15,12 @@ NAMES = sorted(n for n in reference_sql_files() if hasattr(jobs, n))
 @pytest.mark.parametrize("dataset", ["tables_sf001", "tables_odd"])
 def test_job_matches_reference_sql(spark, request, name, dataset):
     tables_dir = request.getfixturevalue(dataset)
+    try:
+        expected = duckdb_result(tables_dir, reference_sql(name))
+    except (duckdb.ConversionException, duckdb.InvalidInputException):
+        # The reference SQL fails on a malformed kept input row; so must the job.
+        with pytest.raises(Exception):
+            getattr(jobs, name)(spark, tables_dir).toPandas()
+        return
     actual = getattr(jobs, name)(spark, tables_dir).toPandas()
-    expected = duckdb_result(tables_dir, reference_sql(name))
     assert_same_rows(actual, expected)
