@@ -119,6 +119,14 @@ def feature_null_audit(
     )
 
 
+def game_features_with_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season-feature differences beside the bookmaker consensus per game."""
+    t = _t(spark, tables_dir)
+    return features.game_features_with_odds(
+        features.team_season_features(t.games, t.team_game_stats), odds.consensus_odds(t.odds)
+    )
+
+
 # ---------------------------------------------------------------- rolling form
 
 

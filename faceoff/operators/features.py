@@ -75,3 +75,25 @@ def feature_null_audit(features: DataFrame, columns: list[str] | None = None) ->
     return counts.unpivot([], columns, "column_name", "null_count").where(
         F.col("null_count") > 0
     )
+
+
+def game_features_with_odds(features: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Season-feature differences per completed game beside the bookmaker consensus.
+
+    A game without quotes keeps its row with null probabilities and 0 bookmakers.
+    """
+    market = consensus.select(
+        "game_id",
+        F.col("home_implied_prob").alias("consensus_home_prob"),
+        F.col("away_implied_prob").alias("consensus_away_prob"),
+        F.col("num_bookmakers"),
+    )
+    return features.join(market, "game_id", "left").select(
+        "game_id",
+        "season",
+        "home_win",
+        *DIFF_COLUMNS,
+        "consensus_home_prob",
+        "consensus_away_prob",
+        F.coalesce("num_bookmakers", F.lit(0).cast("bigint")).alias("num_bookmakers"),
+    )

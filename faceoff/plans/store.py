@@ -26,10 +26,17 @@ COMMIT_MARKER = "_COMMITTED"
 class TableStore:
     """Versioned keyed tables under `root`; `initial` maps a table to a starting Parquet path."""
 
-    def __init__(self, spark: SparkSession, root: str, initial: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: dict[str, str] | None = None,
+        schemas: dict | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
+        self.schemas = {**TABLE_SCHEMAS, **(schemas or {})}
 
     # ------------------------------------------------------------ file system
 
@@ -71,7 +78,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """Current rows of `name` with its declared schema; an absent table reads as empty."""
-        schema = TABLE_SCHEMAS[name]
+        schema = self.schemas[name]
         path = self.current_path(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
@@ -82,7 +89,7 @@ class TableStore:
         base = f"{self.root}/{name}"
         taken = [int(v[1:]) for v in self._children(base) if v[1:].isdigit()]
         path = f"{base}/v{max(taken, default=0) + 1:06d}"
-        df.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("errorifexists").parquet(path)
+        df.select(*[f.name for f in self.schemas[name].fields]).write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, path: str) -> None:
@@ -113,7 +120,7 @@ class TableStore:
         names = list(names or STORED_TABLES)
         for name in names:
             if not self.exists(name):
-                self.write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]))
+                self.write(name, self.spark.createDataFrame([], self.schemas[name]))
         return self.row_counts(names)
 
     def row_counts(self, names: list[str]) -> DataFrame:
@@ -134,10 +141,13 @@ class TableStore:
 def upsert_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key is not in the batch, unchanged, plus every batch row.
 
-    A batch row replaces the stored row whole. Keys match exactly; the batch is
-    expected to hold one row per key.
+    A batch row replaces the stored row whole. Keys match exactly, null equal to
+    null, so re-applying a batch never duplicates a row; the batch is expected
+    to hold one row per key.
     """
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    incoming = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    cond = [target[k].eqNullSafe(incoming[f"_key_{k}"]) for k in keys]
+    kept = target.join(incoming, cond, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
