@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.operators import features, games, normalize, odds, quality, records, rolling, stats
+from faceoff.operators import features, games, model, normalize, odds, quality, ratings, records
+from faceoff.operators import rolling, stats
 from faceoff.plans import ingest
 from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
-from faceoff.session import fresh_dir
+from faceoff.session import checkpoint_root, fresh_dir
 from faceoff.sources import coverage, directory, schedules, summaries
 from faceoff.sources.tables import Tables, table_path
 
@@ -170,6 +171,17 @@ def season_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.season_outcome_rates(_t(spark, tables_dir).games)
 
 
+def season_goal_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares team ratings and home edge per season."""
+    checkpoint_root(spark)
+    return ratings.season_goal_ratings(_t(spark, tables_dir).games)
+
+
+def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-win probability from rolling form, trained on earlier seasons."""
+    return model.home_win_model(_t(spark, tables_dir).games)
+
+
 # ---------------------------------------------------------------- odds
 
 

@@ -53,3 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root, one per job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write `df` to a fresh folder under the checkpoint root and read it back.
+
+    The result is a plain file scan with no lineage and no memory of the plan
+    that made it, so iterative jobs keep short plans and survive lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

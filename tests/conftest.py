@@ -40,3 +40,8 @@ def tables_odd():
 @pytest.fixture(scope="session")
 def tables_small():
     return str(data_root() / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def tables_sf01():
+    return str(data_root() / "sf0.1")
