@@ -21,31 +21,32 @@ ROLLING_COLUMNS = [
 _LOG_ORDER = ["date", "game_id", "perspective"]
 
 
-def _history_frame(window: int):
-    return Window.partitionBy("team").orderBy(*_LOG_ORDER).rowsBetween(-window, -1)
+# Days per time bucket when a team's history is split across tasks.
+DEFAULT_BUCKET_DAYS = 28
+# Largest team log run as a single window partition; longer ones are bucketed.
+SINGLE_TASK_MAX_ROWS = 2_000_000
 
 
-def _same_date():
-    # Rows of one team on one date, first row first. Partitioned by team only as
-    # a subset of (team, date), so it reuses the exchange and sort of the frame.
+def _bucket(bucket_days: int):
+    return F.floor(F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")) / bucket_days).cast("long")
+
+
+def _history_frame(keys: list[str], window: int):
+    return Window.partitionBy(*keys).orderBy(*_LOG_ORDER).rowsBetween(-window, -1)
+
+
+def _same_date(keys: list[str]):
+    # Rows of one team on one date, first row first. Partitioned by a subset of
+    # (keys, date), so it reuses the exchange and sort of the frame.
     return (
-        Window.partitionBy("team", "date")
+        Window.partitionBy(*keys, "date")
         .orderBy("game_id", "perspective")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
 
-def with_rolling_form(log: DataFrame, window: int = DEFAULT_ROLLING_WINDOW) -> DataFrame:
-    """Add the four rolling columns to team game log rows.
-
-    A plain ROWS frame would let an earlier game of the same date leak into the
-    second game of that date. The first row of each (team, date) group sees only
-    earlier dates, so its values are computed with the frame and then given to
-    every row of the group.
-    """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, got {window}")
-    w = _history_frame(window)
+def _form_over(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
+    w = _history_frame(keys, window)
     packed = F.struct(
         F.avg("team_win").over(w).alias("rolling_win_pct"),
         F.avg("goals_for").over(w).alias("rolling_gf_per_game"),
@@ -53,13 +54,83 @@ def with_rolling_form(log: DataFrame, window: int = DEFAULT_ROLLING_WINDOW) -> D
         F.count(F.lit(1)).over(w).alias("rolling_games_available"),
     )
     return (
-        log.withColumn("_form", packed)
-        .withColumn("_form", F.first("_form").over(_same_date()))
+        rows.withColumn("_form", packed)
+        .withColumn("_form", F.first("_form").over(_same_date(keys)))
         .select("*", *[F.col(f"_form.{c}").alias(c) for c in ROLLING_COLUMNS])
         .drop("_form")
     )
 
 
+def carried_history(log: DataFrame, window: int, bucket_days: int) -> DataFrame:
+    """Each team's rows split into date buckets, each bucket led by the team's last
+    `window` rows from before it (flagged `_carry`).
+
+    A bucket's own last `window` rows can only matter to the next `window`
+    non-empty buckets of the team, so each is copied at most `window` times;
+    the copies never depend on how many rows a team has.
+    """
+    rows = log.withColumn("_bucket", _bucket(bucket_days))
+    last_first = Window.partitionBy("team", "_bucket").orderBy(*[F.col(c).desc() for c in _LOG_ORDER])
+    tails = rows.withColumn("_rn", F.row_number().over(last_first)).where(F.col("_rn") <= window).drop("_rn")
+    buckets = rows.select("team", "_bucket").distinct()
+    ordinal = buckets.withColumn(
+        "_k", F.row_number().over(Window.partitionBy("team").orderBy("_bucket"))
+    )
+    reach = F.sequence(F.col("_k") + 1, F.col("_k") + window)
+    offered = (
+        tails.join(ordinal, ["team", "_bucket"])
+        .select("*", F.explode(reach).alias("_target"))
+        .drop("_bucket", "_k")
+    )
+    newest_first = Window.partitionBy("team", "_target").orderBy(*[F.col(c).desc() for c in _LOG_ORDER])
+    carry = (
+        offered.withColumn("_rn", F.row_number().over(newest_first))
+        .where(F.col("_rn") <= window)
+        .drop("_rn")
+        .join(
+            ordinal.select("team", F.col("_k").alias("_target"), "_bucket"), ["team", "_target"]
+        )
+        .drop("_target")
+        .withColumn("_carry", F.lit(True))
+    )
+    return rows.withColumn("_carry", F.lit(False)).unionByName(carry)
+
+
+def needs_buckets(log: DataFrame, max_rows: int = SINGLE_TASK_MAX_ROWS) -> bool:
+    """Whether some team's log is longer than one window task should hold (one small job)."""
+    top = log.groupBy("team").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return top is not None and top > max_rows
+
+
+def with_rolling_form(
+    log: DataFrame,
+    window: int = DEFAULT_ROLLING_WINDOW,
+    bucket_days: int | None | str = "auto",
+) -> DataFrame:
+    """Add the four rolling columns to team game log rows.
+
+    A plain ROWS frame would let an earlier game of the same date leak into the
+    second game of that date. The first row of each (team, date) group sees only
+    earlier dates, so its values are computed with the frame and then given to
+    every row of the group.
+
+    With `bucket_days`, each team's history is split into date buckets that run
+    as separate tasks, each led by the rows carried in from before it, so one
+    team with a very long history does not become one task. Without it, each
+    team is one window partition. "auto" buckets by DEFAULT_BUCKET_DAYS only
+    when some team's log exceeds SINGLE_TASK_MAX_ROWS. Both forms give the
+    same rows.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, got {window}")
+    if bucket_days == "auto":
+        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
+    if bucket_days is None:
+        return _form_over(log, ["team"], window)
+    rows = carried_history(log, window, bucket_days)
+    return _form_over(rows, ["team", "_bucket"], window).where(~F.col("_carry")).drop("_bucket", "_carry")
+
+
 def rolling_team_form(
     games: DataFrame, window: int = DEFAULT_ROLLING_WINDOW, team: str | None = None
 ) -> DataFrame:
@@ -110,16 +181,25 @@ def matchup_rolling_form(games: DataFrame, window: int = DEFAULT_ROLLING_WINDOW)
     )
 
 
-def days_since_last_game(games: DataFrame) -> DataFrame:
+def days_since_last_game(games: DataFrame, bucket_days: int | None | str = "auto") -> DataFrame:
     """Per team game: days since the team's latest earlier game date, across seasons.
 
     Null for a team's first date; back_to_back is true only for one day of rest.
+    Long team histories are split into date buckets led by the row before each
+    bucket, as for the rolling form.
     """
     log = team_game_log(games)
-    prev = F.lag("date").over(Window.partitionBy("team").orderBy(*_LOG_ORDER))
+    if bucket_days == "auto":
+        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
+    if bucket_days is None:
+        rows, keys = log.withColumn("_carry", F.lit(False)), ["team"]
+    else:
+        rows, keys = carried_history(log, 1, bucket_days), ["team", "_bucket"]
+    prev = F.lag("date").over(Window.partitionBy(*keys).orderBy(*_LOG_ORDER))
     return (
-        log.withColumn("_prev", prev)
-        .withColumn("_prev", F.first("_prev").over(_same_date()))
+        rows.withColumn("_prev", prev)
+        .withColumn("_prev", F.first("_prev").over(_same_date(keys)))
+        .where(~F.col("_carry"))
         .select(
             "game_id",
             "team",

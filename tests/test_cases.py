@@ -148,3 +148,26 @@ def test_moneyline_conversion(spark):
     assert got[2] == (50, None)
     assert got[3] == (-100, 0.5) and got[4] == (100, 0.5)
     assert got[5] == (None, None)
+
+
+@pytest.mark.parametrize("window", [1, 2, 4])
+@pytest.mark.parametrize("bucket_days", [1, 3, 30])
+def test_bucketed_rolling_form_equals_single_partition(g, spark, tables_sf001, window, bucket_days):
+    from faceoff.operators.games import team_game_log
+    from faceoff.sources.tables import Tables
+
+    cols = ["game_id", "team", "perspective", *rolling.ROLLING_COLUMNS]
+    for log in [team_game_log(g), team_game_log(Tables(spark, tables_sf001).games)]:
+        split = rolling.with_rolling_form(log, window, bucket_days).select(*cols)
+        whole = rolling.with_rolling_form(log, window, None).select(*cols)
+        assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+@pytest.mark.parametrize("bucket_days", [1, 5, 40])
+def test_bucketed_rest_days_equal_single_partition(spark, tables_sf001, bucket_days):
+    from faceoff.sources.tables import Tables
+
+    gm = Tables(spark, tables_sf001).games
+    split = rolling.days_since_last_game(gm, bucket_days)
+    whole = rolling.days_since_last_game(gm, None)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
