@@ -211,28 +211,62 @@ def days_since_last_game(games: DataFrame, bucket_days: int | None | str = "auto
     )
 
 
-def team_win_streaks(games: DataFrame) -> DataFrame:
+def team_win_streaks(games: DataFrame, bucket_days: int | None | str = "auto") -> DataFrame:
     """Longest run of consecutive wins per (season, team), ordered by date, game_id, perspective.
 
     Gaps and islands: the running count of non-wins labels each run of wins, so
-    a run's length is the number of wins sharing a label. The three steps share
-    one exchange on (season, team).
+    a run's length is the number of wins sharing a label. Long team-seasons are
+    split into date buckets; each bucket is summarised by its length, leading
+    and trailing win runs and longest inner run, and runs crossing buckets are
+    rebuilt from those summaries, which hold one row per bucket.
     """
     log = team_game_log(games)
-    w = (
-        Window.partitionBy("season", "team")
-        .orderBy(*_LOG_ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    if bucket_days == "auto":
+        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
     won = F.coalesce(F.col("team_win") == 1, F.lit(False))
+    rows = log.select("season", "team", *_LOG_ORDER, won.alias("won"))
+    keys = ["season", "team"]
+    if bucket_days is not None:
+        rows = rows.withColumn("_bucket", _bucket(bucket_days))
+        keys = keys + ["_bucket"]
+    w = Window.partitionBy(*keys).orderBy(*_LOG_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
-        log.select("season", "team", *_LOG_ORDER, won.alias("won"))
-        .withColumn("_label", F.sum(F.when(~F.col("won"), 1).otherwise(0)).over(w))
-        .groupBy("season", "team", "_label")
+        rows.withColumn("_label", F.sum(F.when(~F.col("won"), 1).otherwise(0)).over(w))
+        .groupBy(*keys, "_label")
         .agg(F.count(F.lit(1)).alias("_rows"), F.count_if("won").alias("_wins"))
     )
-    return runs.groupBy("season", "team").agg(
-        F.sum("_rows").alias("games"),
+    if bucket_days is None:
+        return runs.groupBy("season", "team").agg(
+            F.sum("_rows").alias("games"),
+            F.sum("_wins").alias("wins"),
+            F.max("_wins").alias("longest_win_streak"),
+        )
+    buckets = runs.groupBy(*keys).agg(
+        F.sum("_rows").alias("len"),
         F.sum("_wins").alias("wins"),
-        F.max("_wins").alias("longest_win_streak"),
+        F.max("_label").alias("losses"),
+        F.max("_wins").alias("inner"),
+        F.sum(F.when(F.col("_label") == 0, F.col("_wins")).otherwise(0)).alias("lead"),
+        F.max_by("_wins", "_label").alias("trail"),
+    )
+    order = Window.partitionBy("season", "team").orderBy("_bucket")
+    through = F.sum("len").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_break = F.last(
+        F.when(F.col("losses") > 0, F.struct(F.col("_through").alias("at"), F.col("trail").alias("trail"))),
+        ignorenulls=True,
+    ).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.col("_through") - F.col("len")
+    incoming = F.when(F.col("_brk").isNull(), before).otherwise(
+        F.col("_brk.trail") + before - F.col("_brk.at")
+    )
+    return (
+        buckets.withColumn("_through", through)
+        .withColumn("_brk", last_break)
+        .withColumn("_best", F.greatest("inner", incoming + F.col("lead")))
+        .groupBy("season", "team")
+        .agg(
+            F.sum("len").alias("games"),
+            F.sum("wins").alias("wins"),
+            F.max("_best").alias("longest_win_streak"),
+        )
     )

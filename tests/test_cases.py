@@ -171,3 +171,26 @@ def test_bucketed_rest_days_equal_single_partition(spark, tables_sf001, bucket_d
     split = rolling.days_since_last_game(gm, bucket_days)
     whole = rolling.days_since_last_game(gm, None)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+@pytest.mark.parametrize("bucket_days", [1, 2, 7, 60])
+def test_bucketed_win_streaks_equal_single_partition(spark, tables_sf001, bucket_days):
+    from faceoff.sources.tables import Tables
+
+    gm = Tables(spark, tables_sf001).games
+    split = rolling.team_win_streaks(gm, bucket_days)
+    whole = rolling.team_win_streaks(gm, None)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_win_streak_across_buckets(spark):
+    # Made-up season: W W L W W W W L W, one game a day, buckets of two days.
+    wins = [1, 1, 0, 1, 1, 1, 1, 0, 1]
+    rows = [
+        (f"x{i}", "s", dt.date(2024, 1, 1) + dt.timedelta(days=i), "AAA", "BBB", 1 + w, 1, bool(w), False)
+        for i, w in enumerate(wins)
+    ]
+    gm = spark.createDataFrame(rows, GAMES)
+    got = {r.team: r for r in rolling.team_win_streaks(gm, 2).collect()}
+    assert got["AAA"].longest_win_streak == 4 and got["AAA"].wins == 7
+    assert got["BBB"].longest_win_streak == 1 and got["BBB"].wins == 2
