@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.operators.games import completed, team_game_log
@@ -72,17 +72,20 @@ def schedule_copy_conflicts(schedule_rows: DataFrame) -> DataFrame:
 
     A group conflicts when the least and greatest (gameState, home_score,
     away_score) differ; struct comparison treats null as equal to null and
-    lower than any value, so a null score differs from any score.
+    lower than any value, so a null score differs from any score. The least
+    and greatest come from a mergeable aggregate, and only the conflicting keys
+    are joined back to the rows, so a game copied into many files is never
+    gathered in one task.
     """
     reported = ["gameState", "home_score", "away_score"]
-    w = Window.partitionBy("request_season", "id")
     copy = F.struct(*reported)
     rows = schedule_rows.where(F.col("gameType") == 2).select(
         "request_season", "id", "request_team", "game_pos", *reported
     )
-    return (
-        rows.withColumn("_lo", F.min(copy).over(w))
-        .withColumn("_hi", F.max(copy).over(w))
+    conflicting = (
+        rows.groupBy("request_season", "id")
+        .agg(F.min(copy).alias("_lo"), F.max(copy).alias("_hi"))
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .drop("_lo", "_hi")
+        .select("request_season", "id")
     )
+    return rows.join(conflicting, ["request_season", "id"], "left_semi")

@@ -30,8 +30,7 @@ def read_summary_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed summary lines as text with request_season, source_file and file_row.
 
     file_row is the line's position in its file, from the split offset and the
-    row order inside the split. Only the rows of one file meet in one task, and
-    a file holds one league-season.
+    row order inside the split.
     """
     raw = (
         spark.read.option("header", True)
@@ -52,9 +51,26 @@ def read_summary_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         *picked,
     )
-    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
-    return lines.withColumn("file_row", (F.row_number().over(order) - 1).cast("bigint")).select(
-        *SCAN_COLUMNS
+    return with_line_numbers(lines).select(*SCAN_COLUMNS)
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """file_row: each line's 0-based position in its file.
+
+    Lines are numbered inside each file split (by read order), then shifted by
+    the line counts of the file's earlier splits, so a large file is numbered
+    by many tasks; only one count per split meets in one place.
+    """
+    split = ["source_file", "_block"]
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("_seq")) - 1
+    counts = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (
+        lines.withColumn("_in_split", in_split)
+        .join(offsets, split)
+        .withColumn("file_row", (F.col("_offset") + F.col("_in_split")).cast("bigint"))
+        .drop("_block", "_seq", "_in_split", "_offset")
     )
 
 

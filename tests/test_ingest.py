@@ -221,3 +221,20 @@ def test_landed_directory_keeps_list_order(spark, tmp_path):
     (Path(tmp_path) / "teams.json").write_text(json.dumps({"teams": teams}))
     d = read_directory_files(spark, str(Path(tmp_path) / "teams.json"))
     assert [r.team for r in scan_team_directory(d).orderBy("team_order").collect()] == ["ZZZ", "AAA", "MMM"]
+
+
+def test_line_numbers_across_file_splits(spark, tmp_path):
+    folder = Path(tmp_path) / "summaries" / "request_season=20242025"
+    folder.mkdir(parents=True)
+    header = "team,situation,goalsFor,goalsAgainst,shotsOnGoalFor,shotsOnGoalAgainst,corsiPercentage,xGoalsPercentage,highDangerShotsFor,highDangerShotsAgainst"
+    lines = [header] + [f"T{i:05d},all,{i}.0,1,1,1,0.5,0.5,1,1" for i in range(3000)]
+    (folder / "l1_teams.csv").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        raw = spark.read.option("header", True).csv(str(folder))
+        assert raw.select("_metadata.file_block_start").distinct().count() > 1
+        rows = read_summary_files(spark, str(tmp_path)).select("file_row", "team").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.file_row, r.team) for r in rows) == [(i, f"T{i:05d}") for i in range(3000)]
