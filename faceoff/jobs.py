@@ -171,6 +171,11 @@ def season_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.season_outcome_rates(_t(spark, tables_dir).games)
 
 
+def rest_advantage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home results split by back-to-back games on either side."""
+    return records.rest_advantage_outcomes(_t(spark, tables_dir).games)
+
+
 def season_goal_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares team ratings and home edge per season."""
     checkpoint_root(spark)
@@ -222,6 +227,12 @@ def closing_consensus_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds.closing_consensus_odds(t.games, t.odds)
 
 
+def bookmaker_accuracy_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brier score and log loss of each bookmaker's closing line per season."""
+    t = _t(spark, tables_dir)
+    return odds.bookmaker_accuracy_by_season(t.games, t.odds)
+
+
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing home probability per game and bookmaker."""
     return odds.odds_line_movement(_t(spark, tables_dir).odds)

@@ -119,40 +119,78 @@ def _means_at_fetch(quotes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def closing_consensus_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per completed game: consensus of each bookmaker's last quote before the game's date began.
+def closing_quotes_per_book(games: DataFrame, odds: DataFrame) -> DataFrame:
+    """Per completed game and bookmaker: the mean implied probabilities of its quotes at its
+    latest fetched_at earlier than midnight starting the game date.
 
-    A bookmaker's value is the mean of its quotes at its latest fetched_at that
-    is earlier than midnight starting the game date, so same-day and in-play
-    quotes are left out. Quotes without a bookmaker name belong to no
-    bookmaker and are skipped. Games with no such quote give no row.
+    Same-day and in-play quotes are left out. Quotes without a bookmaker name
+    belong to no bookmaker and are skipped.
     """
-    g = completed_games(games).select("game_id", "season", "date", "home_win")
+    g = completed(games).select("game_id", "date")
     quotes = (
         odds.where(F.col("fetched_at").isNotNull() & F.col("bookmaker").isNotNull())
-        .join(g.select("game_id", "date"), "game_id")
+        .join(g, "game_id")
         .where(F.col("fetched_at") < F.col("date").cast("timestamp_ntz"))
     )
     at_fetch = _means_at_fetch(quotes, ["game_id", "bookmaker"])
     last = at_fetch.groupBy("game_id", "bookmaker").agg(
         F.max_by(F.struct("hs", "hn", "as_", "an"), "fetched_at").alias("q")
     )
-    per_book = last.select(
+    return last.select(
         "game_id",
         "bookmaker",
         F.try_divide("q.hs", "q.hn").alias("home"),
         F.try_divide("q.as_", "q.an").alias("away"),
     )
-    per_game = per_book.groupBy("game_id").agg(
+
+
+def closing_consensus_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
+    """Per completed game: consensus of each bookmaker's last quote before the game's date began.
+
+    A bookmaker's value is the mean of its quotes at its latest fetched_at that
+    is earlier than midnight starting the game date, so same-day and in-play
+    quotes are left out. Quotes without a bookmaker name belong to no
+    bookmaker and are skipped. Games with no such quote give no row.
+    """
+    per_game = closing_quotes_per_book(games, odds).groupBy("game_id").agg(
         F.avg("home").alias("closing_home_prob"),
         F.avg("away").alias("closing_away_prob"),
         F.count_distinct("bookmaker").alias("num_bookmakers"),
     )
-    return per_game.join(g.select("game_id", "season", "home_win"), "game_id").select(
+    g = completed_games(games).select("game_id", "season", "home_win")
+    return per_game.join(g, "game_id").select(
         "game_id", "season", "home_win", "closing_home_prob", "closing_away_prob", "num_bookmakers"
     )
 
 
+def _scores(p: F.Column, y: F.Column, eps: float = 1e-15) -> tuple:
+    pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+    return (p - y) * (p - y), -(y * F.ln(pc) + (1 - y) * F.ln(1 - pc))
+
+
+def bookmaker_accuracy_by_season(games: DataFrame, odds: DataFrame) -> DataFrame:
+    """Per bookmaker and season: Brier score and log loss of its closing, margin-free home
+    probability against the result.
+
+    A bookmaker's closing value is the one closing_consensus_odds averages;
+    p = home / (home + away), used when both are present and their sum is
+    positive, and clipped to [1e-15, 1 - 1e-15] for the log loss.
+    """
+    per_book = closing_quotes_per_book(games, odds)
+    h, a = F.col("home"), F.col("away")
+    scored = (
+        per_book.where(h.isNotNull() & a.isNotNull() & ((h + a) > 0))
+        .join(completed_games(games).select("game_id", "season", F.col("home_win").alias("y")), "game_id")
+        .withColumn("p", h / (h + a))
+    )
+    brier, loss = _scores(F.col("p"), F.col("y"))
+    return scored.groupBy("bookmaker", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(brier).alias("brier"),
+        F.avg(loss).alias("log_loss"),
+    )
+
+
 def odds_line_movement(odds: DataFrame) -> DataFrame:
     """Per (game_id, bookmaker): opening and closing mean home probability and the move."""
     at_fetch = _means_at_fetch(keyed_quotes(odds), ["game_id", "bookmaker"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.operators.games import completed, team_game_log
+from faceoff.operators.rolling import days_since_last_game
 
 
 def team_season_records(games: DataFrame) -> DataFrame:
@@ -77,3 +78,31 @@ def season_outcome_rates(games: DataFrame) -> DataFrame:
             "avg_total_goals",
         )
     )
+
+
+def rest_advantage_outcomes(games: DataFrame) -> DataFrame:
+    """Home results of completed games split by whether each side plays on consecutive days.
+
+    Per (home_back_to_back, away_back_to_back): games, home wins, home-win rate
+    and mean home-minus-away goal difference (games with both scores).
+    """
+    rest = days_since_last_game(games)
+
+    def side(p: str):
+        return rest.where(F.col("perspective") == p).select(
+            "game_id", F.col("back_to_back").alias(f"{p}_back_to_back")
+        )
+
+    g = completed(games).select("game_id", "home_win", (F.col("home_score") - F.col("away_score")).alias("diff"))
+    return (
+        g.join(side("home"), "game_id")
+        .join(side("away"), "game_id")
+        .groupBy("home_back_to_back", "away_back_to_back")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if("home_win").alias("home_wins"),
+            F.avg("diff").alias("avg_goal_diff"),
+        )
+        .withColumn("home_win_rate", F.col("home_wins") / F.col("games"))
+        .select("home_back_to_back", "away_back_to_back", "games", "home_wins", "home_win_rate", "avg_goal_diff")
+    )
