@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, for checking them against an independent engine.
+"""Plain SQL stating what each job returns, for checking the jobs against another engine.
 
 Each `<job>.sql` file beside a module states in plain SQL what the job of that
 name returns, over the input tables registered as views under their own names.
@@ -12,11 +12,11 @@ from pathlib import Path
 _ROOT = Path(__file__).parent
 
 
-def reference_sql_files() -> dict[str, Path]:
-    """Job name to its reference SQL file."""
+def query_sql_files() -> dict[str, Path]:
+    """Job name to its SQL file."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text of job `name`."""
-    return reference_sql_files()[name].read_text()
+def query_sql(name: str) -> str:
+    """The SQL text of job `name`."""
+    return query_sql_files()[name].read_text()
