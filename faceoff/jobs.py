@@ -18,6 +18,7 @@ from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
 from faceoff.session import checkpoint_root, fresh_dir
 from faceoff.sources import coverage, directory, schedules, summaries
+from faceoff.sources.sql import parameterized_scan as run_sql
 from faceoff.sources.tables import Tables, table_path
 
 
@@ -53,6 +54,31 @@ def all_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.all_teams(_t(spark, tables_dir).games)
 
 
+# Completed games of one season, with the season bound as a parameter.
+SEASON_GAMES_SQL = """
+SELECT game_id, season, date, home_team, away_team, home_score, away_score,
+       CAST(home_win AS INT) AS home_win, went_to_ot
+FROM {games}
+WHERE season = :season AND home_win IS NOT NULL
+"""
+
+
+def parameterized_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    sql: str = SEASON_GAMES_SQL,
+    params: dict | None = None,
+) -> DataFrame:
+    """SQL over the stored tables with named bind parameters (default: one season's games).
+
+    Tables are referenced as {games}, {team_game_stats}, {odds} and
+    {market_odds}; parameter values are bound, never spliced into the text.
+    """
+    t = _t(spark, tables_dir)
+    tables = {n: getattr(t, n) for n in STORED_TABLES}
+    return run_sql(spark, sql, params or {"season": "20242025"}, **tables)
+
+
 # ---------------------------------------------------------------- team-season stats
 
 

@@ -194,3 +194,14 @@ def test_win_streak_across_buckets(spark):
     got = {r.team: r for r in rolling.team_win_streaks(gm, 2).collect()}
     assert got["AAA"].longest_win_streak == 4 and got["AAA"].wins == 7
     assert got["BBB"].longest_win_streak == 1 and got["BBB"].wins == 2
+
+
+def test_parameterized_scan_binds_values(spark, tables_small):
+    from faceoff import jobs
+
+    tricky = jobs.parameterized_scan(spark, tables_small, params={"season": "20242025' OR '1'='1"})
+    assert tricky.count() == 0
+    one = jobs.parameterized_scan(
+        spark, tables_small, "SELECT count(*) AS n FROM {odds} WHERE bookmaker = :b", {"b": "Ridgeway Sports"}
+    )
+    assert one.collect()[0].n > 0
