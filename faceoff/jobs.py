@@ -259,6 +259,12 @@ def bookmaker_accuracy_by_season(spark: SparkSession, tables_dir: str) -> DataFr
     return odds.bookmaker_accuracy_by_season(t.games, t.odds)
 
 
+def market_vs_book_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, bookmaker against prediction-market consensus accuracy."""
+    t = _t(spark, tables_dir)
+    return odds.market_vs_book_accuracy(t.games, t.odds, t.market_odds)
+
+
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing home probability per game and bookmaker."""
     return odds.odds_line_movement(_t(spark, tables_dir).odds)
