@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from faceoff.operators.model import TRAIN_SEASONS, home_win_model
 from faceoff.operators.ratings import season_goal_ratings
@@ -23,7 +24,8 @@ def _min_norm(games: pd.DataFrame) -> dict:
     return out
 
 
-def test_ratings_match_min_norm_least_squares(spark):
+@pytest.mark.parametrize("direct_max_teams", [0, 3, 2000])
+def test_ratings_match_min_norm_least_squares(spark, direct_max_teams):
     # Made-up games: two separate groups in one season (A-B-C and D-E), a tie,
     # a game without a result, one without scores and a team playing itself.
     rows = [
@@ -40,7 +42,7 @@ def test_ratings_match_min_norm_least_squares(spark):
     df = spark.createDataFrame(
         [(r[0], r[1], pd.Timestamp(r[2]).date(), *r[3:]) for r in rows], GAMES
     )
-    got = season_goal_ratings(df).toPandas()
+    got = season_goal_ratings(df, direct_max_teams=direct_max_teams).toPandas()
     pdf = df.toPandas()
     pdf = pdf[pdf.home_win.notna() & pdf.home_score.notna() & (pdf.home_team != pdf.away_team)]
     want = _min_norm(pdf)
