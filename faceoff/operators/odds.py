@@ -270,9 +270,9 @@ def game_start_times(schedule_rows: DataFrame) -> DataFrame:
     startTimeUTC is an ISO-8601 UTC time such as 2024-10-08T23:00:00Z; it is read
     as a wall-clock time in UTC, comparable to the UTC fetch times of quotes.
     """
-    start = F.try_to_timestamp(
-        F.regexp_replace("start_time_utc", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")
-    ).cast("timestamp_ntz")
+    # A direct cast to a zone-less timestamp never passes through the session
+    # time zone, so no wall-clock time shifts across a daylight-saving change.
+    start = F.regexp_replace("start_time_utc", "Z$", "").try_cast("timestamp_ntz")
     return (
         schedule_rows.where(F.col("id").isNotNull())
         .groupBy(F.col("id").cast("string").alias("game_id"))
@@ -476,9 +476,9 @@ def game_start_times(schedule_rows: DataFrame) -> DataFrame:
     startTimeUTC is an ISO-8601 UTC time such as 2024-10-08T23:00:00Z; it is read
     as a wall-clock time in UTC, comparable to the UTC fetch times of quotes.
     """
-    start = F.try_to_timestamp(
-        F.regexp_replace("start_time_utc", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")
-    ).cast("timestamp_ntz")
+    # A direct cast to a zone-less timestamp never passes through the session
+    # time zone, so no wall-clock time shifts across a daylight-saving change.
+    start = F.regexp_replace("start_time_utc", "Z$", "").try_cast("timestamp_ntz")
     return (
         schedule_rows.where(F.col("id").isNotNull())
         .groupBy(F.col("id").cast("string").alias("game_id"))
