@@ -64,3 +64,37 @@ def moneyline_prob(c: str | Column) -> Column:
 def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     """True when a and b differ, where null equals null and differs from any value."""
     return ~_c(a).eqNullSafe(_c(b))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_instant(c: str | Column) -> Column:
+    """A zone-less UTC timestamp as the instant it names, independent of the session zone.
+
+    Built from the value's calendar fields, so no step consults the session
+    time zone (zone-aware arithmetic would shift times inside a DST gap).
+    """
+    c = _c(c)
+    micros = (
+        F.unix_date(F.to_date(c)).cast("long") * _DAY_MICROS
+        + (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(c: str | Column) -> Column:
+    """An instant as a zone-less UTC timestamp, independent of the session zone."""
+    micros = F.unix_micros(_c(c))
+    days = F.floor(micros / _DAY_MICROS)
+    rest = micros - days * _DAY_MICROS
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        F.floor(rest / 3_600_000_000).cast("int"),
+        F.floor(rest % 3_600_000_000 / 60_000_000).cast("int"),
+        (rest % 60_000_000 / F.lit(1_000_000)).cast("decimal(16,6)"),
+    )

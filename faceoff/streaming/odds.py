@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from faceoff.functions.columns import utc_instant, utc_wall_clock
 from faceoff.plans.store import TableStore
 from faceoff.schemas import ODDS, TABLE_KEYS
 from faceoff.streaming.common import non_null, start, upsert_sink
@@ -92,15 +93,17 @@ def start_quote_volume_windows_stream(
     watermark passes its end, and quotes arriving after that are dropped.
     Quotes without fetched_at have no window and are dropped too.
     """
+    # Event time must be an instant; fetched_at is a UTC wall clock, converted
+    # exactly both ways so windows are UTC hours whatever the session zone.
     counts = (
         quotes.where(F.col("fetched_at").isNotNull())
-        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
-        .withWatermark("fetched_at", watermark)
-        .groupBy(F.window("fetched_at", "1 hour").alias("w"), "bookmaker")
+        .withColumn("_event", utc_instant("fetched_at"))
+        .withWatermark("_event", watermark)
+        .groupBy(F.window("_event", "1 hour").alias("w"), "bookmaker")
         .agg(F.count(F.lit(1)).alias("quotes"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            utc_wall_clock("w.start").alias("window_start"),
+            utc_wall_clock("w.end").alias("window_end"),
             "bookmaker",
             "quotes",
         )

@@ -205,3 +205,25 @@ def test_parameterized_scan_binds_values(spark, tables_small):
         spark, tables_small, "SELECT count(*) AS n FROM {odds} WHERE bookmaker = :b", {"b": "Ridgeway Sports"}
     )
     assert one.collect()[0].n > 0
+
+
+def test_utc_conversions_ignore_the_session_zone(spark):
+    from faceoff.functions.columns import utc_instant, utc_wall_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.sql(
+                "SELECT timestamp_ntz'2024-03-10 02:30:00.123456' AS c "
+                "UNION ALL SELECT timestamp_ntz'1969-12-31 23:59:59.5'"
+            )
+            rows = df.select(
+                F.unix_micros(utc_instant("c")).alias("m"),
+                (utc_wall_clock(utc_instant("c")) == F.col("c")).alias("same"),
+            ).collect()
+            seen.append([(r.m, r.same) for r in rows])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert seen[0] == seen[1] == seen[2] == [(1710037800123456, True), (-500000, True)]

@@ -116,3 +116,36 @@ def test_schedule_and_summary_streams_match_batch_loads(spark, tables_small, tmp
     expected_stats = batch_ingest.team_stats_after_load(batch_store, t.team_summaries)
     assert_same_rows(store.read("games").toPandas(), expected_games.toPandas())
     assert_same_rows(store.read("team_game_stats").toPandas(), expected_stats.toPandas())
+
+
+def test_hourly_volume_stream_counts_every_on_time_quote(spark, tables_small, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+
+    table = pq.read_table(table_path(tables_small, "odds")).filter(
+        pa.compute.is_valid(pa.compute.field("fetched_at"))
+    )
+    table = table.sort_by("fetched_at")
+    landing = tmp_path / "landing"
+    _land(table, landing, _split(table.num_rows, 3))  # in time order: nothing arrives late
+    # A made-up quote a month after the feed moves the watermark past every real window.
+    last = table["fetched_at"][-1].as_py()
+    flush = pa.table(
+        {c: [None] for c in table.column_names}, schema=table.schema
+    ).set_column(table.schema.get_field_index("fetched_at"), "fetched_at",
+                 pa.array([last + dt.timedelta(days=30)], type=table.schema.field("fetched_at").type))
+    flush = flush.set_column(flush.schema.get_field_index("bookmaker"), "bookmaker", pa.array(["flush"]))
+    _land(flush, landing, [[0]])
+    store = odds.volume_store(spark, str(tmp_path / "s"))
+    stream = read_parquet_stream(spark, str(landing), ODDS, files_per_batch=1)
+    run_to_end(odds.start_quote_volume_windows_stream(stream, store, str(tmp_path / "c"), watermark="1 hour"))
+    got = store.read(odds.VOLUME_TABLE).where(F.col("bookmaker").isNull() | (F.col("bookmaker") != "flush"))
+    expected = (
+        Tables(spark, tables_small).odds.where(F.col("fetched_at").isNotNull())
+        .groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start"), "bookmaker")
+        .agg(F.count(F.lit(1)).alias("quotes"))
+    )
+    assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    assert_same_rows(got.select("window_start", "bookmaker", "quotes").toPandas(), expected.toPandas())
