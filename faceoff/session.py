@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # partition counts from real sizes and splits skewed join partitions; UTC keeps
-# timestamp handling independent of the machine's zone.
+# timestamp display independent of the machine's zone; stream state (one entry
+# per game and bookmaker, growing with the feed) lives in RocksDB off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
