@@ -1,0 +1 @@
+"""Column expressions and helpers that stay inside Spark's generated code."""

@@ -499,7 +499,7 @@ def delete_by_game(
 def _insert_checked(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     store = TableStore(spark, fresh_dir(spark, f"insert_checked_{table}"))
     store.create_tables([table])
-    return insert_checked(store, table, _t(spark, tables_dir).__getattr__(table))
+    return insert_checked(store, table, getattr(_t(spark, tables_dir), table))
 
 
 def insert_checked_odds(spark: SparkSession, tables_dir: str) -> DataFrame:

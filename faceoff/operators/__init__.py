@@ -1,0 +1 @@
+"""The queries, as functions from DataFrames to a DataFrame."""

@@ -1,0 +1 @@
+"""Keyed table storage and the load jobs that write it."""

@@ -238,3 +238,26 @@ def test_line_numbers_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r.file_row, r.team) for r in rows) == [(i, f"T{i:05d}") for i in range(3000)]
+
+
+def test_source_coverage_reports_missing_and_unreadable(spark, directory):
+    from faceoff.sources.coverage import source_coverage
+
+    sched = spark.createDataFrame(
+        [
+            Row(request_season="20242025", request_team="AAA", corrupt_record=None, games=None),
+            # Made-up error page text standing in for a failed download.
+            Row(request_season="20242025", request_team="BBB", corrupt_record="<html>503</html>", games=None),
+        ],
+        SCHEDULES,
+    )
+    summ = summary_rows(spark, [{"team": "AAA"}])
+    got = sorted(tuple(r) for r in source_coverage(directory, sched, summ, ["20242025", "20232024"]).collect())
+    assert got == [
+        ("schedule", "20232024", "AAA", "missing"),
+        ("schedule", "20232024", "BBB", "missing"),
+        ("schedule", "20232024", "CCC", "missing"),
+        ("schedule", "20242025", "BBB", "unreadable"),
+        ("schedule", "20242025", "CCC", "missing"),
+        ("summary", "20232024", "L1", "missing"),
+    ]
