@@ -502,6 +502,15 @@ def _insert_checked(spark: SparkSession, tables_dir: str, table: str) -> DataFra
     return insert_checked(store, table, getattr(_t(spark, tables_dir), table))
 
 
+def insert_checked_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the normalized schedule games against the given games table.
+
+    Every violation is reported and, when there is any, nothing is appended.
+    """
+    store = _store(spark, tables_dir, "insert_checked_games", ["games"])
+    return insert_checked(store, "games", normalize_games(spark, tables_dir))
+
+
 def insert_checked_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the odds rows against an empty odds table; violations, appended when none."""
     return _insert_checked(spark, tables_dir, "odds")

@@ -188,7 +188,15 @@ def insert_checked(store: TableStore, table: str, batch: DataFrame) -> DataFrame
     Returns the violations; when there are any, nothing is written.
     """
     target = store.read(table)
+    batch = with_insert_defaults(batch, table)
     violations = key_violations(target, batch, table)
     if violations.isEmpty():
         store.write(table, target.unionByName(batch.select(*target.columns)))
     return violations
+
+
+def with_insert_defaults(batch: DataFrame, table: str) -> DataFrame:
+    """Column defaults applied on insert: a game's went_to_ot is false when not given."""
+    if table == "games":
+        return batch.withColumn("went_to_ot", F.coalesce("went_to_ot", F.lit(False)))
+    return batch
