@@ -261,3 +261,24 @@ def test_source_coverage_reports_missing_and_unreadable(spark, directory):
         ("schedule", "20242025", "CCC", "missing"),
         ("summary", "20232024", "L1", "missing"),
     ]
+
+
+def test_run_ingestion_restarted_after_a_stop_matches_one_run(spark, tables_small, tmp_path):
+    from faceoff.sources.tables import Tables, table_path
+
+    t = Tables(spark, tables_small)
+    given = {n: table_path(tables_small, n) for n in ["games", "team_game_stats"]}
+    whole = TableStore(spark, str(tmp_path / "whole"), given)
+    ingest.run_ingestion(whole, t.team_directory, t.schedules, t.team_summaries)
+
+    stopped = TableStore(spark, str(tmp_path / "stopped"), given)
+    stopped.create_tables()
+    stats = ingest.team_stats_after_load(stopped, t.team_summaries)
+    games = ingest.games_after_load(stopped, t.schedules, t.team_directory)
+    stopped.commit(stopped.stage("team_game_stats", stats))
+    stopped.stage("games", games)  # written but never committed: the run stopped here
+    report = ingest.run_ingestion(stopped, t.team_directory, t.schedules, t.team_summaries)
+
+    for name in ["games", "team_game_stats", "odds", "market_odds"]:
+        assert sorted(stopped.read(name).collect()) == sorted(whole.read(name).collect())
+    assert sorted(report.collect()) == sorted(ingest.rows_per_season(whole).collect())
