@@ -120,9 +120,19 @@ class TableStore:
         names = list(names or STORED_TABLES)
         for name in names:
             if not self.exists(name):
-                self.write(name, self.spark.createDataFrame([], self.schemas[name]))
+                self._create_empty(name)
         return self.row_counts(names)
 
+    def _create_empty(self, name: str) -> str:
+        """Commit an empty version: a folder with no data files, read with the declared schema."""
+        base = f"{self.root}/{name}"
+        taken = [int(v[1:]) for v in self._children(base) if v[1:].isdigit()]
+        path = f"{base}/v{max(taken, default=0) + 1:06d}"
+        fs, hpath = self._fs(path)
+        fs.mkdirs(hpath)
+        self.commit(path)
+        return path
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """(table_name, rows) for the current versions, as one lazy union of counts."""
         parts = [

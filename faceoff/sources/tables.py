@@ -39,11 +39,15 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        # One scan per table and accessor: later uses share the same relation.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.tables_dir, name)
+        return self._read[name]
 
     def register_views(self, names: list[str] | None = None) -> None:
         """Register each table as a temporary view under its own name."""
