@@ -481,13 +481,17 @@ def delete_by_game(
     store.write_all({n: delete_rows(df, ids) for n, df in before.items()})
     parts = []
     for n in STORED_TABLES:
-        b = before[n].agg(F.count(F.lit(1)).alias("_b"))
-        a = store.read(n).agg(F.count(F.lit(1)).alias("rows_left"))
+        tagged = before[n].select(F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+            store.read(n).select(F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+        )
         parts.append(
-            b.crossJoin(a).select(
+            tagged.agg(
+                (F.sum("_before") - F.sum("_after")).cast("bigint").alias("rows_deleted"),
+                F.sum("_after").cast("bigint").alias("rows_left"),
+            ).select(
                 F.lit(n).alias("table_name"),
-                (F.col("_b") - F.col("rows_left")).alias("rows_deleted"),
-                "rows_left",
+                F.coalesce("rows_deleted", F.lit(0)).alias("rows_deleted"),
+                F.coalesce("rows_left", F.lit(0)).alias("rows_left"),
             )
         )
     out = parts[0]
