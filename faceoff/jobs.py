@@ -265,6 +265,12 @@ def market_vs_book_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds.market_vs_book_accuracy(t.games, t.odds, t.market_odds)
 
 
+def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bookmaker, opening home probability against the closing consensus."""
+    t = _t(spark, tables_dir)
+    return odds.closing_line_value(t.games, t.odds)
+
+
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing home probability per game and bookmaker."""
     return odds.odds_line_movement(_t(spark, tables_dir).odds)

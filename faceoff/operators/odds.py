@@ -607,3 +607,26 @@ def market_vs_book_accuracy(games: DataFrame, odds: DataFrame, market_odds: Data
         F.avg(market_brier).alias("market_brier"),
         F.avg(market_loss).alias("market_log_loss"),
     )
+
+
+def closing_line_value(games: DataFrame, odds: DataFrame) -> DataFrame:
+    """Per bookmaker: how far its opening home probability sits from the closing consensus.
+
+    Over completed games where the bookmaker's opening value (odds_line_movement)
+    and the game's closing consensus (closing_consensus_odds) are both present:
+    games, mean signed gap (opening minus closing) and mean absolute gap. A book
+    whose openings sit close to where the market closes is quick to price news.
+    """
+    opening = odds_line_movement(odds).select("game_id", "bookmaker", "opening_home_prob")
+    closing = closing_consensus_odds(games, odds).select("game_id", "closing_home_prob")
+    gap = F.col("opening_home_prob") - F.col("closing_home_prob")
+    return (
+        opening.join(closing, "game_id")
+        .where(gap.isNotNull())
+        .groupBy("bookmaker")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.avg(gap).alias("mean_gap"),
+            F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        )
+    )
