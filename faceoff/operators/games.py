@@ -73,10 +73,11 @@ def games_for_team(games: DataFrame, team: str | None = None) -> DataFrame:
 def lookup_game(games: DataFrame, game_id: str | None = None) -> DataFrame:
     """The stored game with the given game_id (exact text), or no rows.
 
-    Without an id, the smallest game_id in text order is looked up.
+    game_id is the table key, so at most one row matches. Without an id, the
+    smallest game_id in text order is looked up.
     """
     if game_id is not None:
-        return games.where(F.col("game_id") == F.lit(game_id)).limit(1)
+        return games.where(F.col("game_id") == F.lit(game_id))
     first = games.agg(F.min("game_id").alias("game_id"))
     return games.join(first, "game_id", "left_semi").select(*GAME_COLUMNS)
 
