@@ -90,3 +90,39 @@ def test_changing_a_game_leaves_earlier_form_alone(spark, rows, pick, new_score)
         return _rows(df.join(others, "game_id").where(F.col("date") <= cutoff).drop("date"))
 
     assert on_or_before(before) == on_or_before(after)
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables_small):
+    from faceoff.operators import games as game_views
+    from faceoff.operators import normalize, odds
+    from faceoff.sources.schedules import scan_schedule_json
+    from faceoff.sources.tables import Tables
+
+    t = Tables(spark, tables_small)
+
+    def _rows(df):
+        # Means may differ in the last bits with the summation order.
+        def r(v):
+            return round(v, 12) if isinstance(v, float) else v
+
+        return sorted(tuple(r(v) for v in row) for row in df.collect())
+
+    def run(parts: int, spread: int):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        g, o, s = t.games.repartition(spread), t.odds.repartition(spread), t.schedules.repartition(spread)
+        return [
+            _rows(rolling.rolling_team_form(g, window=4)),
+            _rows(rolling.team_win_streaks(g)),
+            _rows(odds.latest_odds(o)),
+            _rows(odds.closing_consensus_odds(g, o)),
+            _rows(normalize.dedup_games(normalize.final_regular_games(scan_schedule_json(s)), t.team_directory)),
+            _rows(game_views.games_for_team(g)),
+        ]
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        first = run(1, 1)
+        assert run(7, 5) == first
+        assert run(3, 11) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
