@@ -51,20 +51,15 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
-
     # ------------------------------------------------------------ versions
 
     def versions(self, name: str) -> list[str]:
-        """Committed version folders of table `name`, oldest first."""
+        """Committed version folders of table `name`, oldest first (one listing call)."""
         base = f"{self.root}/{name}"
-        return [
-            f"{base}/{v}"
-            for v in self._children(base)
-            if v.startswith("v") and self._exists(f"{base}/{v}/{COMMIT_MARKER}")
-        ]
+        fs, pattern = self._fs(f"{base}/v*/{COMMIT_MARKER}")
+        found = fs.globStatus(pattern) or []
+        names = sorted(st.getPath().getParent().getName() for st in found)
+        return [f"{base}/{v}" for v in names if v[1:].isdigit()]
 
     def current_path(self, name: str) -> str | None:
         """Where the current rows of `name` are, or None when the table does not exist."""
