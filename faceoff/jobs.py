@@ -395,6 +395,14 @@ def late_odds_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds.late_odds_quotes(t.odds, schedules.scan_schedule_json(t.schedules, with_start_time=True))
 
 
+def consensus_by_hours_to_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean quoted home probability by whole hours before the scheduled start, per season."""
+    t = _t(spark, tables_dir)
+    return odds.consensus_by_hours_to_start(
+        t.games, t.odds, schedules.scan_schedule_json(t.schedules, with_start_time=True)
+    )
+
+
 def source_coverage(
     spark: SparkSession, tables_dir: str, seasons: list[str] | None = None
 ) -> DataFrame:

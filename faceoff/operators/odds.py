@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faceoff.functions.columns import moneyline_prob
+from faceoff.functions.columns import moneyline_prob, utc_instant
 from faceoff.operators.games import completed, completed_games
 from faceoff.schemas import ODDS
 
@@ -630,3 +630,31 @@ def closing_line_value(games: DataFrame, odds: DataFrame) -> DataFrame:
             F.avg(F.abs(gap)).alias("mean_abs_gap"),
         )
     )
+
+
+def consensus_by_hours_to_start(games: DataFrame, odds: DataFrame, schedule_rows: DataFrame) -> DataFrame:
+    """How the quoted home probability moves as completed games approach their start.
+
+    For quotes with a home probability taken before the game's scheduled start
+    (earliest start over its schedule elements): hours_to_start is the whole
+    number of hours between fetch and start (0 for the last hour). Per
+    (season, hours_to_start): quotes, games quoted, and the mean home
+    probability.
+    """
+    starts = game_start_times(schedule_rows).where(F.col("start_at").isNotNull())
+    g = completed(games).select("game_id", "season")
+    hours = F.floor(
+        (F.unix_micros(utc_instant("start_at")) - F.unix_micros(utc_instant("fetched_at"))) / 3_600_000_000
+    ).cast("int")
+    return (
+        odds.where(F.col("fetched_at").isNotNull() & F.col("home_implied_prob").isNotNull())
+        .join(starts, "game_id")
+        .join(g, "game_id")
+        .where(F.col("fetched_at") < F.col("start_at"))
+        .groupBy("season", hours.alias("hours_to_start"))
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.count_distinct("game_id").alias("games"),
+            F.avg("home_implied_prob").alias("mean_home_prob"),
+        )
+    )
