@@ -271,6 +271,12 @@ def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds.closing_line_value(t.games, t.odds)
 
 
+def favourite_longshot_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realised home-win rate against the consensus, per probability band."""
+    t = _t(spark, tables_dir)
+    return odds.favourite_longshot_bias(t.games, t.odds)
+
+
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing home probability per game and bookmaker."""
     return odds.odds_line_movement(_t(spark, tables_dir).odds)

@@ -658,3 +658,29 @@ def consensus_by_hours_to_start(games: DataFrame, odds: DataFrame, schedule_rows
             F.avg("home_implied_prob").alias("mean_home_prob"),
         )
     )
+
+
+def favourite_longshot_bias(games: DataFrame, odds: DataFrame, band_width: float = 0.05) -> DataFrame:
+    """Realised home-win rate against the margin-free consensus, per probability band.
+
+    p = home / (home + away) of each completed game's consensus means (both
+    present, positive sum); band_low is p rounded down to a multiple of
+    `band_width`. Per band: games, mean p and the home-win rate. Bands where
+    the win rate sits below mean p are priced too high.
+    """
+    cons = consensus_odds(odds)
+    h, a = F.col("home_implied_prob"), F.col("away_implied_prob")
+    p = h / (h + a)
+    return (
+        completed_games(games)
+        .select("game_id", F.col("home_win").alias("y"))
+        .join(cons, "game_id")
+        .where(_usable("home_implied_prob", "away_implied_prob"))
+        .withColumn("p", p)
+        .groupBy((F.floor(F.col("p") / band_width) * band_width).alias("band_low"))
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.avg("p").alias("mean_prob"),
+            F.avg(F.col("y").cast("double")).alias("home_win_rate"),
+        )
+    )

@@ -23,7 +23,8 @@ READ_ONLY_JOBS = [
     "games_without_odds", "bookmaker_coverage", "median_consensus_odds",
     "approx_games_quoted_per_bookmaker", "overround_quantiles_by_bookmaker",
     "consensus_accuracy_by_season", "bookmaker_accuracy_by_season",
-    "market_vs_book_accuracy", "closing_line_value", "consensus_by_hours_to_start", "load_summary", "stats_team_code_mismatches",
+    "market_vs_book_accuracy", "closing_line_value", "consensus_by_hours_to_start", "favourite_longshot_bias",
+    "load_summary", "stats_team_code_mismatches",
     "duplicate_team_season_stats", "scan_schedule_json", "scan_team_directory",
     "scan_team_summary_csv", "final_regular_games", "dedup_games", "normalize_games",
     "all_situation_rows", "normalize_team_stats", "schedule_copy_conflicts",
