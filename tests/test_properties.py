@@ -126,3 +126,13 @@ def test_results_do_not_depend_on_partitioning(spark, tables_small):
         assert run(3, 11) == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(-1000, 1000), min_size=0, max_size=60, unique=True), parts=st.integers(1, 9))
+def test_order_index_equals_rank(spark, values, parts):
+    from faceoff.functions.ranking import with_order_index
+
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(parts)
+    got = sorted((r.v, r.i) for r in with_order_index(df, ["v"], "i").collect())
+    assert got == [(v, i) for i, v in enumerate(sorted(values))]
