@@ -213,6 +213,12 @@ def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.home_win_model(_t(spark, tables_dir).games)
 
 
+def team_form_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling-form model against the bookmaker consensus, log loss per season."""
+    t = _t(spark, tables_dir)
+    return model.team_form_vs_market(t.games, odds.consensus_odds(t.odds))
+
+
 # ---------------------------------------------------------------- odds
 
 

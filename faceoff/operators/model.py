@@ -87,3 +87,28 @@ def home_win_model(
         "home_win",
         vector_to_array("probability")[1].alias("home_win_prob"),
     )
+
+
+def team_form_vs_market(games: DataFrame, consensus: DataFrame, window: int = 10) -> DataFrame:
+    """Per scored season: log loss of the rolling-form model against the bookmaker consensus.
+
+    Both are scored on the same completed games: those the model scores and
+    whose consensus means are present with a positive sum. The consensus is
+    made margin-free as home / (home + away); probabilities are clipped to
+    [1e-15, 1 - 1e-15].
+    """
+    eps = 1e-15
+    scored = home_win_model(games, window=window)
+    h, a = F.col("home_implied_prob"), F.col("away_implied_prob")
+    joined = scored.join(consensus, "game_id").where(h.isNotNull() & a.isNotNull() & ((h + a) > 0))
+    y = F.col("home_win")
+
+    def loss(p):
+        pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+        return -(y * F.ln(pc) + (1 - y) * F.ln(1 - pc))
+
+    return joined.groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(loss(F.col("home_win_prob"))).alias("model_log_loss"),
+        F.avg(loss(h / (h + a))).alias("market_log_loss"),
+    )

@@ -68,3 +68,16 @@ def test_home_win_model_beats_constant_rate(spark, tables_sf01):
     loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     base_loss = -np.mean(y * np.log(base) + (1 - y) * np.log(1 - base))
     assert loss < base_loss
+
+
+def test_form_model_and_market_scored_on_same_games(spark, tables_sf001):
+    from faceoff.operators.model import team_form_vs_market
+    from faceoff.operators.odds import consensus_odds
+    from faceoff.sources.tables import Tables
+
+    t = Tables(spark, tables_sf001)
+    got = team_form_vs_market(t.games, consensus_odds(t.odds)).toPandas()
+    scored = home_win_model(t.games).toPandas()
+    assert set(got.season) <= set(scored.season)
+    assert got.games.sum() <= len(scored)
+    assert (got.model_log_loss > 0).all() and (got.market_log_loss > 0).all()
