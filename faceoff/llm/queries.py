@@ -5,12 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faceoff.llm import token_files
+from faceoff.llm import mixing, token_files, url_filter, warc
 from faceoff.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 
+# Verdict, host, path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -25,3 +35,22 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the binary token files."""
     docs = _read(spark, tables_dir, "documents")
     return token_files.token_file_index(docs, tokenizer_file())
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a weighted mix of all sources takes of every document."""
+    mixed = mixing.mix_sources(_read(spark, tables_dir, "documents"))
+    return mixed.select(
+        F.col("doc.doc_id"), "size", "source_size", "target", "taken", "copies"
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as the web archives hold it, with repeated payloads stored once."""
+    return warc.archived_pages(_read(spark, tables_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the site rules and by its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge_urls(_read(spark, tables_dir, "pages"), rules)

@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faceoff.llm.ranges import sorted_shards
+from faceoff.llm.ranges import sorted_shards, spread
 from faceoff.llm.shared_files import committed_file, open_input
 from faceoff.session import fresh_dir, materialize
 
@@ -320,7 +320,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    files = files.select("shard", "path", "base").repartition("shard")
+    files = spread(files.select("shard", "path", "base"), "shard")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
