@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.llm import mixing, token_files, url_filter, warc
+from faceoff.llm import decontaminate, mixing, simhash, token_files, url_filter, warc
 from faceoff.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -45,6 +45,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by SimHash."""
+    return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that stand in each contaminated document."""
+    items = decontaminate.question_and_answer(_read(spark, tables_dir, "benchmark"))
+    return decontaminate.contaminated(_read(spark, tables_dir, "documents"), items)
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as the web archives hold it, with repeated payloads stored once."""
     return warc.archived_pages(_read(spark, tables_dir, "pages"))
