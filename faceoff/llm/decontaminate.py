@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NOT_WORD = r"[^\pL\pN]+"
+from faceoff.llm.words import split_words
+
 SHINGLE_WORDS = 5
 LEAST_SCORE = 0.8
 LEAST_OVERLAP = 0.8
@@ -26,12 +27,6 @@ ITEMS_PER_INDEX = 50_000
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    """Lower-cased runs of letters and digits of each text."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), NOT_WORD, " ")
-    return pc.split_pattern(pc.utf8_trim(plain, " "), " ")
-
-
 def _shingles(words: np.ndarray, n: int = SHINGLE_WORDS) -> set[bytes]:
     """All runs of n words; a shorter text is one run."""
     n = min(n, len(words))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.llm import decontaminate, mixing, simhash, token_files, url_filter, warc
+from faceoff.llm import decontaminate, language_id, mixing, simhash, token_files, url_filter, vector_search, warc
 from faceoff.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -50,6 +50,27 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product to every twentieth vector."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def _doc_id_class(classes: int) -> Column:
+    """A class that follows from doc_id alone, to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % classes
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = _doc_id_class(5) == 0
+    profiles = language_id.learn_profiles(docs.where(~held_out))
+    return language_id.identify_languages(docs, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that stand in each contaminated document."""
     items = decontaminate.question_and_answer(_read(spark, tables_dir, "benchmark"))
