@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.llm import decontaminate, language_id, mixing, simhash, token_files, url_filter, vector_search, warc
+from faceoff.llm import decontaminate, language_id, mixing, simhash, token_files
+from faceoff.llm import toxicity as toxic_text
+from faceoff.llm import url_filter, vector_search, warc
 from faceoff.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -45,6 +47,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of two thirds of them."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = _doc_id_class(3) == 1
+    model = toxic_text.learn_toxicity(docs, _read(spark, tables_dir, "labels").where(~held_out))
+    return toxic_text.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by SimHash."""
     return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
