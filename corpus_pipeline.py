@@ -13,6 +13,10 @@ from faceoff.session import materialize
 from faceoff.sources.tables import table_path
 
 STAGES = [
+    ("drop toxic documents", stages.drop_toxic),
+    ("drop near copies", stages.drop_near_copies),
+    ("drop benchmark leaks", stages.drop_benchmark_leaks),
+    ("mix sources", stages.mix_sources),
     ("write token files", stages.write_token_files),
 ]
 
