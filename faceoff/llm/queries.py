@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.llm import decontaminate, language_id, mixing, simhash, token_files
+from faceoff.llm import decontaminate, language_id, mixing, repeats, simhash, token_files
 from faceoff.llm import toxicity as toxic_text
 from faceoff.llm import url_filter, vector_search, warc
 from faceoff.sources.tables import table_path
@@ -68,6 +68,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    return repeats.remove_repeats(_read(spark, tables_dir, "documents"))
+
+
 def _doc_id_class(classes: int) -> Column:
     """A class that follows from doc_id alone, to hold documents out of training."""
     return F.crc32(F.col("doc_id").cast("string")) % classes
