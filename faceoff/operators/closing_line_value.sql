@@ -1,6 +1,6 @@
 -- Per bookmaker, opening home probability against the game's closing consensus.
-WITH q AS (SELECT * FROM odds
-           WHERE game_id IS NOT NULL AND bookmaker IS NOT NULL AND fetched_at IS NOT NULL),
+WITH q AS (SELECT odds.* FROM odds JOIN games ON odds.game_id = games.game_id AND games.home_win IS NOT NULL
+           WHERE bookmaker IS NOT NULL AND fetched_at < CAST(games.date AS TIMESTAMP)),
      k AS (SELECT game_id, bookmaker, min(fetched_at) AS f FROM q GROUP BY 1, 2),
      o AS (SELECT k.game_id, k.bookmaker, avg(q.home_implied_prob) AS p
            FROM k JOIN q ON q.game_id = k.game_id AND q.bookmaker = k.bookmaker AND q.fetched_at = k.f

@@ -5,9 +5,9 @@ within a requested season the copy from the team first in the directory wins,
 then the earlier array position; across requested seasons the later season
 wins; within a summary file the later line wins.
 
-Malformed kept rows fail the job through `raise_error` inside the projection,
-so the failure happens while the rows are computed and before any write is
-committed; the lazy plan needs no separate validation pass.
+Malformed kept rows fail the job through `raise_error` inside a filter, so the
+failure happens while the rows are computed and before any write is committed;
+the lazy plan needs no separate validation pass.
 """
 
 from __future__ import annotations
@@ -70,8 +70,25 @@ def dedup_games(final_rows: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def _fail_when(bad: Column, message: Column, value: Column) -> Column:
-    return F.when(bad, F.raise_error(message)).otherwise(value)
+def _fail_on(rows: DataFrame, problem: Column) -> DataFrame:
+    """`rows`, or a failed job if `problem` is not null for one of them.
+
+    The check is a filter: unlike a column, it runs whatever the reader selects.
+    """
+    return rows.where(F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.lit(True)))
+
+
+def checked_games(final_rows: DataFrame) -> DataFrame:
+    """Kept schedule elements; one with an impossible date or without id, season or team fails the job.
+
+    This looks at every copy of a game, also those that another copy replaces.
+    """
+    game = F.concat(F.lit("schedule game "), F.coalesce(F.col("id").cast("string"), F.lit("?")))
+    wrong = F.when(F.col("id").isNull(), F.lit("schedule game without id"))
+    for column, what in (("season", "season"), ("home_abbrev", "home team"), ("away_abbrev", "away team")):
+        wrong = wrong.when(F.col(column).isNull(), F.concat(game, F.lit(f" has no {what}")))
+    date = F.concat(game, F.lit(" has an impossible date: "), F.coalesce("gameDate", F.lit("null")))
+    return _fail_on(final_rows, wrong.when(parse_game_date("gameDate").isNull(), date))
 
 
 def normalize_games(deduped: DataFrame, season_order: list[str] | None = None) -> DataFrame:
@@ -92,25 +109,13 @@ def normalize_games(deduped: DataFrame, season_order: list[str] | None = None) -
         .agg(F.max_by(F.struct(*cols), rank).alias("r"))
         .select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
-    game = F.concat(F.lit("schedule game "), F.coalesce(F.col("id").cast("string"), F.lit("?")))
-    date = parse_game_date("gameDate")
     home_score, away_score = F.col("home_score"), F.col("away_score")
-    return latest.select(
-        _fail_when(F.col("id").isNull(), F.lit("schedule game without id"), F.col("id").cast("string")).alias("game_id"),
-        _fail_when(
-            F.col("season").isNull(), F.concat(game, F.lit(" has no season")), F.col("season").cast("string")
-        ).alias("season"),
-        _fail_when(
-            date.isNull(),
-            F.concat(game, F.lit(" has an impossible date: "), F.coalesce("gameDate", F.lit("null"))),
-            date,
-        ).alias("date"),
-        _fail_when(
-            F.col("home_abbrev").isNull(), F.concat(game, F.lit(" has no home team")), F.col("home_abbrev")
-        ).alias("home_team"),
-        _fail_when(
-            F.col("away_abbrev").isNull(), F.concat(game, F.lit(" has no away team")), F.col("away_abbrev")
-        ).alias("away_team"),
+    return checked_games(latest).select(
+        F.col("id").cast("string").alias("game_id"),
+        F.col("season").cast("string").alias("season"),
+        parse_game_date("gameDate").alias("date"),
+        F.col("home_abbrev").alias("home_team"),
+        F.col("away_abbrev").alias("away_team"),
         home_score.alias("home_score"),
         away_score.alias("away_score"),
         (home_score > away_score).alias("home_win"),
@@ -132,7 +137,7 @@ def games_batch(
     if seasons is not None:
         order = list(dict.fromkeys(seasons))
         rows = rows.where(F.col("request_season").isin(*order))
-    return normalize_games(dedup_games(final_regular_games(rows), directory), order)
+    return normalize_games(dedup_games(checked_games(final_regular_games(rows)), directory), order)
 
 
 # ---------------------------------------------------------------- team summaries
@@ -172,27 +177,17 @@ def normalize_team_stats(all_rows: DataFrame) -> DataFrame:
     where = F.concat(
         F.lit("summary line "), F.col("file_row").cast("string"), F.lit(" of "), F.col("source_file")
     )
-    counts = []
-    for target, source in _COUNTS.items():
-        value = truncated_count(source)
-        counts.append(
-            _fail_when(
-                value.isNull(),
-                F.concat(where, F.lit(f": {source} is not a number: "), F.coalesce(source, F.lit("null"))),
-                value,
-            ).alias(target)
-        )
-    team = _fail_when(
-        F.col("team").isNull() | (F.trim("team") == ""),
-        F.concat(where, F.lit(" has no team")),
-        F.col("team"),
-    )
-    out = latest.select(
-        F.concat("request_season", F.lit("_"), team).alias("game_id"),
-        team.alias("team"),
+    no_team = F.col("team").isNull() | (F.trim("team") == "")
+    wrong = F.when(no_team, F.concat(where, F.lit(" has no team")))
+    for source in _COUNTS.values():
+        shown = F.concat(where, F.lit(f": {source} is not a number: "), F.coalesce(source, F.lit("null")))
+        wrong = wrong.when(truncated_count(source).isNull(), shown)
+    out = _fail_on(latest, wrong).select(
+        F.concat("request_season", F.lit("_"), "team").alias("game_id"),
+        "team",
         F.col("request_season").alias("season"),
         F.lit(None).cast("boolean").alias("is_home"),
-        *counts,
+        *[truncated_count(source).alias(target) for target, source in _COUNTS.items()],
         *[text_to_double(source).alias(target) for target, source in _MEASURES.items()],
     )
     return out.select(*[f.name for f in TEAM_GAME_STATS.fields])

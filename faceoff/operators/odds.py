@@ -109,8 +109,14 @@ def moneyline_implied_prob(odds: DataFrame) -> DataFrame:
 
 
 def _means_at_fetch(quotes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, fetched_at): sums and counts of the non-null implied probabilities."""
-    return quotes.groupBy(*keys, "fetched_at").agg(
+    """Per (keys, fetched_at): sums and counts of the non-null implied probabilities.
+
+    The quotes are dealt out by `keys` alone, which also serves the reduction to
+    one row per key that follows; fetch times hardly repeat, so combining rows
+    before the shuffle would save nothing.
+    """
+    dealt = quotes.select(*keys, "fetched_at", "home_implied_prob", "away_implied_prob").repartition(*keys)
+    return dealt.groupBy(*keys, "fetched_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("home_implied_prob").alias("hs"),
         F.count("home_implied_prob").alias("hn"),
@@ -345,212 +351,6 @@ def overround_quantiles_by_bookmaker(odds: DataFrame) -> DataFrame:
     )
 
 
-def consensus_accuracy_by_season(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per season: Brier score and log loss of the margin-free bookmaker consensus.
-
-    p = home / (home + away) of the consensus means; p is clipped to
-    [1e-15, 1 - 1e-15] for the log loss.
-    """
-    cons = consensus_odds(odds)
-    h, a = F.col("home_implied_prob"), F.col("away_implied_prob")
-    joined = (
-        completed_games(games)
-        .select("game_id", "season", F.col("home_win").alias("y"))
-        .join(cons, "game_id")
-        .where(_usable("home_implied_prob", "away_implied_prob"))
-    )
-    y = F.col("y")
-    brier, loss = _scores(h / (h + a), y)
-    return joined.groupBy("season").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.avg(brier).alias("brier"),
-        F.avg(loss).alias("log_loss"),
-        F.avg(y.cast("double")).alias("home_win_rate"),
-    )
-
-
-def _usable(h: str, a: str) -> F.Column:
-    return F.col(h).isNotNull() & F.col(a).isNotNull() & ((F.col(h) + F.col(a)) > 0)
-
-
-def _scores(p: F.Column, y: F.Column, eps: float = 1e-15) -> tuple:
-    pc = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-    return (p - y) * (p - y), -(y * F.ln(pc) + (1 - y) * F.ln(1 - pc))
-
-
-def bookmaker_accuracy_by_season(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per bookmaker and season: Brier score and log loss of its closing, margin-free home
-    probability against the result.
-
-    A bookmaker's closing value is the one closing_consensus_odds averages;
-    p = home / (home + away), used when both are present and their sum is
-    positive, and clipped to [1e-15, 1 - 1e-15] for the log loss.
-    """
-    per_book = closing_quotes_per_book(games, odds)
-    h, a = F.col("home"), F.col("away")
-    scored = (
-        per_book.where(h.isNotNull() & a.isNotNull() & ((h + a) > 0))
-        .join(completed_games(games).select("game_id", "season", F.col("home_win").alias("y")), "game_id")
-        .withColumn("p", h / (h + a))
-    )
-    brier, loss = _scores(F.col("p"), F.col("y"))
-    return scored.groupBy("bookmaker", "season").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.avg(brier).alias("brier"),
-        F.avg(loss).alias("log_loss"),
-    )
-
-
-def odds_line_movement(odds: DataFrame) -> DataFrame:
-    """Per (game_id, bookmaker): opening and closing mean home probability and the move."""
-    at_fetch = _means_at_fetch(keyed_quotes(odds), ["game_id", "bookmaker"])
-    q = F.struct("hs", "hn")
-    agg = at_fetch.groupBy("game_id", "bookmaker").agg(
-        F.sum("n").alias("quotes"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.min_by(q, "fetched_at").alias("o"),
-        F.max_by(q, "fetched_at").alias("c"),
-    )
-    opening = F.try_divide("o.hs", "o.hn")
-    closing = F.try_divide("c.hs", "c.hn")
-    return agg.select(
-        "game_id",
-        "bookmaker",
-        "quotes",
-        "first_fetched_at",
-        "last_fetched_at",
-        opening.alias("opening_home_prob"),
-        closing.alias("closing_home_prob"),
-        (closing - opening).alias("move"),
-    )
-
-
-def bookmaker_spread(odds: DataFrame) -> DataFrame:
-    """Per game: lowest and highest latest home probability across bookmakers, and the spread."""
-    return (
-        latest_odds(odds)
-        .where(F.col("home_implied_prob").isNotNull())
-        .groupBy("game_id")
-        .agg(
-            F.count(F.lit(1)).alias("books"),
-            F.min("home_implied_prob").alias("min_home_prob"),
-            F.max("home_implied_prob").alias("max_home_prob"),
-        )
-        .withColumn("spread", F.col("max_home_prob") - F.col("min_home_prob"))
-    )
-
-
-def orphan_odds(odds: DataFrame, games: DataFrame) -> DataFrame:
-    """Quotes whose game_id matches no stored game, summarised per game_id.
-
-    The quotes are reduced to one row per game_id before the anti-join, so only
-    the summaries meet the games table.
-    """
-    per_game = (
-        odds.where(F.col("game_id").isNotNull())
-        .groupBy("game_id")
-        .agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.count_distinct("bookmaker").alias("bookmakers"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
-    )
-    return per_game.join(games.select("game_id"), "game_id", "left_anti")
-
-
-def games_without_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """Completed stored games that no quote refers to."""
-    quoted = odds.select("game_id").where(F.col("game_id").isNotNull()).distinct()
-    return (
-        completed(games)
-        .join(quoted, "game_id", "left_anti")
-        .select("game_id", "season", "date", "home_team", "away_team")
-    )
-
-
-def game_start_times(schedule_rows: DataFrame) -> DataFrame:
-    """Earliest scheduled start per game id as text, from scanned schedule elements.
-
-    startTimeUTC is an ISO-8601 UTC time such as 2024-10-08T23:00:00Z; it is read
-    as a wall-clock time in UTC, comparable to the UTC fetch times of quotes.
-    """
-    # A direct cast to a zone-less timestamp never passes through the session
-    # time zone, so no wall-clock time shifts across a daylight-saving change.
-    start = F.regexp_replace("start_time_utc", "Z$", "").try_cast("timestamp_ntz")
-    return (
-        schedule_rows.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").cast("string").alias("game_id"))
-        .agg(F.min(start).alias("start_at"))
-    )
-
-
-def late_odds_quotes(odds: DataFrame, schedule_rows: DataFrame) -> DataFrame:
-    """Per bookmaker: quotes of games with a known start, and those taken at or after it."""
-    starts = game_start_times(schedule_rows).where(F.col("start_at").isNotNull())
-    q = odds.where(F.col("fetched_at").isNotNull()).join(starts, "game_id")
-    return (
-        q.groupBy("bookmaker")
-        .agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.count_if(F.col("fetched_at") >= F.col("start_at")).alias("late_quotes"),
-        )
-        .withColumn("late_share", F.col("late_quotes") / F.col("quotes"))
-    )
-
-
-def bookmaker_coverage(odds: DataFrame, games: DataFrame) -> DataFrame:
-    """Per (bookmaker, season): stored games quoted, quotes and mean overround."""
-    both = F.col("home_implied_prob").isNotNull() & F.col("away_implied_prob").isNotNull()
-    margin = F.when(both, F.col("home_implied_prob") + F.col("away_implied_prob"))
-    return (
-        odds.join(games.select("game_id", "season"), "game_id")
-        .groupBy("bookmaker", "season")
-        .agg(
-            F.count_distinct("game_id").alias("games_quoted"),
-            F.count(F.lit(1)).alias("quotes"),
-            F.avg(margin).alias("avg_overround"),
-        )
-    )
-
-
-def median_consensus_odds(odds: DataFrame) -> DataFrame:
-    """Per game: approximate medians of the implied probabilities, robust to outliers.
-
-    The percentile sketch returns a value that occurs in the data, with rank error
-    bounded by n / QUANTILE_ACCURACY; the counts are exact.
-    """
-    return odds.groupBy("game_id").agg(
-        F.count("home_implied_prob").alias("n_home"),
-        F.percentile_approx("home_implied_prob", 0.5, QUANTILE_ACCURACY).alias("median_home_prob"),
-        F.count("away_implied_prob").alias("n_away"),
-        F.percentile_approx("away_implied_prob", 0.5, QUANTILE_ACCURACY).alias("median_away_prob"),
-    )
-
-
-def approx_games_quoted_per_bookmaker(odds: DataFrame) -> DataFrame:
-    """Per bookmaker: exact quote count and a sketch estimate of distinct games quoted."""
-    return odds.groupBy("bookmaker").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.approx_count_distinct("game_id", DISTINCT_RSD).alias("approx_games"),
-    )
-
-
-def overround_quantiles_by_bookmaker(odds: DataFrame) -> DataFrame:
-    """Per bookmaker: approximate 10th, 50th and 90th percentiles of home + away probability."""
-    s = F.col("home_implied_prob") + F.col("away_implied_prob")
-    return (
-        odds.where(s.isNotNull())
-        .groupBy("bookmaker")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(s, [0.1, 0.5, 0.9], QUANTILE_ACCURACY).alias("p"),
-        )
-        .select("bookmaker", "n", *[F.col("p")[i].alias(f"p{q}") for i, q in enumerate([10, 50, 90])])
-    )
-
-
 def consensus_accuracy_by_season(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Per season: Brier score and log loss of the margin-free bookmaker consensus.
 
@@ -613,11 +413,14 @@ def closing_line_value(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Per bookmaker: how far its opening home probability sits from the closing consensus.
 
     Over completed games where the bookmaker's opening value (odds_line_movement)
-    and the game's closing consensus (closing_consensus_odds) are both present:
+    and the game's closing consensus (closing_consensus_odds) are both present,
+    and the opening was quoted before the game's date, as the closing was:
     games, mean signed gap (opening minus closing) and mean absolute gap. A book
     whose openings sit close to where the market closes is quick to price news.
     """
-    opening = odds_line_movement(odds).select("game_id", "bookmaker", "opening_home_prob")
+    dates = completed(games).select("game_id", "date")
+    early = odds.join(dates, "game_id").where(F.col("fetched_at") < F.col("date").cast("timestamp_ntz"))
+    opening = odds_line_movement(early.drop("date")).select("game_id", "bookmaker", "opening_home_prob")
     closing = closing_consensus_odds(games, odds).select("game_id", "closing_home_prob")
     gap = F.col("opening_home_prob") - F.col("closing_home_prob")
     return (
@@ -660,13 +463,13 @@ def consensus_by_hours_to_start(games: DataFrame, odds: DataFrame, schedule_rows
     )
 
 
-def favourite_longshot_bias(games: DataFrame, odds: DataFrame, band_width: float = 0.05) -> DataFrame:
+def favourite_longshot_bias(games: DataFrame, odds: DataFrame, bands: int = 20) -> DataFrame:
     """Realised home-win rate against the margin-free consensus, per probability band.
 
     p = home / (home + away) of each completed game's consensus means (both
-    present, positive sum); band_low is p rounded down to a multiple of
-    `band_width`. Per band: games, mean p and the home-win rate. Bands where
-    the win rate sits below mean p are priced too high.
+    present, positive sum); band_low is the lower edge of the one of `bands` equal
+    bands that holds p, edges included up to rounding. Per band: games, mean p and
+    the home-win rate. Bands where the win rate sits below mean p are priced too high.
     """
     cons = consensus_odds(odds)
     h, a = F.col("home_implied_prob"), F.col("away_implied_prob")
@@ -677,7 +480,7 @@ def favourite_longshot_bias(games: DataFrame, odds: DataFrame, band_width: float
         .join(cons, "game_id")
         .where(_usable("home_implied_prob", "away_implied_prob"))
         .withColumn("p", p)
-        .groupBy((F.floor(F.col("p") / band_width) * band_width).alias("band_low"))
+        .groupBy((F.floor(F.col("p") * bands + 1e-9) / bands).alias("band_low"))
         .agg(
             F.count(F.lit(1)).alias("games"),
             F.avg("p").alias("mean_prob"),

@@ -6,68 +6,27 @@ and among all minimisers the one with the least h^2 + sum r^2 is returned, so
 each connected group of teams has ratings summing to zero.
 
 Games are first reduced to one row per (season, home, away) pair with a count
-and a goal-difference sum. A season whose pair table and parameter count are
-within fixed bounds (SMALL_SEASON_*) is solved directly in one task: its
-normal equations are built from the pairs and solved for the minimum-norm
-solution with an SVD-based least-squares solve. Larger seasons use the
-distributed solve below; both give the exact solution.
-
-The distributed solve is conjugate gradient on the normal equations, started at zero:
-its iterates stay in the row space of the design, so it converges to the
-minimum-norm solution. Each iteration is two joins and two aggregations of
-the pair table against
-the small per-season parameter vector, all seasons at once. The parameter
-vector is written to the checkpoint folder every iteration and read back,
-which keeps the plan short. Only one
-number per iteration (the largest remaining relative residual) reaches the
-driver.
+and a goal-difference sum.
+
+The solver is conjugate gradient on the normal equations, started at zero: its
+iterates stay in the row space of the design, so it converges to the
+minimum-norm solution. Each iteration is two joins and two aggregations of the
+pair table against the per-season parameter vector, all seasons at once. The
+vector is written to the checkpoint folder every iteration and read back, which
+keeps the plan short; it replaces the one before. Only one number per iteration
+(the largest remaining relative residual) reaches the driver.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.operators.games import completed
-from faceoff.session import materialize
+from faceoff.session import Replaced, materialize
 
 HOME = "\u0000home_edge"  # parameter name of the home edge; sorts before any team code
 
-# Bounds under which one season is solved directly in one task.
-SMALL_SEASON_MAX_TEAMS = 2000
-SMALL_SEASON_MAX_PAIRS = 2_000_000
-
-_SOLUTION_SCHEMA = "season string, param string, x double"
-
-
-def _solve_season(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Minimum-norm solution of one season's normal equations, from its pair aggregates."""
-    teams = sorted(set(pairs["home"]) | set(pairs["away"]))
-    idx = {t: i + 1 for i, t in enumerate(teams)}
-    size = len(teams) + 1
-    h = pairs["home"].map(idx).to_numpy()
-    a = pairs["away"].map(idx).to_numpy()
-    n = pairs["n"].to_numpy(float)
-    d = pairs["d"].to_numpy(float)
-    zero = np.zeros_like(h)
-    # Each game's design row is e_edge + e_home - e_away; M sums n * row row^T.
-    m = np.zeros((size, size))
-    for rows, cols, sign in [
-        (zero, zero, 1), (zero, h, 1), (h, zero, 1), (zero, a, -1), (a, zero, -1),
-        (h, h, 1), (a, a, 1), (h, a, -1), (a, h, -1),
-    ]:
-        np.add.at(m, (rows, cols), sign * n)
-    c = np.zeros(size)
-    np.add.at(c, zero, d)
-    np.add.at(c, h, d)
-    np.add.at(c, a, -d)
-    x = np.linalg.lstsq(m, c, rcond=None)[0]
-    season = pairs["season"].iloc[0]
-    return pd.DataFrame({"season": season, "param": [HOME, *teams], "x": x})
-
-
 def _pairs(games: DataFrame) -> DataFrame:
     g = completed(games).where(
         F.col("home_score").isNotNull()
@@ -116,41 +75,15 @@ def _with_season_total(df: DataFrame, expr, name: str) -> DataFrame:
     return df.join(F.broadcast(totals), "season", "left")
 
 
-def season_goal_ratings(
-    games: DataFrame,
-    tol: float = 1e-13,
-    max_iter: int = 1000,
-    direct_max_teams: int = SMALL_SEASON_MAX_TEAMS,
-    direct_max_pairs: int = SMALL_SEASON_MAX_PAIRS,
-) -> DataFrame:
+def season_goal_ratings(games: DataFrame, tol: float = 1e-13, max_iter: int = 1000) -> DataFrame:
     """One row per (season, team): rating, the season's home_edge, and games counted.
 
-    Seasons within the direct bounds are solved in one task each; the rest by
-    the distributed solve, which writes its iteration state under
-    spark.checkpoint.dir.
+    The solver writes its state under spark.checkpoint.dir. It raises when some
+    season's residual is still above `tol`, relative to its start, after
+    `max_iter` steps, instead of returning unfinished ratings.
     """
     pairs = materialize(_pairs(games), "ratings-pairs")
-    sizes = (
-        pairs.select("season", F.explode(F.array("home", "away")).alias("team"))
-        .groupBy("season")
-        .agg(F.count_distinct("team").alias("teams"), (F.count(F.lit(1)) / 2).alias("pairs"))
-    )
-    fits = (F.col("teams") <= direct_max_teams) & (F.col("pairs") <= direct_max_pairs)
-    split = {r.season: r.small for r in sizes.select("season", fits.alias("small")).collect()}
-    small = [k for k, v in split.items() if v]
-    large = [k for k, v in split.items() if not v]
-    parts = []
-    if small:
-        parts.append(
-            pairs.where(F.col("season").isin(*small))
-            .groupBy("season")
-            .applyInPandas(_solve_season, _SOLUTION_SCHEMA)
-        )
-    if large or not small:
-        rest = pairs.where(~F.col("season").isin(*small)) if small else pairs
-        parts.append(_conjugate_gradient(rest, tol, max_iter))
-    solution = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _ratings_rows(pairs, solution)
+    return _ratings_rows(pairs, _conjugate_gradient(pairs, tol, max_iter))
 
 
 def _conjugate_gradient(pairs: DataFrame, tol: float, max_iter: int) -> DataFrame:
@@ -165,11 +98,14 @@ def _conjugate_gradient(pairs: DataFrame, tol: float, max_iter: int) -> DataFram
         F.col("value").alias("p"),
     )
     vec = _with_season_total(vec, F.col("r") * F.col("r"), "rr").withColumn("rr0", F.col("rr"))
-    vec = materialize(vec, "ratings-vector")
-    for _ in range(max_iter):
+    states = Replaced(pairs.sparkSession, "ratings-vector")
+    vec = states.write(vec)
+    for step in range(max_iter + 1):
         worst = vec.agg(F.max(F.try_divide(F.col("rr"), F.col("rr0")))).first()[0]
         if worst is None or worst <= tol * tol:
             break
+        if step == max_iter:
+            raise RuntimeError(f"ratings did not converge in {max_iter} steps: residual {worst**0.5:.1e}")
         mp = _apply_normal(pairs, vec, "p").withColumnRenamed("value", "mp")
         j = vec.join(mp, ["season", "param"], "left").withColumn("mp", F.coalesce("mp", F.lit(0.0)))
         j = _with_season_total(j, F.col("p") * F.col("mp"), "pmp")
@@ -190,7 +126,7 @@ def _conjugate_gradient(pairs: DataFrame, tol: float, max_iter: int) -> DataFram
             F.col("rr_new").alias("rr"),
             "rr0",
         )
-        vec = materialize(vec, "ratings-vector")
+        vec = states.write(vec)
     return vec.select("season", "param", "x")
 
 

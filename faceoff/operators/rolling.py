@@ -21,10 +21,8 @@ ROLLING_COLUMNS = [
 _LOG_ORDER = ["date", "game_id", "perspective"]
 
 
-# Days per time bucket when a team's history is split across tasks.
-DEFAULT_BUCKET_DAYS = 28
-# Largest team log run as a single window partition; longer ones are bucketed.
-SINGLE_TASK_MAX_ROWS = 2_000_000
+# Days per time bucket; each team's history is split across tasks by bucket.
+DEFAULT_BUCKET_DAYS = 365
 
 
 def _bucket(bucket_days: int):
@@ -65,47 +63,33 @@ def carried_history(log: DataFrame, window: int, bucket_days: int) -> DataFrame:
     """Each team's rows split into date buckets, each bucket led by the team's last
     `window` rows from before it (flagged `_carry`).
 
-    A bucket's own last `window` rows can only matter to the next `window`
-    non-empty buckets of the team, so each is copied at most `window` times;
-    the copies never depend on how many rows a team has.
+    A bucket's last rows are copied to the buckets after it for as long as fewer
+    than `window` newer rows lie between. With a year to a bucket that is mostly
+    the next one only, and never more than `window` buckets.
     """
     rows = log.withColumn("_bucket", _bucket(bucket_days))
     last_first = Window.partitionBy("team", "_bucket").orderBy(*[F.col(c).desc() for c in _LOG_ORDER])
-    tails = rows.withColumn("_rn", F.row_number().over(last_first)).where(F.col("_rn") <= window).drop("_rn")
-    buckets = rows.select("team", "_bucket").distinct()
-    ordinal = buckets.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("team").orderBy("_bucket"))
+    tails = rows.withColumn("_rn", F.row_number().over(last_first)).where(F.col("_rn") <= window)
+    by_date = Window.partitionBy("team").orderBy("_bucket")
+    sizes = rows.groupBy("team", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.withColumn(
+        "_through", F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    reach = F.sequence(F.col("_k") + 1, F.col("_k") + window)
-    offered = (
-        tails.join(ordinal, ["team", "_bucket"])
-        .select("*", F.explode(reach).alias("_target"))
-        .drop("_bucket", "_k")
+    later = F.struct(F.col("_bucket").alias("bucket"), (F.col("_through") - F.col("_n")).alias("before"))
+    sizes = sizes.select(
+        "team", "_bucket", "_through", F.collect_list(later).over(by_date.rowsBetween(1, window)).alias("_later")
     )
-    newest_first = Window.partitionBy("team", "_target").orderBy(*[F.col(c).desc() for c in _LOG_ORDER])
+    needed = F.filter("_later", lambda b: b["before"] - F.col("_through") + F.col("_rn") <= window)
     carry = (
-        offered.withColumn("_rn", F.row_number().over(newest_first))
-        .where(F.col("_rn") <= window)
-        .drop("_rn")
-        .join(
-            ordinal.select("team", F.col("_k").alias("_target"), "_bucket"), ["team", "_target"]
-        )
-        .drop("_target")
-        .withColumn("_carry", F.lit(True))
+        tails.join(sizes, ["team", "_bucket"])
+        .select(*log.columns, F.explode(needed).alias("_to"))
+        .select(*log.columns, F.col("_to.bucket").alias("_bucket"), F.lit(True).alias("_carry"))
     )
     return rows.withColumn("_carry", F.lit(False)).unionByName(carry)
 
 
-def needs_buckets(log: DataFrame, max_rows: int = SINGLE_TASK_MAX_ROWS) -> bool:
-    """Whether some team's log is longer than one window task should hold (one small job)."""
-    top = log.groupBy("team").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return top is not None and top > max_rows
-
-
 def with_rolling_form(
-    log: DataFrame,
-    window: int = DEFAULT_ROLLING_WINDOW,
-    bucket_days: int | None | str = "auto",
+    log: DataFrame, window: int = DEFAULT_ROLLING_WINDOW, bucket_days: int = DEFAULT_BUCKET_DAYS
 ) -> DataFrame:
     """Add the four rolling columns to team game log rows.
 
@@ -114,19 +98,13 @@ def with_rolling_form(
     earlier dates, so its values are computed with the frame and then given to
     every row of the group.
 
-    With `bucket_days`, each team's history is split into date buckets that run
-    as separate tasks, each led by the rows carried in from before it, so one
-    team with a very long history does not become one task. Without it, each
-    team is one window partition. "auto" buckets by DEFAULT_BUCKET_DAYS only
-    when some team's log exceeds SINGLE_TASK_MAX_ROWS. Both forms give the
-    same rows.
+    Each team's history is split into buckets of `bucket_days` that run as
+    separate tasks, each led by the rows carried in from before it, so a team
+    with a very long history does not become one task. The rows are the same for
+    any bucket length.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
-    if bucket_days == "auto":
-        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
-    if bucket_days is None:
-        return _form_over(log, ["team"], window)
     rows = carried_history(log, window, bucket_days)
     return _form_over(rows, ["team", "_bucket"], window).where(~F.col("_carry")).drop("_bucket", "_carry")
 
@@ -181,20 +159,14 @@ def matchup_rolling_form(games: DataFrame, window: int = DEFAULT_ROLLING_WINDOW)
     )
 
 
-def days_since_last_game(games: DataFrame, bucket_days: int | None | str = "auto") -> DataFrame:
+def days_since_last_game(games: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Per team game: days since the team's latest earlier game date, across seasons.
 
     Null for a team's first date; back_to_back is true only for one day of rest.
-    Long team histories are split into date buckets led by the row before each
-    bucket, as for the rolling form.
+    Team histories are split into date buckets led by the row before each bucket,
+    as for the rolling form.
     """
-    log = team_game_log(games)
-    if bucket_days == "auto":
-        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
-    if bucket_days is None:
-        rows, keys = log.withColumn("_carry", F.lit(False)), ["team"]
-    else:
-        rows, keys = carried_history(log, 1, bucket_days), ["team", "_bucket"]
+    rows, keys = carried_history(team_game_log(games), 1, bucket_days), ["team", "_bucket"]
     prev = F.lag("date").over(Window.partitionBy(*keys).orderBy(*_LOG_ORDER))
     return (
         rows.withColumn("_prev", prev)
@@ -211,36 +183,25 @@ def days_since_last_game(games: DataFrame, bucket_days: int | None | str = "auto
     )
 
 
-def team_win_streaks(games: DataFrame, bucket_days: int | None | str = "auto") -> DataFrame:
+def team_win_streaks(games: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Longest run of consecutive wins per (season, team), ordered by date, game_id, perspective.
 
     Gaps and islands: the running count of non-wins labels each run of wins, so
-    a run's length is the number of wins sharing a label. Long team-seasons are
+    a run's length is the number of wins sharing a label. Team-seasons are
     split into date buckets; each bucket is summarised by its length, leading
     and trailing win runs and longest inner run, and runs crossing buckets are
     rebuilt from those summaries, which hold one row per bucket.
     """
     log = team_game_log(games)
-    if bucket_days == "auto":
-        bucket_days = DEFAULT_BUCKET_DAYS if needs_buckets(log) else None
     won = F.coalesce(F.col("team_win") == 1, F.lit(False))
-    rows = log.select("season", "team", *_LOG_ORDER, won.alias("won"))
-    keys = ["season", "team"]
-    if bucket_days is not None:
-        rows = rows.withColumn("_bucket", _bucket(bucket_days))
-        keys = keys + ["_bucket"]
+    rows = log.select("season", "team", *_LOG_ORDER, won.alias("won"), _bucket(bucket_days).alias("_bucket"))
+    keys = ["season", "team", "_bucket"]
     w = Window.partitionBy(*keys).orderBy(*_LOG_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
         rows.withColumn("_label", F.sum(F.when(~F.col("won"), 1).otherwise(0)).over(w))
         .groupBy(*keys, "_label")
         .agg(F.count(F.lit(1)).alias("_rows"), F.count_if("won").alias("_wins"))
     )
-    if bucket_days is None:
-        return runs.groupBy("season", "team").agg(
-            F.sum("_rows").alias("games"),
-            F.sum("_wins").alias("wins"),
-            F.max("_wins").alias("longest_win_streak"),
-        )
     buckets = runs.groupBy(*keys).agg(
         F.sum("_rows").alias("len"),
         F.sum("_wins").alias("wins"),

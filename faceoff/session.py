@@ -70,3 +70,29 @@ def materialize(df, label: str):
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Replaced:
+    """The state of an iterative job: each write is read back and replaces the one before.
+
+    Only folders that this object wrote are removed, each once the next is complete.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label = spark, label
+        self.path: str | None = None
+
+    def write(self, df):
+        """Write `df` to a new folder, drop the previous one, and return the rows read back."""
+        path, old = fresh_dir(self.spark, self.label), self.path
+        df.write.parquet(path)
+        self.path = path
+        if old:
+            remove_own_folder(self.spark, old)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -26,31 +26,55 @@ def _by_header(columns: list[str], name: str) -> str | None:
     return min(renamed)[1] if renamed else None
 
 
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The CSV files under `folder` for each distinct header line; empty files have none."""
+    first = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+            "value",
+        )
+        .where("block = 0")
+        .groupBy("path")
+        .agg(F.min_by("value", "seq").alias("header"))
+    )
+    found: dict[str, list[str]] = {}
+    for r in first.orderBy("path").collect():
+        found.setdefault(r.header, []).append(r.path)
+    return found
+
+
 def read_summary_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed summary lines as text with request_season, source_file and file_row.
 
-    file_row is the line's position in its file, from the split offset and the
-    row order inside the split.
+    Files may order or choose their columns differently: those with equal header
+    lines are read together, each group by its own header. A field that a file
+    lacks is null. file_row is the line's position in its file, from the split
+    offset and the row order inside the split.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(f"{landing_dir.rstrip('/')}/summaries")
-    )
     path = F.col("_metadata.file_path")
-    picked = []
-    for name in SUMMARY_TEXT_COLUMNS:
-        src = _by_header(raw.columns, name)
-        picked.append((F.col(f"`{src}`") if src else F.lit(None).cast("string")).alias(name))
-    lines = raw.select(
-        F.regexp_extract(path, r"(summaries/request_season=[^/]+/[^/]+)$", 1).alias("source_file"),
-        F.regexp_extract(path, r"request_season=([^/]+)/", 1).alias("request_season"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        *picked,
-    )
+    lines = None
+    for paths in _files_by_header(spark, f"{landing_dir.rstrip('/')}/summaries").values():
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+        picked = []
+        for name in SUMMARY_TEXT_COLUMNS:
+            src = _by_header(raw.columns, name)
+            picked.append((F.col(f"`{src}`") if src else F.lit(None).cast("string")).alias(name))
+        part = raw.select(
+            F.regexp_extract(path, r"(summaries/request_season=[^/]+/[^/]+)$", 1).alias("source_file"),
+            F.regexp_extract(path, r"request_season=([^/]+)/", 1).alias("request_season"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+            *picked,
+        )
+        lines = part if lines is None else lines.unionByName(part)
+    if lines is None:
+        types = {"file_row": "bigint"}
+        return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in SCAN_COLUMNS))
     return with_line_numbers(lines).select(*SCAN_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faceoff.operators.normalize import SCHEDULE_ROW_COLUMNS, final_regular_games, normalize_games
+from faceoff.operators.normalize import SCHEDULE_ROW_COLUMNS, checked_games, final_regular_games, normalize_games
 from faceoff.operators.normalize import normalize_team_stats
 from faceoff.plans.store import TableStore
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, SUMMARY_MEASURES, TABLE_KEYS
@@ -35,6 +35,7 @@ def best_schedule_copies(
     rows = final_regular_games(scan_schedule_json(schedules)).where(
         F.col("request_season").isin(*order)
     )
+    rows = checked_games(rows)
     positions = directory_positions(directory).withColumnRenamed("abbr", "request_team")
     ranked = rows.join(positions, "request_team", "left")
     key = F.struct(

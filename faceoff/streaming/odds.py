@@ -87,10 +87,12 @@ def start_quote_volume_windows_stream(
     watermark: str = "6 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Hourly quote counts per bookmaker, appended once each hour window closes.
+    """Hourly quote counts per bookmaker, kept current while each hour window is open.
 
-    The watermark on fetched_at bounds the state: a window is final once the
-    watermark passes its end, and quotes arriving after that are dropped.
+    Every micro-batch upserts the windows it changed, so windows still open when
+    the stream stops are in the table too. The watermark on fetched_at bounds the
+    state: a window is final once the watermark passes its end, and quotes
+    arriving after that are dropped.
     Quotes without fetched_at have no window and are dropped too.
     """
     # Event time must be an instant; fetched_at is a UTC wall clock, converted
@@ -109,7 +111,7 @@ def start_quote_volume_windows_stream(
         )
     )
     sink = upsert_sink(store, VOLUME_TABLE, ["window_start", "bookmaker"])
-    return start(counts, sink, checkpoint_dir, "append", available_now)
+    return start(counts, sink, checkpoint_dir, "update", available_now)
 
 
 VOLUME_TABLE = "quote_volume"

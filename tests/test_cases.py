@@ -150,6 +150,10 @@ def test_moneyline_conversion(spark):
     assert got[5] == (None, None)
 
 
+# Days that no history outlasts from 1970 on: each team is one window partition.
+ONE_BUCKET = 1_000_000
+
+
 @pytest.mark.parametrize("window", [1, 2, 4])
 @pytest.mark.parametrize("bucket_days", [1, 3, 30])
 def test_bucketed_rolling_form_equals_single_partition(g, spark, tables_sf001, window, bucket_days):
@@ -159,7 +163,7 @@ def test_bucketed_rolling_form_equals_single_partition(g, spark, tables_sf001, w
     cols = ["game_id", "team", "perspective", *rolling.ROLLING_COLUMNS]
     for log in [team_game_log(g), team_game_log(Tables(spark, tables_sf001).games)]:
         split = rolling.with_rolling_form(log, window, bucket_days).select(*cols)
-        whole = rolling.with_rolling_form(log, window, None).select(*cols)
+        whole = rolling.with_rolling_form(log, window, ONE_BUCKET).select(*cols)
         assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
 
 
@@ -169,7 +173,7 @@ def test_bucketed_rest_days_equal_single_partition(spark, tables_sf001, bucket_d
 
     gm = Tables(spark, tables_sf001).games
     split = rolling.days_since_last_game(gm, bucket_days)
-    whole = rolling.days_since_last_game(gm, None)
+    whole = rolling.days_since_last_game(gm, ONE_BUCKET)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
 
 
@@ -179,7 +183,7 @@ def test_bucketed_win_streaks_equal_single_partition(spark, tables_sf001, bucket
 
     gm = Tables(spark, tables_sf001).games
     split = rolling.team_win_streaks(gm, bucket_days)
-    whole = rolling.team_win_streaks(gm, None)
+    whole = rolling.team_win_streaks(gm, ONE_BUCKET)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
 
 
@@ -227,3 +231,30 @@ def test_utc_conversions_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert seen[0] == seen[1] == seen[2] == [(1710037800123456, True), (-500000, True)]
+
+
+def test_probabilities_on_a_band_edge_belong_to_the_band_above(spark):
+    shares = [0.15, 0.35, 0.6, 0.7, 0.1499, 0.0, 1.0]
+    gm = [(f"g{i}", "s", dt.date(2024, 1, 9), "AAA", "BBB", 2, 1, True, False) for i in range(len(shares))]
+    quotes = [(f"g{i}", "B", None, None, p, 1 - p, dt.datetime(2024, 1, 8)) for i, p in enumerate(shares)]
+    got = odds.favourite_longshot_bias(spark.createDataFrame(gm, GAMES), spark.createDataFrame(quotes, ODDS)).collect()
+    assert {round(r.band_low, 9): r.games for r in got} == {0.15: 1, 0.35: 1, 0.6: 1, 0.7: 1, 0.1: 1, 0.0: 1, 1.0: 1}
+
+
+def test_closing_consensus_worked_by_hand(spark):
+    day = dt.date(2024, 1, 9)
+    gm = [("g1", "s", day, "AAA", "BBB", 2, 1, True, False), ("g2", "s", day, "CCC", "DDD", None, None, None, None)]
+    at = lambda d, h: dt.datetime(2024, 1, d, h)
+    quotes = [
+        ("g1", "A", None, None, 0.5, 0.6, at(7, 1)), ("g1", "A", None, None, 0.6, 0.5, at(8, 23)),
+        ("g1", "A", None, None, 0.8, 0.3, at(8, 23)), ("g1", "A", None, None, 0.1, 0.9, at(9, 0)),
+        ("g1", "B", None, None, 0.4, 0.7, at(6, 5)), ("g1", "C", None, None, 0.9, 0.2, at(9, 12)),
+        ("g1", None, None, None, 0.9, 0.2, at(8, 1)), ("g2", "A", None, None, 0.5, 0.6, at(7, 1)),
+    ]
+    games_df, odds_df = spark.createDataFrame(gm, GAMES), spark.createDataFrame(quotes, ODDS)
+    (row,) = odds.closing_consensus_odds(games_df, odds_df).collect()
+    # A closes at the mean of its two quotes of 23:00, 0.7; B at 0.4; C only quoted on game day.
+    assert row.game_id == "g1" and row.num_bookmakers == 2
+    assert row.closing_home_prob == pytest.approx(0.55) and row.closing_away_prob == pytest.approx(0.55)
+    gaps = {r.bookmaker: r.mean_gap for r in odds.closing_line_value(games_df, odds_df).collect()}
+    assert gaps == {"A": pytest.approx(-0.05), "B": pytest.approx(-0.15)}

@@ -81,6 +81,29 @@ def test_malformed_kept_game_fails_the_load_and_changes_nothing(spark, directory
     assert len(store.versions("games")) == 1
 
 
+@pytest.mark.parametrize("docs", [
+    # The bad copy belongs to an earlier season, whose copy loses.
+    [("20232024", "AAA", [game(7, date="2023-09-31")]), ("20242025", "AAA", [game(7)])],
+    # The bad copy comes from the team that is later in the directory.
+    [("20242025", "AAA", [game(7)]), ("20242025", "BBB", [game(7, away=None)])],
+])
+def test_malformed_copy_fails_even_when_another_wins(spark, directory, tmp_path, docs):
+    store = TableStore(spark, str(tmp_path))
+    store.create_tables()
+    for load in (docs, list(reversed(docs))):
+        with pytest.raises(Exception):
+            ingest.ingest_games(store, schedules_df(spark, load), directory)
+    assert len(store.versions("games")) == 1
+
+
+def test_malformed_rows_fail_whatever_columns_are_read(spark, directory):
+    bad = schedules_df(spark, [("20242025", "AAA", [game(10, date="2024-02-30")])])
+    with pytest.raises(Exception):
+        games_batch(scan_schedule_json(bad), directory).count()
+    with pytest.raises(Exception):
+        team_stats_batch(summary_rows(spark, [{"team": "AAA", "goalsFor": "x"}])).count()
+
+
 def summary_rows(spark, rows):
     cols = [f.name for f in TEAM_SUMMARIES.fields]
     base = {c: None for c in cols}
@@ -216,6 +239,29 @@ def test_landed_summary_files_pick_fields_by_header(spark, tmp_path):
     assert stats["AAA"].goals_for == 12 and stats["AAA"].xgf_pct is None
 
 
+def test_landed_summary_files_may_order_columns_differently(spark, tmp_path):
+    folder = Path(tmp_path) / "summaries" / "request_season=20242025"
+    folder.mkdir(parents=True)
+    (folder / "a_teams.csv").write_text("team,situation,goalsFor,goalsAgainst\nAAA,all,10,20\n")
+    (folder / "b_teams.csv").write_text("situation,goalsAgainst,goalsFor,team\nall,40,30,BBB\n")
+    (folder / "c_teams.csv").write_text("")
+    got = {r.team: (r.goalsFor, r.goalsAgainst, r.file_row) for r in read_summary_files(spark, str(tmp_path)).collect()}
+    assert got == {"AAA": ("10", "20", 0), "BBB": ("30", "40", 0)}
+
+
+def test_order_index_of_many_wide_rows(spark):
+    from pyspark.sql import functions as F
+
+    from faceoff.functions.ranking import with_order_index
+
+    n = 3_000_000
+    rows = spark.range(n).select(
+        (F.pmod(F.col("id") * 7919, F.lit(n)) * 3).alias("v"), F.repeat(F.hex("id"), 12).alias("text")
+    )
+    got = with_order_index(rows, ["v"], "i")
+    assert got.where(F.col("i") * 3 != F.col("v")).count() == 0 and got.count() == n
+
+
 def test_landed_directory_keeps_list_order(spark, tmp_path):
     teams = [{"abbr": a, "league": "L1"} for a in ["ZZZ", "AAA", "MMM"]]
     (Path(tmp_path) / "teams.json").write_text(json.dumps({"teams": teams}))

@@ -24,8 +24,7 @@ def _min_norm(games: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("direct_max_teams", [0, 3, 2000])
-def test_ratings_match_min_norm_least_squares(spark, direct_max_teams):
+def test_ratings_match_min_norm_least_squares(spark):
     # Made-up games: two separate groups in one season (A-B-C and D-E), a tie,
     # a game without a result, one without scores and a team playing itself.
     rows = [
@@ -42,7 +41,7 @@ def test_ratings_match_min_norm_least_squares(spark, direct_max_teams):
     df = spark.createDataFrame(
         [(r[0], r[1], pd.Timestamp(r[2]).date(), *r[3:]) for r in rows], GAMES
     )
-    got = season_goal_ratings(df, direct_max_teams=direct_max_teams).toPandas()
+    got = season_goal_ratings(df).toPandas()
     pdf = df.toPandas()
     pdf = pdf[pdf.home_win.notna() & pdf.home_score.notna() & (pdf.home_team != pdf.away_team)]
     want = _min_norm(pdf)
@@ -55,6 +54,8 @@ def test_ratings_match_min_norm_least_squares(spark, direct_max_teams):
     s1 = got[got.season == "s1"].set_index("team")
     assert abs(s1.loc[["A", "B", "C"], "rating"].sum()) < 1e-9
     assert abs(s1.loc[["D", "E"], "rating"].sum()) < 1e-9
+    with pytest.raises(RuntimeError, match="did not converge"):
+        season_goal_ratings(df, max_iter=2)
 
 
 def test_home_win_model_beats_constant_rate(spark, tables_sf01):

@@ -48,7 +48,7 @@ def test_no_python_evaluation_in_plan(spark, tables_small, name):
 
 def test_rolling_form_sorts_and_shuffles_once(spark, tables_small):
     log = team_game_log(Tables(spark, tables_small).games)
-    plan = plan_text(rolling.with_rolling_form(log, 10, bucket_days=None))
+    plan = plan_text(rolling._form_over(log, ["team"], 10))
     assert plan.count("Exchange (") == 1
     assert plan.count("Sort (") == 1
 
