@@ -6,6 +6,10 @@ files; a failed or interrupted write leaves no marker, so readers keep seeing
 the previous version. Publishing several tables together writes all new
 versions first and the markers last, so a failure in any of them changes none.
 
+Streams add only the rows that a micro-batch changed, in a folder of their own
+beside the version they belong to (`v000002.changes/`); reading takes the last
+change of each key. Writing a version, as the batch loads do, folds them in.
+
 Plain Parquet has no MERGE, DELETE or constraints: every change is a pure
 function from DataFrames to a DataFrame, written as the next version.
 A table may start from an existing Parquet path (its initial state), which
@@ -16,11 +20,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faceoff.schemas import REQUIRED_COLUMNS, STORED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 from faceoff.sources.tables import read_parquet
 
 COMMIT_MARKER = "_COMMITTED"
+GONE = T.StructField("_gone", T.BooleanType())
 
 
 class TableStore:
@@ -32,11 +38,13 @@ class TableStore:
         root: str,
         initial: dict[str, str] | None = None,
         schemas: dict | None = None,
+        keys: dict[str, list[str]] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
         self.schemas = {**TABLE_SCHEMAS, **(schemas or {})}
+        self.keys = {**TABLE_KEYS, **(keys or {})}
 
     # ------------------------------------------------------------ file system
 
@@ -71,13 +79,50 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """Current rows of `name` with its declared schema; an absent table reads as empty."""
-        schema = self.schemas[name]
-        path = self.current_path(name)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return read_parquet(self.spark, path, schema)
+    def read(self, name: str, without: str | None = None) -> DataFrame:
+        """Current rows of `name` with its declared schema; an absent table reads as empty.
+
+        `without` names a change to leave out, for a micro-batch that may be a replay.
+        """
+        schema, path = self.schemas[name], self.current_path(name)
+        rows = read_parquet(self.spark, path, schema) if path else self.spark.createDataFrame([], schema)
+        paths = [p for p in self._changes(name) if not (without and p.endswith(f"-{without}"))]
+        if not paths:
+            return rows
+        keys, columns = self.keys[name], rows.columns
+        changes = self.spark.read.schema(T.StructType([*schema.fields, GONE])).parquet(*paths)
+        number = F.regexp_extract("_metadata.file_path", r"\.changes/(\d+)-", 1).cast("int")
+        last = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns, "_gone"), number).alias("_last"))
+        kept = upsert_rows(rows.withColumn("_gone", F.lit(False)), last.select("_last.*"), keys)
+        return kept.where(~F.col("_gone")).select(*columns)
+
+    def _changes_folder(self, name: str) -> str:
+        committed = self.versions(name)
+        return f"{committed[-1] if committed else f'{self.root}/{name}/v000000'}.changes"
+
+    def _changes(self, name: str) -> list[str]:
+        """Committed changes since the current version, oldest first."""
+        folder = self._changes_folder(name)
+        fs, pattern = self._fs(f"{folder}/*/{COMMIT_MARKER}")
+        return sorted(f"{folder}/{st.getPath().getParent().getName()}" for st in fs.globStatus(pattern) or [])
+
+    def write_changes(self, name: str, rows: DataFrame, change: str, gone: DataFrame | None = None) -> None:
+        """Add or replace `rows` by key, and drop the rows whose keys are in `gone`.
+
+        `change` names the micro-batch. Writing it again replaces what it wrote
+        before, so a replay after a stop leaves one copy.
+        """
+        columns = [f.name for f in self.schemas[name].fields]
+        out = rows.select(*columns, F.lit(False).alias("_gone"))
+        if gone is not None:
+            keys = gone.select(*self.keys[name], F.lit(True).alias("_gone"))
+            out = out.unionByName(keys, allowMissingColumns=True)
+        folder = self._changes_folder(name)
+        before = self._children(folder)
+        again = [c for c in before if c.endswith(f"-{change}")]
+        path = f"{folder}/{again[0] if again else f'{len(before):06d}-{change}'}"
+        out.write.mode("overwrite").parquet(path)
+        self.commit(path)
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write `df` as the next, not yet committed, version of `name`; return its folder."""

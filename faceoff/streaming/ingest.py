@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faceoff.operators.normalize import SCHEDULE_ROW_COLUMNS, checked_games, final_regular_games, normalize_games
 from faceoff.operators.normalize import normalize_team_stats
 from faceoff.plans.store import TableStore
-from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, SUMMARY_MEASURES, TABLE_KEYS
+from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, SUMMARY_MEASURES
 from faceoff.sources.directory import directory_positions
 from faceoff.sources.schedules import scan_schedule_json
 from faceoff.streaming.common import start, upsert_sink
@@ -66,7 +66,7 @@ def start_schedule_stream_ingest(
     A malformed winning game fails its micro-batch before the write commits.
     """
     best = best_schedule_copies(schedules, directory, seasons)
-    sink = upsert_sink(store, "games", TABLE_KEYS["games"], prepare=normalize_games)
+    sink = upsert_sink(store, "games", checkpoint_dir, prepare=normalize_games)
     return start(best, sink, checkpoint_dir, "update", available_now)
 
 
@@ -86,5 +86,5 @@ def start_summary_stream_ingest(
         .agg(F.max_by(F.struct(*cols), F.struct("source_file", "file_row")).alias("r"))
         .select("request_season", "team", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
-    sink = upsert_sink(store, "team_game_stats", TABLE_KEYS["team_game_stats"], prepare=normalize_team_stats)
+    sink = upsert_sink(store, "team_game_stats", checkpoint_dir, prepare=normalize_team_stats)
     return start(latest, sink, checkpoint_dir, "update", available_now)

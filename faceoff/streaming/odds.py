@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.functions.columns import utc_instant, utc_wall_clock
 from faceoff.plans.store import TableStore
-from faceoff.schemas import ODDS, TABLE_KEYS
+from faceoff.schemas import ODDS
 from faceoff.streaming.common import non_null, start, upsert_sink
 
 _PRICES = ["home_ml", "away_ml", "home_implied_prob", "away_implied_prob"]
@@ -30,7 +30,7 @@ PARTIALS_TABLE = "consensus_partials"
 
 
 def consensus_store(spark, root: str) -> TableStore:
-    return TableStore(spark, root, schemas={PARTIALS_TABLE: CONSENSUS_PARTIALS})
+    return TableStore(spark, root, schemas={PARTIALS_TABLE: CONSENSUS_PARTIALS}, keys={PARTIALS_TABLE: ["game_id", "bookmaker"]})
 
 
 def start_consensus_odds_stream(
@@ -48,7 +48,7 @@ def start_consensus_odds_stream(
         F.sum("away_implied_prob").alias("away_sum"),
         F.count("away_implied_prob").alias("away_n"),
     )
-    sink = upsert_sink(store, PARTIALS_TABLE, ["game_id", "bookmaker"])
+    sink = upsert_sink(store, PARTIALS_TABLE, checkpoint_dir)
     return start(partials, sink, checkpoint_dir, "update", available_now)
 
 
@@ -76,7 +76,7 @@ def start_latest_odds_stream(
         .agg(F.max(F.struct("fetched_at", *_PRICES)).alias("q"))
         .select("game_id", "bookmaker", *[F.col(f"q.{c}").alias(c) for c in _PRICES], "q.fetched_at")
     )
-    sink = upsert_sink(store, "odds", TABLE_KEYS["odds"])
+    sink = upsert_sink(store, "odds", checkpoint_dir)
     return start(latest, sink, checkpoint_dir, "update", available_now)
 
 
@@ -110,7 +110,7 @@ def start_quote_volume_windows_stream(
             "quotes",
         )
     )
-    sink = upsert_sink(store, VOLUME_TABLE, ["window_start", "bookmaker"])
+    sink = upsert_sink(store, VOLUME_TABLE, checkpoint_dir)
     return start(counts, sink, checkpoint_dir, "update", available_now)
 
 
@@ -126,7 +126,7 @@ QUOTE_VOLUME = T.StructType(
 
 
 def volume_store(spark, root: str) -> TableStore:
-    return TableStore(spark, root, schemas={VOLUME_TABLE: QUOTE_VOLUME})
+    return TableStore(spark, root, schemas={VOLUME_TABLE: QUOTE_VOLUME}, keys={VOLUME_TABLE: ["window_start", "bookmaker"]})
 
 
 def odds_store(spark, root: str) -> TableStore:

@@ -5,7 +5,11 @@ State is each team's game log, kept as a versioned table keyed by
 and the form is recomputed only for the teams that received a game, from the
 earliest new date onward, then upserted into the output by
 (game_id, team, perspective). A late result for an earlier date therefore
-updates every later row it now belongs to.
+updates every later row it now belongs to, and a result that is withdrawn takes
+its rows with it.
+
+A micro-batch looks at the tables as they were before it, also when it is
+replayed after a stop between the two writes, so it then writes the same rows.
 """
 
 from __future__ import annotations
@@ -17,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.operators.games import team_game_log
 from faceoff.operators.rolling import ROLLING_COLUMNS, with_rolling_form
-from faceoff.plans.store import TableStore, upsert_rows
+from faceoff.plans.store import TableStore
 from faceoff.schemas import DEFAULT_ROLLING_WINDOW
-from faceoff.streaming.common import start
+from faceoff.streaming.common import change_name, start
 
 LOG_TABLE = "team_game_log"
 FORM_TABLE = "rolling_form"
+FORM_KEYS = ["game_id", "team", "perspective"]
 
 TEAM_GAME_LOG = T.StructType(
     [
@@ -57,7 +62,12 @@ ROLLING_FORM = T.StructType(
 
 
 def rolling_store(spark, root: str) -> TableStore:
-    return TableStore(spark, root, schemas={LOG_TABLE: TEAM_GAME_LOG, FORM_TABLE: ROLLING_FORM})
+    return TableStore(
+        spark,
+        root,
+        schemas={LOG_TABLE: TEAM_GAME_LOG, FORM_TABLE: ROLLING_FORM},
+        keys={LOG_TABLE: ["game_id", "perspective"], FORM_TABLE: FORM_KEYS},
+    )
 
 
 def refresh_form(log: DataFrame, changed: DataFrame, window: int) -> DataFrame:
@@ -81,20 +91,20 @@ def start_rolling_form_stream(
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
 
-    log_keys = ["game_id", "perspective"]
-
     def apply(batch: DataFrame, batch_id: int) -> None:
+        change = change_name(checkpoint_dir, batch_id)
         batch = batch.persist()
         try:
             new_rows = team_game_log(batch)
-            previous = store.read(LOG_TABLE)
-            # A corrected game may move: refresh from both its old and its new date.
-            replaced = previous.join(new_rows.select(*log_keys), log_keys, "left_semi")
+            previous = store.read(LOG_TABLE, without=change)
+            # A corrected game may move or lose its result: refresh from its old date too.
+            replaced = previous.join(batch.select("game_id"), "game_id", "left_semi")
             changed = new_rows.select("team", "date").unionByName(replaced.select("team", "date"))
-            store.write(LOG_TABLE, upsert_rows(previous, new_rows, log_keys))
+            withdrawn = replaced.join(new_rows, ["game_id", "perspective"], "left_anti")
+            store.write_changes(LOG_TABLE, new_rows, change, gone=withdrawn)
             fresh = refresh_form(store.read(LOG_TABLE), changed, window)
-            form = upsert_rows(store.read(FORM_TABLE), fresh, ["game_id", "team", "perspective"])
-            store.write(FORM_TABLE, form)
+            stale = replaced.join(new_rows, FORM_KEYS, "left_anti")
+            store.write_changes(FORM_TABLE, fresh, change, gone=stale)
         finally:
             batch.unpersist()
 

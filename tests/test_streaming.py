@@ -149,3 +149,65 @@ def test_hourly_volume_stream_counts_every_on_time_quote(spark, tables_small, tm
     )
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
     assert_same_rows(got.select("window_start", "bookmaker", "quotes").toPandas(), expected.toPandas())
+
+
+def test_rolling_stream_replays_corrections_and_drops_withdrawn_results(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    day = lambda n: dt.date(2024, 1, n)
+    first = [
+        ("a", "s", day(1), "AAA", "BBB", 3, 1, True, False), ("b", "s", day(5), "AAA", "CCC", 0, 2, False, False),
+        ("c", "s", day(9), "BBB", "AAA", 4, 1, True, False), ("d", "s", day(12), "CCC", "AAA", 1, 5, False, False),
+    ]
+    # Made-up corrections: one game moves to a later date, one loses its result, one changes a team.
+    second = [
+        ("a", "s", day(10), "AAA", "BBB", 3, 1, True, False), ("b", "s", day(5), "AAA", "CCC", None, None, None, None),
+        ("c", "s", day(9), "DDD", "AAA", 4, 1, True, False),
+    ]
+    landing = tmp_path / "landing"
+    store = rolling.rolling_store(spark, str(tmp_path / "s"))
+
+    def land(rows):
+        table = spark.createDataFrame(rows, GAMES).toArrow()
+        _land(table, landing, [list(range(table.num_rows))])
+
+    def run():
+        stream = read_parquet_stream(spark, str(landing), GAMES, files_per_batch=1)
+        run_to_end(rolling.start_rolling_form_stream(stream, store, str(tmp_path / "c"), window=2))
+
+    land(first)
+    run()
+    land(second)
+    write = store.write_changes
+
+    def stop_before_form(name, *args, **kwargs):
+        if name == rolling.FORM_TABLE:
+            raise RuntimeError("stopped between the two tables")
+        write(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_changes", stop_before_form)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(store, "write_changes", write)
+    run()
+    final = spark.createDataFrame(second + first[3:], GAMES)
+    expected = batch_rolling.rolling_team_form(final, window=2)
+    assert_same_rows(store.read(rolling.FORM_TABLE).toPandas(), expected.toPandas())
+
+
+def test_a_micro_batch_writes_its_own_rows_only(spark, tmp_path):
+    store = odds.odds_store(spark, str(tmp_path))
+    quote = lambda game, p: (game, "B", None, None, p, 1 - p, None)
+    rows = lambda *quotes: spark.createDataFrame(list(quotes), ODDS)
+    store.write("odds", rows(*(quote(f"g{i}", 0.5) for i in range(50))))
+    for _ in range(2):  # the second time is a replay
+        store.write_changes("odds", rows(quote("g1", 0.7), quote("new", 0.2)), "stream-0")
+    store.write_changes("odds", rows(quote("g1", 0.9)), "stream-1", gone=rows(quote("g2", 0.5)))
+    got = {r.game_id: r.home_implied_prob for r in store.read("odds").collect()}
+    assert len(got) == store.read("odds").count() == 50 and got["g1"] == 0.9 and got["new"] == 0.2 and "g2" not in got
+    written = [p for p in tmp_path.glob("odds/*.changes/*") if p.is_dir()]
+    assert sorted(spark.read.parquet(str(p)).count() for p in written) == [2, 2]
+    store.write("odds", store.read("odds"))  # folds the changes in
+    assert {r.game_id: r.home_implied_prob for r in store.read("odds").collect()} == got
