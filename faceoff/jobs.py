@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faceoff.operators import features, games, model, normalize, odds, quality, ratings, records
 from faceoff.operators import rolling, stats
-from faceoff.plans import ingest
+from faceoff.plans import ingest, landing
 from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
 from faceoff.session import checkpoint_root, fresh_dir
@@ -556,3 +556,27 @@ def latest_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, fresh_dir(spark, "latest_odds"))
     store.write("odds", odds.latest_odds(_t(spark, tables_dir).odds))
     return store.read("odds")
+
+
+def latest_market_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest prediction-market quote per game and source; the table read back."""
+    store = TableStore(spark, fresh_dir(spark, "latest_market_odds"))
+    store.write("market_odds", odds.latest_market_odds(_t(spark, tables_dir).market_odds))
+    return store.read("market_odds")
+
+
+def value_bet_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns of backing sides that prediction markets rate higher than a bookmaker's price."""
+    t = _t(spark, tables_dir)
+    return odds.value_bet_backtest(t.games, t.odds, t.market_odds)
+
+
+def league_goal_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares team ratings and home edge per league and season."""
+    t = _t(spark, tables_dir)
+    return ratings.league_goal_ratings(t.games, t.team_directory)
+
+
+def load_landing_folder(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+    """Load landed files into the lasting store at `store_dir`; rows, inserts and updates per season."""
+    return landing.load_landing_folder(TableStore(spark, store_dir), landing_dir)

@@ -87,6 +87,62 @@ def latest_odds(odds: DataFrame) -> DataFrame:
     )
 
 
+def latest_market_odds(market_odds: DataFrame) -> DataFrame:
+    """The latest quote per (game_id, source), at the market_odds table's grain.
+
+    Works like latest_odds: the greatest (fetched_at, home_prob, away_prob) wins,
+    nulls lowest. Rows without game_id, source or fetched_at are dropped.
+    """
+    prices = ["home_prob", "away_prob"]
+    return (
+        market_odds.where("game_id is not null and source is not null and fetched_at is not null")
+        .groupBy("game_id", "source")
+        .agg(F.max(F.struct("fetched_at", *prices)).alias("q"))
+        .select("game_id", "source", *[F.col(f"q.{c}").alias(c) for c in prices], "q.fetched_at")
+    )
+
+
+def value_bet_backtest(games: DataFrame, odds: DataFrame, market_odds: DataFrame) -> DataFrame:
+    """What one unit on every bet that prediction markets call good value would have returned.
+
+    Per completed game, each bookmaker's and each market's last quote from before
+    the game's date counts. The home side's probability is the mean of the
+    markets' margin-free ones. A side is backed at a bookmaker when its
+    probability times what a won unit returns exceeds 1. One row per season and
+    bookmaker with a bet: bets, wins, units returned, and returned per bet.
+    """
+    g = completed_games(games).select("game_id", "season", "date", "home_win")
+    early = lambda quotes: quotes.join(g.select("game_id", "date"), "game_id").where(
+        F.col("fetched_at") < F.col("date").cast("timestamp_ntz")
+    )
+    total = F.col("home_prob") + F.col("away_prob")
+    market = (
+        latest_market_odds(early(market_odds))
+        .where(total > 0)
+        .groupBy("game_id")
+        .agg(F.avg(F.col("home_prob") / total).alias("p"))
+    )
+    pays = lambda m: F.when(F.col(m) >= 100, F.col(m) / 100).when(F.col(m) <= -100, -100 / F.col(m))
+    sides = F.array(
+        F.struct(F.col("p").alias("p"), (1 + pays("home_ml")).alias("back"), (F.col("home_win") == 1).alias("won")),
+        F.struct((1 - F.col("p")).alias("p"), (1 + pays("away_ml")).alias("back"), (F.col("home_win") == 0).alias("won")),
+    )
+    bets = (
+        latest_odds(early(odds))
+        .join(market, "game_id")
+        .join(g, "game_id")
+        .select("season", "bookmaker", F.inline(sides))
+        .where(F.col("p") * F.col("back") > 1 + 1e-9)
+    )
+    returned = F.sum(F.when(F.col("won"), F.col("back")).otherwise(0.0))
+    return bets.groupBy("season", "bookmaker").agg(
+        F.count(F.lit(1)).alias("bets"),
+        F.count_if("won").alias("wins"),
+        returned.alias("returned"),
+        (returned / F.count(F.lit(1))).alias("return_rate"),
+    )
+
+
 def dedup_odds_quotes(odds: DataFrame) -> DataFrame:
     """One row per distinct full quote, null equal to null, with how often it was delivered."""
     return odds.groupBy(*ODDS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -86,6 +86,24 @@ def season_goal_ratings(games: DataFrame, tol: float = 1e-13, max_iter: int = 10
     return _ratings_rows(pairs, _conjugate_gradient(pairs, tol, max_iter))
 
 
+def league_goal_ratings(games: DataFrame, directory: DataFrame) -> DataFrame:
+    """season_goal_ratings apart for each league: home edges that can be compared.
+
+    A team belongs to the league of its first row in directory order. Games
+    between leagues, or of a team without one, are left out.
+    """
+    league = directory.groupBy("abbr").agg(F.min_by(F.struct("league"), "team_pos").alias("of"))
+    side = lambda s: league.select(F.col("abbr").alias(f"{s}_team"), F.col("of.league").alias(f"_{s}"))
+    inside = games.join(side("home"), "home_team").join(side("away"), "away_team").where("_home = _away")
+    # The solver keeps seasons apart; here each league's season is one of its own.
+    apart = F.concat(F.col("_home"), F.lit("\u0000"), F.col("season"))
+    rated = season_goal_ratings(inside.withColumn("season", apart).select(*games.columns))
+    part = F.split("season", "\u0000", 2)
+    return rated.select(
+        part[0].alias("league"), part[1].alias("season"), "team", "rating", "home_edge", "games"
+    )
+
+
 def _conjugate_gradient(pairs: DataFrame, tol: float, max_iter: int) -> DataFrame:
     """(season, param, x) by conjugate gradient on the normal equations, all seasons at once."""
     c = _transpose(pairs.select("season", "home", "away", F.col("d").alias("w")))

@@ -328,3 +328,36 @@ def test_run_ingestion_restarted_after_a_stop_matches_one_run(spark, tables_smal
     for name in ["games", "team_game_stats", "odds", "market_odds"]:
         assert sorted(stopped.read(name).collect()) == sorted(whole.read(name).collect())
     assert sorted(report.collect()) == sorted(ingest.rows_per_season(whole).collect())
+
+
+def test_landing_folder_loads_into_a_lasting_store(spark, tmp_path):
+    from faceoff import jobs
+
+    landing, store_dir = Path(tmp_path) / "landing", str(tmp_path / "store")
+    load = lambda: {(r.table_name, r.season): (r.rows, r.inserted, r.updated)
+                    for r in jobs.load_landing_folder(spark, str(landing), store_dir).collect()}
+    assert load() == {}  # nothing has landed yet
+
+    def land(name, text):
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+    land("directory/teams.json", json.dumps({"teams": [{"abbr": "AAA", "league": "L1"}, {"abbr": "BBB", "league": "L1"}]}))
+    season = "schedules/request_season=20242025/request_team"
+    land(f"{season}=BBB/x.json", json.dumps({"games": [game(1, home=("AAA", 9)), game(2)]}))
+    land(f"{season}=AAA/x.json", json.dumps({"games": [game(1)]}))
+    land(f"{season}=CCC/x.json", "<html>made-up error page</html>")
+    header = "situation,team,goalsFor,goalsAgainst,shotsOnGoalFor,shotsOnGoalAgainst,corsiPercentage,xGoalsPercentage,highDangerShotsFor,highDangerShotsAgainst"
+    land("summaries/request_season=20242025/l1_teams.csv", f"{header}\nall,AAA,10,1,1,1,0.5,0.5,1,1\n")
+    assert load() == {("games", "20242025"): (2, 2, 0), ("team_game_stats", "20242025"): (1, 1, 0)}
+    assert load() == {("games", "20242025"): (2, 0, 0), ("team_game_stats", "20242025"): (1, 0, 0)}
+    stored = {r.game_id: r.home_score for r in TableStore(spark, store_dir).read("games").collect()}
+    assert stored == {"1": 3, "2": 3}  # the copy of the team listed first won
+
+    land(f"{season}=AAA/x.json", json.dumps({"games": [game(1, home=("AAA", 5)), game(3, date="2024-02-30")]}))
+    with pytest.raises(Exception):
+        load()
+    assert {r.game_id: r.home_score for r in TableStore(spark, store_dir).read("games").collect()} == stored
+    land(f"{season}=AAA/x.json", json.dumps({"games": [game(1, home=("AAA", 5))]}))
+    assert load()[("games", "20242025")] == (2, 0, 1)

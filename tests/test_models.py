@@ -58,6 +58,29 @@ def test_ratings_match_min_norm_least_squares(spark):
         season_goal_ratings(df, max_iter=2)
 
 
+def test_league_ratings_are_those_of_each_league_alone(spark):
+    from faceoff.operators.ratings import league_goal_ratings
+
+    day = pd.Timestamp("2024-01-01").date()
+    inside = {"L1": [("A", "B", 4, 1), ("B", "A", 2, 1)], "L2": [("C", "D", 0, 5), ("D", "C", 1, 1)]}
+    other = [("A", "C", 9, 0), ("E", "A", 7, 0)]  # between leagues, and of a team without one
+    row = lambda i, g: (str(i), "s", day, *g, g[2] > g[3], False)
+    games = [row(i, g) for i, g in enumerate([*inside["L1"], *inside["L2"], *other])]
+    teams = [(1, "A", None, "L1", None, None), (2, "B", None, "L1", None, None), (3, "C", None, "L2", None, None),
+             (4, "D", None, "L2", None, None), (5, "A", None, "L2", None, None), (6, "E", None, None, None, None)]
+    got = league_goal_ratings(
+        spark.createDataFrame(games, GAMES), spark.createDataFrame(teams, "team_pos long, abbr string, full_name string, league string, conference string, founded int")
+    ).collect()
+    alone = {
+        league: season_goal_ratings(spark.createDataFrame([row(i, g) for i, g in enumerate(gs)], GAMES)).collect()
+        for league, gs in inside.items()
+    }
+    expected = {(league, r.team): (r.rating, r.home_edge, r.games) for league, rows in alone.items() for r in rows}
+    assert {(r.league, r.team) for r in got} == set(expected) and {r.season for r in got} == {"s"}
+    for r in got:
+        assert (r.rating, r.home_edge, r.games) == pytest.approx(expected[r.league, r.team], abs=1e-9)
+
+
 def test_home_win_model_beats_constant_rate(spark, tables_sf01):
     games = spark.read.schema(GAMES).parquet(f"{tables_sf01}/games.parquet")
     scored = home_win_model(games).toPandas()
