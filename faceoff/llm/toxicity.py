@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faceoff.llm.toxicity_net import WINDOW, Adam, WindowNet, character_grams, sum_rows
 from faceoff.llm.words import split_words
 
-DOCS_PER_LABEL = 3000
+DOCS_PER_LABEL = 2000
 LEAST_DOCS = 3  # a word of the vocabulary stands in so many documents of the sample
 STEP = WINDOW // 2
 ROUNDS, STEPS, PASSES, BATCH = 4, 100, 4, 256
@@ -33,7 +33,7 @@ def windows_of(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     nth = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
     start = np.minimum(nth * STEP, np.maximum(0, size[text] - WINDOW))
     inner = start[:, None] + np.arange(WINDOW)
-    return text, np.where(inner < size[text, None], bounds[text, None] + inner, -1)
+    return text, np.where(inner < size[text, None], bounds[text, None] + inner, -1).astype(np.int32)
 
 
 class ToxicityModel:
@@ -47,7 +47,7 @@ class ToxicityModel:
         coded = words.dictionary_encode()
         place = np.append(coded.indices.to_numpy(), -1)
         inputs = self.net.inputs(self.net.word_numbers(coded.dictionary), *character_grams(coded.dictionary))
-        parts = [self.net.run(inputs, place[windows[i : i + 4096]]) for i in range(0, len(windows), 4096)]
+        parts = [self.net.run(inputs, place[windows[i : i + 2048]]) for i in range(0, len(windows), 2048)]
         return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
     def worst(self, texts: pa.Array) -> np.ndarray:

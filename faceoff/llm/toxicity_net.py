@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 WINDOW = 32
 GRAM_ORDERS = (3, 4, 5)
 GRAM_BUCKETS = 1 << 15
+WORDS_AT_ONCE = 4096
 EDGE = 2
 
 
@@ -77,10 +78,15 @@ class WindowNet:
 
     def inputs(self, number: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Word vector and mean n-gram vector of each word."""
-        total = np.zeros((len(grams) + 1, self.weights["gram"].shape[1]))
-        np.cumsum(self.weights["gram"][grams], axis=0, out=total[1:], dtype=np.float64)
-        mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds))[:, None]
-        return np.concatenate([self.weights["word"][number], mean.astype(np.float32)], axis=1)
+        table = self.weights["gram"]
+        mean = np.empty((len(number), table.shape[1]), np.float32)
+        for i in range(0, len(number), WORDS_AT_ONCE):  # n-gram vectors take far more room than words
+            own = bounds[i : i + WORDS_AT_ONCE + 1]
+            total = np.zeros((own[-1] - own[0] + 1, table.shape[1]))
+            np.cumsum(table[grams[own[0] : own[-1]]], axis=0, out=total[1:], dtype=np.float64)
+            sums = total[own[1:] - own[0]] - total[own[:-1] - own[0]]
+            mean[i : i + len(sums)] = sums / np.maximum(1, np.diff(own))[:, None]
+        return np.concatenate([self.weights["word"][number], mean], axis=1)
 
     def run(self, inputs: np.ndarray, windows: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """The logit of each window, a row of places in `inputs`, filled up with -1.
