@@ -164,7 +164,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOC
     one_in = F.when(F.col("toxic") == 1, -(-counts.get(1, 1) // docs_per_label)).otherwise(
         -(-counts.get(0, 1) // docs_per_label)
     )
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
+    # Two short columns of about 2 x docs_per_label rows, whatever the tables' size.
+    picked = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0))
     rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
     return train([r.text or "" for r in rows], np.array([r.toxic for r in rows], np.int64))
