@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faceoff.operators import features, games, model, normalize, odds, quality, ratings, records
 from faceoff.operators import rolling, stats
 from faceoff.plans import ingest, landing
-from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_rows
+from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
 from faceoff.session import checkpoint_root, fresh_dir
 from faceoff.sources import coverage, directory, schedules, summaries
@@ -504,7 +504,8 @@ def delete_by_game(
     else:
         ids = spark.createDataFrame([(g,) for g in game_ids], "game_id string")
     before = {n: store.read(n) for n in STORED_TABLES}
-    store.write_all({n: delete_rows(df, ids) for n, df in before.items()})
+    for n in STORED_TABLES:
+        delete_games(store, n, ids)
     parts = []
     for n in STORED_TABLES:
         tagged = before[n].select(F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(

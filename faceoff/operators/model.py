@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.operators.rolling import matchup_rolling_form
+from faceoff.session import materialize
 
 FORM_FEATURES = [
     "home_rolling_win_pct",
@@ -61,7 +62,8 @@ def home_win_model(
     """
     train_seasons = train_seasons or TRAIN_SEASONS
     score_seasons = score_seasons or SCORE_SEASONS
-    data = form_features(games, window)
+    # The rolling windows run once for imputing, fitting and scoring.
+    data = materialize(form_features(games, window), "form-features")
     train = data.where(F.col("season").isin(*train_seasons)).withColumn(
         "label", F.col("home_win").cast("double")
     )

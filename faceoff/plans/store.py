@@ -18,11 +18,14 @@ is read but never written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faceoff.schemas import REQUIRED_COLUMNS, STORED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from faceoff.session import materialize
 from faceoff.sources.tables import read_parquet
 
 COMMIT_MARKER = "_COMMITTED"
@@ -201,10 +204,15 @@ def upsert_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
     return kept.unionByName(batch.select(*target.columns))
 
 
-def delete_rows(table: DataFrame, game_ids: DataFrame) -> DataFrame:
-    """Rows whose game_id equals none of `game_ids` (rows with a null game_id stay)."""
-    ids = game_ids.select("game_id").where(F.col("game_id").isNotNull()).distinct()
-    return table.join(ids, "game_id", "left_anti")
+def delete_games(store: TableStore, table: str, game_ids: DataFrame) -> None:
+    """Remove the rows of `table` whose game_id equals one of `game_ids`; null ids match nothing.
+
+    Only the keys of the removed rows are written, so the cost of a deletion
+    follows what it removes and not the table's size.
+    """
+    rows = store.read(table)
+    listed = rows.join(game_ids.select("game_id"), "game_id", "left_semi").select(*store.keys[table])
+    store.write_changes(table, rows.where(F.lit(False)), uuid.uuid4().hex, gone=listed.distinct())
 
 
 def _any_null(columns: list[str]):
@@ -239,7 +247,8 @@ def insert_checked(store: TableStore, table: str, batch: DataFrame) -> DataFrame
     """
     target = store.read(table)
     batch = with_insert_defaults(batch, table)
-    violations = key_violations(target, batch, table)
+    # Written once: the check, the caller and a second look all read the same result.
+    violations = materialize(key_violations(target, batch, table), "violations")
     if violations.isEmpty():
         store.write(table, target.unionByName(batch.select(*target.columns)))
     return violations

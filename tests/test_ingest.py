@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from faceoff.operators.normalize import games_batch, normalize_team_stats, team_stats_batch
 from faceoff.plans import ingest
-from faceoff.plans.store import TableStore, delete_rows, insert_checked, upsert_rows
+from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import GAMES, ODDS, SCHEDULES, TEAM_DIRECTORY, TEAM_SUMMARIES
 from faceoff.sources.directory import read_directory_files, scan_team_directory
 from faceoff.sources.schedules import read_schedule_files, scan_schedule_json
@@ -181,13 +181,17 @@ def test_insert_checked_appends_only_clean_batches(spark, tmp_path):
     assert store.read("odds").count() == 2
 
 
-def test_delete_keeps_null_ids(spark):
+def test_delete_keeps_null_ids(spark, tmp_path):
     import datetime as dt
 
     t = dt.datetime(2024, 1, 1)
-    df = spark.createDataFrame([("g1", "B", 1, 1, 0.5, 0.5, t), (None, "B", 1, 1, 0.5, 0.5, t)], ODDS)
-    ids = spark.createDataFrame([("g1",)], "game_id string")
-    assert delete_rows(df, ids).count() == 1
+    quotes = [("g1", "B", 1, 1, 0.5, 0.5, t), ("g1", "B", 1, 1, 0.4, 0.6, t), ("g1", None, 1, 1, 0.5, 0.5, t),
+              (None, "B", 1, 1, 0.5, 0.5, t), ("g2", "B", 1, 1, 0.5, 0.5, t)]
+    store = TableStore(spark, str(tmp_path))
+    store.write("odds", spark.createDataFrame(quotes, ODDS))
+    delete_games(store, "odds", spark.createDataFrame([("g1",), (None,), ("other",)], "game_id string"))
+    assert {r.game_id for r in store.read("odds").collect()} == {None, "g2"} and store.read("odds").count() == 2
+    assert len(store.versions("odds")) == 1  # the table itself was not written again
 
 
 def test_landed_schedule_files(spark, tmp_path):
