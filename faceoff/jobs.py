@@ -16,7 +16,7 @@ from faceoff.operators import rolling, stats
 from faceoff.plans import ingest, landing
 from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
-from faceoff.session import checkpoint_root, fresh_dir
+from faceoff.session import checkpoint_root, fresh_dir, materialize
 from faceoff.sources import coverage, directory, schedules, summaries
 from faceoff.sources.sql import parameterized_scan as run_sql
 from faceoff.sources.tables import Tables, table_path
@@ -581,3 +581,11 @@ def league_goal_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_landing_folder(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Load landed files into the lasting store at `store_dir`; rows, inserts and updates per season."""
     return landing.load_landing_folder(TableStore(spark, store_dir), landing_dir)
+
+
+def reconcile_team_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write team statistics under the directory's codes; every row with what became of its code."""
+    t = _t(spark, tables_dir)
+    result = materialize(stats.reconcile_team_codes(t.team_game_stats, t.team_directory), "team-codes")
+    TableStore(spark, fresh_dir(spark, "reconcile_team_codes")).write("team_game_stats", result)
+    return result

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faceoff.functions.columns import safe_divide, share
@@ -84,3 +84,43 @@ def season_metrics(stats: DataFrame, games: DataFrame) -> DataFrame:
         safe_divide("goals_for", "games_played").alias("gf_per_game"),
         safe_divide("goals_against", "games_played").alias("ga_per_game"),
     )
+
+
+def reconcile_team_codes(stats: DataFrame, directory: DataFrame) -> DataFrame:
+    """Team statistics under the directory's team codes, with the stored code and a status.
+
+    A code that the directory lists is 'same'. Another one is compared by its
+    ASCII letters and digits, in any case: if exactly one listed code matches, the
+    row is 'repaired' and takes that team and the game_id that belongs to it. It
+    is a 'conflict', and stays as it is, when another row has or would get that
+    team in the same season or under the same game_id. What matches no code or
+    several is 'unmatched'. No row is lost, and a second run repairs nothing.
+    """
+    plain = lambda code: F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", ""))
+    listed = directory.select(F.col("abbr").alias("_abbr")).distinct()
+    by_plain = listed.groupBy(plain("_abbr").alias("_plain")).agg(
+        F.count(F.lit(1)).alias("_codes"), F.min("_abbr").alias("_match")
+    ).where("_codes = 1 and _plain <> ''")
+    rows = (
+        stats.join(listed, stats.team == listed["_abbr"], "left")
+        .withColumn("_plain", F.when(F.col("_abbr").isNull(), plain("team")))
+        .join(by_plain.drop("_codes"), "_plain", "left")
+    )
+    # Which team and game_id every row has or would get.
+    rows = rows.withColumn("_team", F.coalesce("_match", "team")).withColumn(
+        "_game_id", F.when(F.col("_match").isNull(), F.col("game_id")).otherwise(F.concat_ws("_", "season", "_match"))
+    )
+    claims = [F.count(F.lit(1)).over(Window.partitionBy("_team", c)) for c in ("season", "_game_id")]
+    status = (
+        F.when(F.col("_abbr").isNotNull(), "same")
+        .when(F.col("_match").isNull(), "unmatched")
+        .when((claims[0] > 1) | (claims[1] > 1), "conflict")
+        .otherwise("repaired")
+    )
+    repaired = F.col("status") == "repaired"
+    new = {"team": F.col("_team"), "game_id": F.col("_game_id")}
+    return rows.withColumn("status", status).select(
+        *[F.when(repaired, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in stats.columns],
+        F.col("team").alias("source_team"),
+        "status",
+    )

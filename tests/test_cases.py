@@ -258,3 +258,22 @@ def test_closing_consensus_worked_by_hand(spark):
     assert row.closing_home_prob == pytest.approx(0.55) and row.closing_away_prob == pytest.approx(0.55)
     gaps = {r.bookmaker: r.mean_gap for r in odds.closing_line_value(games_df, odds_df).collect()}
     assert gaps == {"A": pytest.approx(-0.05), "B": pytest.approx(-0.15)}
+
+
+def test_team_codes_are_repaired_unless_taken(spark):
+    directory = spark.createDataFrame([("KLX",), ("ABC",), ("A-BC",), ("XYZ",), ("QRS",)], "abbr string")
+    row = lambda team, season: (f"{season}_{team}", team, season, None, 1, 1, 1, 1, 0.5, 0.5, 1.0, 1.0)
+    table = spark.createDataFrame([
+        row("K.LX", "s1"), row("KLX", "s2"), row("k-lx", "s2"), row("a.bc", "s1"), row("XYZ", "s1"),
+        row("...", "s1"), row("q.rs", "s3"), row("q_rs", "s3"),
+    ], TEAM_GAME_STATS)
+    result = stats.reconcile_team_codes(table, directory)
+    got = {(r.source_team, r.season): (r.team, r.game_id, r.status) for r in result.collect()}
+    assert got == {
+        ("K.LX", "s1"): ("KLX", "s1_KLX", "repaired"), ("KLX", "s2"): ("KLX", "s2_KLX", "same"),
+        ("k-lx", "s2"): ("k-lx", "s2_k-lx", "conflict"), ("a.bc", "s1"): ("a.bc", "s1_a.bc", "unmatched"),
+        ("XYZ", "s1"): ("XYZ", "s1_XYZ", "same"), ("...", "s1"): ("...", "s1_...", "unmatched"),
+        ("q.rs", "s3"): ("q.rs", "s3_q.rs", "conflict"), ("q_rs", "s3"): ("q_rs", "s3_q_rs", "conflict"),
+    }
+    again = stats.reconcile_team_codes(result.drop("source_team", "status"), directory)
+    assert again.where("status = 'repaired'").count() == 0
