@@ -589,3 +589,8 @@ def reconcile_team_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = materialize(stats.reconcile_team_codes(t.team_game_stats, t.team_directory), "team-codes")
     TableStore(spark, fresh_dir(spark, "reconcile_team_codes")).write("team_game_stats", result)
     return result
+
+
+def arbitrage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spans in which backing both sides at the best prices would have paid for sure."""
+    return odds.arbitrage_windows(_t(spark, tables_dir).odds)

@@ -9,10 +9,10 @@ different bookmakers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faceoff.functions.columns import moneyline_prob, utc_instant
+from faceoff.functions.columns import moneyline_prob, utc_instant, utc_wall_clock
 from faceoff.operators.games import completed, completed_games
 from faceoff.schemas import ODDS
 
@@ -143,6 +143,49 @@ def value_bet_backtest(games: DataFrame, odds: DataFrame, market_odds: DataFrame
     )
 
 
+def arbitrage_windows(odds: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
+    """Spans in which the best prices of both sides, at any bookmakers, sum to less than 1.
+
+    A quote stands until its bookmaker's next one for the game, or for
+    `max_age_seconds` if that ends sooner. The prices of a game only change when a
+    quote starts or ends. At each of these moments the standing quotes are found
+    by an equality join on game and time slot, with slots as long as quotes can
+    stand, so that a long feed is never compared with itself as a whole.
+    """
+    age = max_age_seconds * 1_000_000
+    start = F.unix_micros(utc_instant("fetched_at"))
+    best = F.max(F.struct(*_PRICES)).alias("q")
+    once = keyed_quotes(odds).groupBy("game_id", "bookmaker", "fetched_at").agg(best)
+    following = F.lead("start").over(Window.partitionBy("game_id", "bookmaker").orderBy("start"))
+    quotes = once.select(
+        "game_id", "bookmaker", start.alias("start"),
+        moneyline_prob("q.home_ml").alias("home"), moneyline_prob("q.away_ml").alias("away"),
+    ).withColumn("until", F.least(following, F.col("start") + age))
+    slot = lambda c: F.floor(F.col(c) / age)
+    moments = quotes.select("game_id", F.explode(F.array("start", "until")).alias("at")).distinct()
+    standing = quotes.withColumn("slot", F.explode(F.sequence(slot("start"), slot("until"))))
+    prices = (
+        moments.withColumn("slot", slot("at"))
+        .join(standing, ["game_id", "slot"], "left")
+        .groupBy("game_id", "at")
+        .agg(*[F.min(F.when((F.col("start") <= F.col("at")) & (F.col("at") < F.col("until")), F.col(c))).alias(c)
+               for c in ("home", "away")])
+    )
+    total = F.col("home") + F.col("away")
+    by_time = Window.partitionBy("game_id").orderBy("at")
+    open_ = prices.select(
+        "game_id", "at", F.lead("at").over(by_time).alias("next"), total.alias("total"),
+        F.coalesce(total < 1 - 1e-9, F.lit(False)).alias("holds"),
+    )
+    # Moments outside any span number the spans between them.
+    spans = open_.withColumn("span", F.count_if(~F.col("holds")).over(by_time)).where("holds")
+    return spans.groupBy("game_id", "span").agg(
+        utc_wall_clock(F.timestamp_micros(F.min("at"))).alias("window_start"),
+        utc_wall_clock(F.timestamp_micros(F.max("next"))).alias("window_end"),
+        F.min("total").alias("lowest_total"),
+    ).drop("span")
+
+
 def dedup_odds_quotes(odds: DataFrame) -> DataFrame:
     """One row per distinct full quote, null equal to null, with how often it was delivered."""
     return odds.groupBy(*ODDS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -277,3 +277,42 @@ def test_team_codes_are_repaired_unless_taken(spark):
     }
     again = stats.reconcile_team_codes(result.drop("source_team", "status"), directory)
     assert again.where("status = 'repaired'").count() == 0
+
+
+def test_arbitrage_windows_match_a_minute_by_minute_reading(spark):
+    import random
+
+    rng, t0 = random.Random(3), dt.datetime(2024, 1, 1)
+    lines = [-150, -110, 105, 120, 150, None, 50]
+    quotes = [
+        (f"g{rng.randrange(3)}", f"B{rng.randrange(4)}", rng.choice(lines), rng.choice(lines), 0.5, 0.5,
+         t0 + dt.timedelta(minutes=rng.randrange(600)))
+        for _ in range(400)
+    ]
+    prob = lambda m: None if m is None or abs(m) < 100 else (-m / (100 - m) if m < 0 else 100 / (m + 100))
+    kept = {}
+    for game, book, home, away, *_, at in quotes:
+        low = lambda v: (v is not None, v or 0)
+        key = (game, book, int((at - t0).total_seconds()) // 60)
+        if key not in kept or (low(home), low(away)) > tuple(map(low, kept[key])):
+            kept[key] = (home, away)
+    expected = set()
+    for game in ("g0", "g1", "g2"):
+        begin, least = None, None
+        for minute in range(720):
+            standing = []
+            for book in ("B0", "B1", "B2", "B3"):
+                last = max((m for g, b, m in kept if (g, b) == (game, book) and m <= minute), default=None)
+                if last is not None and minute < last + 60:
+                    standing.append(kept[game, book, last])
+            sides = [[p for q in standing if (p := prob(q[i])) is not None] for i in (0, 1)]
+            total = min(sides[0]) + min(sides[1]) if all(sides) else 9
+            if total < 1 - 1e-9:
+                begin, least = (minute, total) if begin is None else (begin, min(least, total))
+            elif begin is not None:
+                expected.add((game, begin, minute, round(least, 9)))
+                begin = None
+    minutes = lambda t: int((t - t0).total_seconds()) // 60
+    got = odds.arbitrage_windows(spark.createDataFrame(quotes + quotes[:50], ODDS)).collect()
+    assert {(r.game_id, minutes(r.window_start), minutes(r.window_end), round(r.lowest_total, 9)) for r in got} == expected
+    assert len(got) == len(expected) > 10
