@@ -1,10 +1,11 @@
 """Removing passages that an earlier document also has, to the byte.
 
 A byte goes if a string of WINDOW bytes that covers it also starts in a document
-with a smaller doc_id. Documents are cut into runs of windows that share the
-smallest hash of any SEED bytes inside them. Equal windows share that key, so
-only runs whose key occurs in several documents are compared, key by key, in
-suffix arrays of their text.
+with a smaller doc_id. Documents are cut into runs of windows that share a key:
+the smallest hash of any `seed` bytes inside them. Equal windows have equal keys.
+Keys of long seeds, which hardly repeat by chance, find the windows that several
+documents may have; keys of short seeds, which make longer runs, bring these
+together to be compared, key by key, in suffix arrays of their text.
 
 Texts are written once to chunk files in shared storage; the steps exchange keys,
 runs and results between them, never pairs of documents.
@@ -28,7 +29,8 @@ from faceoff.llm.suffix_array import suffix_array
 from faceoff.session import fresh_dir, materialize
 
 WINDOW = 50
-SEED = 12
+FILTER_SEED = 24
+GROUP_SEED = 12
 CHUNK_BYTES = 24 << 20
 PIECE = 1 << 20
 SORTED_AT_ONCE = 1 << 20
@@ -67,19 +69,23 @@ def _lowest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - size)], values[n - size :]) if n > size else values
 
 
-def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(
+    data: np.ndarray, ends: np.ndarray, seed: int, chosen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and key of all runs in texts that end at `ends`.
 
-    Windows lie inside one text. A run may be cut anywhere, so long texts are
+    Windows lie inside one text; `chosen` says which of them to take. A run may be cut anywhere, so long texts are
     worked through piece by piece.
     """
     found = []
     for a in range(0, len(data) - WINDOW + 1, PIECE):
         part = data[a : a + PIECE + WINDOW - 1]
-        key = _lowest(window_hashes(part, SEED), WINDOW - SEED + 1)
+        key = _lowest(window_hashes(part, seed), WINDOW - seed + 1)
         at = a + np.arange(len(key))
         text = np.searchsorted(ends, at, "right")
         inside = at + WINDOW <= ends[text]
+        if chosen is not None:
+            inside &= chosen[at]
         new = np.ones(len(key) + 1, bool)
         new[1:-1] = (key[1:] != key[:-1]) | (inside[1:] != inside[:-1]) | (text[1:] != text[:-1])
         edges = np.flatnonzero(new)
@@ -152,7 +158,7 @@ def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             chunk = _load(f"{row['path']}.text")
-            first, _, key = window_runs(chunk["data"], chunk["ends"])
+            first, _, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
             doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
             by = np.argsort(key, kind="stable")
             key, doc = key[by], doc[by]
@@ -177,7 +183,7 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunk_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct texts of a chunk's runs with shared keys, each with its smallest doc_id.
+    """The distinct texts of runs that other documents may have, each with its smallest doc_id.
 
     What the chunk needs later to read the answer is written next to its text:
     every run's place, the number of its text, and whether its document is the
@@ -192,9 +198,13 @@ def _chunk_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if path is None:
         return
     chunk, shared = _load(f"{path}.text"), np.unique(np.concatenate(keys))
-    first, windows, key = window_runs(chunk["data"], chunk["ends"])
+    first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
     kept = np.isin(key, shared)
-    first, windows, key = first[kept], windows[kept], key[kept]
+    edges = np.zeros(len(chunk["data"]) + 1, np.int8)
+    np.add.at(edges, first[kept], 1)
+    np.subtract.at(edges, (first + windows)[kept], 1)
+    chosen = np.cumsum(edges, dtype=np.int8) > 0
+    first, windows, key = window_runs(chunk["data"], chunk["ends"], GROUP_SEED, chosen)
     doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
     data, known = chunk["data"].tobytes(), {}
     stops = (first + windows + WINDOW - 1).tolist()

@@ -70,7 +70,7 @@ def test_pieces_do_not_matter(monkeypatch):
     covered = []
     for piece in (1 << 20, 333):
         monkeypatch.setattr(repeats, "PIECE", piece)
-        first, n, key = repeats.window_runs(data, ends)
+        first, n, key = repeats.window_runs(data, ends, repeats.GROUP_SEED)
         covered.append({(i, k) for a, m, k in zip(first, n, key) for i in range(a, a + m)})
     assert covered[0] == covered[1] and len(covered[0]) == 700 - 49 + len(data) - 730 - 49
 
