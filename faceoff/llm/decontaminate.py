@@ -118,7 +118,9 @@ def _expand(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.repeat(at[keys] - np.cumsum(size) + size, size) + np.arange(len(row))
 
 
-def find_in(texts: pa.Array, index: ItemIndex, least_score: float, least_overlap: float) -> list[tuple[int, int, float, float, float]]:
+def find_in(
+    texts: pa.Array, index: ItemIndex, least_score: float, least_overlap: float
+) -> list[tuple[int, int, float, float, float]]:
     """(text, item, score, question overlap, answer overlap) of the items found in `texts`.
 
     Passages are as long as one and a half times the longest item and start every
@@ -162,7 +164,8 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
     """(item_id, question, answer) of items kept as one `text`: the answer is the last sentence."""
     text = F.coalesce("text", F.lit(""))
     last = F.regexp_extract(text, r"(?s)[.!?]\s+([^.!?]*[^.!?\s][^.!?]*[.!?]*\s*)$", 1)
-    return benchmark.select("item_id", F.substring(text, F.lit(1), F.length(text) - F.length(last)).alias("question"), last.alias("answer"))
+    question = F.substring(text, F.lit(1), F.length(text) - F.length(last))
+    return benchmark.select("item_id", question.alias("question"), last.alias("answer"))
 
 
 def contaminated(

@@ -59,7 +59,11 @@ class ToxicityModel:
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.shift, -50, 50)))
+        """The probability that each text is toxic; next to 0 without words."""
+        worst = self.worst(texts)
+        known = np.isfinite(worst)
+        logit = np.where(known, self.slope * np.where(known, worst, 0) + self.shift, -50)
+        return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
 def text_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -88,15 +92,15 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     seen = np.unique(place[:-1].astype(np.int64) * len(texts) + owner) // max(1, len(texts))
     often = np.flatnonzero(np.bincount(seen, minlength=len(coded.dictionary)) >= LEAST_DOCS)
     model = ToxicityModel(WindowNet(coded.dictionary.take(pa.array(often)).to_pylist(), seed=seed))
-    net, adam = model.net, None
+    net = model.net
     apart = rng.random(len(texts)) < 0.2
-    if not (toxic[~apart].any() and (~toxic[~apart].astype(bool)).any()) or not len(windows):
+    usable = np.flatnonzero(~apart[text])
+    if len(np.unique(toxic[text[usable]])) < 2:
         model.slope, model.shift = 0.0, -5.0  # nothing to tell apart: nothing is toxic
         return model
     number = net.word_numbers(coded.dictionary)
     grams, gram_bounds = character_grams(coded.dictionary)
     adam = Adam(net.weights)
-    usable = np.flatnonzero(~apart[text])
     for round_ in range(ROUNDS):
         if round_ == 0:
             chosen = usable
@@ -119,7 +123,10 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
-def _step(net, adam, used, rows, target, number, grams, bounds, rng) -> None:
+def _step(
+    net: WindowNet, adam: Adam, used: np.ndarray, rows: np.ndarray, target: np.ndarray,
+    number: np.ndarray, grams: np.ndarray, bounds: np.ndarray, rng: np.random.Generator,
+) -> None:
     """One training step; half of the words are shown by their characters only."""
     size = np.diff(bounds)[used]
     own = np.concatenate([[0], np.cumsum(size)])

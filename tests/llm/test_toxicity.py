@@ -96,6 +96,9 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "ta ko", "c")], SCHEMA)
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs, model).first().predicted == 0
+    wordless = toxicity.train(["ta ko", "mi re", "", "..."] * 9, np.array([0, 0, 1, 1] * 9))
+    assert toxicity.score_toxicity(docs, wordless).first().predicted == 0
+    assert 0 <= model.score(pa.array(["", None], pa.string())).max() < 0.01
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
