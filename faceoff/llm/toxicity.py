@@ -36,6 +36,13 @@ def windows_of(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, np.where(inner < size[text, None], bounds[text, None] + inner, -1).astype(np.int32)
 
 
+def words_of(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of some windows, and the windows as places among these."""
+    used, rows = np.unique(windows, return_inverse=True)
+    empty = int(used[0] < 0)
+    return used[empty:], rows.reshape(windows.shape) - empty
+
+
 class ToxicityModel:
     """The window network with the scale that turns a text's worst window into a probability."""
 
@@ -47,7 +54,10 @@ class ToxicityModel:
         coded = words.dictionary_encode()
         place = np.append(coded.indices.to_numpy(), -1)
         inputs = self.net.inputs(self.net.word_numbers(coded.dictionary), *character_grams(coded.dictionary))
-        parts = [self.net.run(inputs, place[windows[i : i + 2048]]) for i in range(0, len(windows), 2048)]
+        parts = []
+        for i in range(0, len(windows), 2048):
+            used, rows = words_of(place[windows[i : i + 2048]])
+            parts.append(self.net.run(inputs[used], rows))
         return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
     def worst(self, texts: pa.Array) -> np.ndarray:
@@ -116,9 +126,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         for _ in range(min(STEPS, 10 + PASSES * len(chosen) // BATCH)):
             batch = np.concatenate([rng.choice(side, BATCH // 2) for side in sides])
             target = np.repeat([1.0, 0.0], BATCH // 2)
-            used, local = np.unique(place[windows[batch]], return_inverse=True)
-            rows = local.reshape(len(batch), WINDOW) - (used[0] < 0)
-            _step(net, adam, used[used >= 0], rows, target, number, grams, gram_bounds, rng)
+            used, rows = words_of(place[windows[batch]])
+            _step(net, adam, used, rows, target, number, grams, gram_bounds, rng)
     _scale(model, [t for t, a in zip(texts, apart) if a], toxic[apart])
     return model
 

@@ -13,30 +13,37 @@ import pyarrow.compute as pc
 
 WINDOW = 32
 GRAM_ORDERS = (3, 4, 5)
-GRAM_BUCKETS = 1 << 15
+GRAM_BITS = 15
 WORDS_AT_ONCE = 4096
 EDGE = 2
 
 
 def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of each word, edges included: all numbers joined, and bounds per word."""
+    parts = [_some_grams(words.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words), WORDS_AT_ONCE)]
+    sizes = np.concatenate([[0], *(n for _, n in parts)])
+    return np.concatenate([np.empty(0, np.uint16), *(g for g, _ in parts)]), np.cumsum(sizes)
+
+
+def _some_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of some words, joined, and how many each word has."""
     text = chr(EDGE).join(words.to_pylist())
     codes = np.frombuffer(f"{chr(EDGE)}{text}{chr(EDGE)}".encode("utf-32-le"), "<u4").astype(np.uint64)
     edges = np.flatnonzero(codes == EDGE)
     sizes = np.diff(edges) + 1
     grams = np.maximum(0, sizes[:, None] - np.array(GRAM_ORDERS) + 1)
-    bounds = np.concatenate([[0], np.cumsum(grams.sum(axis=1))])
-    out = np.empty(bounds[-1], np.int64)
-    at = bounds[:-1].copy()
+    total = grams.sum(axis=1)
+    out = np.empty(total.sum(), np.uint16)
+    at = np.cumsum(total) - total
     for i, n in enumerate(GRAM_ORDERS):
         number = np.zeros(max(0, len(codes) - n + 1), np.uint64)
         for k in range(n):
             number = number * np.uint64(1_000_003) + codes[k : k + len(number)]
-        number = (number * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 15)
+        number = (number * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - GRAM_BITS)
         inner = np.arange(grams[:, i].sum()) - np.repeat(np.cumsum(grams[:, i]) - grams[:, i], grams[:, i])
         out[np.repeat(at, grams[:, i]) + inner] = number[np.repeat(edges[:-1], grams[:, i]) + inner]
         at += grams[:, i]
-    return out, bounds
+    return out, total
 
 
 def sum_rows(n: int, index: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -63,7 +70,7 @@ class WindowNet:
         size, self.hidden = word_size + gram_size, hidden
         self.weights = {
             "word": draw(len(vocabulary) + 1, word_size, scale=0.1),  # the last stands for unknown words
-            "gram": draw(GRAM_BUCKETS, gram_size, scale=0.3),
+            "gram": draw(1 << GRAM_BITS, gram_size, scale=0.3),
             "into": draw(size, 6 * hidden, scale=size**-0.5),  # both directions: update, reset, candidate
             "bias": np.zeros(6 * hidden, np.float32),
             "again": draw(2, hidden, 3 * hidden, scale=hidden**-0.5),
