@@ -20,6 +20,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,15 +102,15 @@ def window_runs(
 
 
 def _save(path: str, **arrays: np.ndarray) -> None:
+    data = io.BytesIO()
+    np.savez(data, **arrays)
     with committed_file(path) as out:
-        data = io.BytesIO()
-        np.savez_compressed(data, **arrays)
-        out.write(data.getbuffer())
+        out.write(zstandard.ZstdCompressor(level=3).compress(data.getbuffer()))
 
 
 def _load(path: str) -> dict[str, np.ndarray]:
     with open_input(path) as source:
-        return dict(np.load(io.BytesIO(source.read())))
+        return dict(np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(source.read()))))
 
 
 def write_chunks(docs: DataFrame) -> DataFrame:
@@ -307,7 +309,7 @@ def _match(texts: list[bytes], owner: np.ndarray, found: list[np.ndarray], place
 
 
 def _earlier_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each string of each chunk, which of its windows a smaller document has, as bits."""
+    """For each string of each chunk, which of its windows a smaller document has: bits, or null for all."""
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
@@ -323,39 +325,47 @@ def _earlier_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     best = smallest_owners(strings, groups, owners)
     ends = np.cumsum(np.fromiter(map(len, strings), np.int64, len(strings)) - WINDOW + 1)
     begins = np.concatenate([[0], ends[:-1]])
-    chunk, text, bits = [], [], []
-    smallest = np.minimum.reduceat(best, begins)
-    for i in np.flatnonzero(smallest[string] < column["doc_id"]).tolist():
+    some = np.minimum.reduceat(best, begins)[string] < column["doc_id"]
+    every = np.maximum.reduceat(best, begins)[string] < column["doc_id"]
+    rows = np.concatenate([np.flatnonzero(every), np.flatnonzero(some & ~every)])
+    bits: list[bytes | None] = [None] * int(every.sum())
+    for i in rows[len(bits) :].tolist():
         s = string[i]
-        chunk.append(column["chunk"][i])
-        text.append(column["text"][i])
         bits.append(np.packbits(best[begins[s] : ends[s]] < column["doc_id"][i]).tobytes())
     yield pa.RecordBatch.from_pydict(
-        {"chunk": pa.array(chunk, pa.int32()), "text": pa.array(text, pa.int32()), "bits": pa.array(bits, pa.binary())}
+        {"chunk": column["chunk"][rows], "text": column["text"][rows], "bits": pa.array(bits, pa.binary())}
     )
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove what the answers say from each text of the chunk."""
-    path, answers = None, {}
+    path, whole, answers = None, [np.empty(0, np.int64)], {}
     for batch in batches:
         if batch.num_rows and path is None:
             path, batch = batch.column("path")[0].as_py(), batch.slice(1)
+        partly = pc.is_valid(batch.column("bits"))
+        whole.append(batch.column("text").filter(pc.invert(partly)).to_numpy(zero_copy_only=False).astype(np.int64))
+        batch = batch.filter(partly)
         answers |= dict(zip(batch.column("text").to_pylist(), batch.column("bits").to_pylist()))
     if path is None:
         return
     chunk, runs = _load(f"{path}.text"), _load(f"{path}.runs")
     data, ends = chunk["data"], chunk["ends"]
     step = np.zeros(len(data) + 1, np.int32)
-    first, windows = runs["first"].astype(np.int64), runs["windows"].astype(np.int64)
-    later = ~runs["own"]  # the same string stands in a smaller document of this chunk
+    first, windows, text = runs["first"].astype(np.int64), runs["windows"].astype(np.int64), runs["text"]
+    texts = int(text.max(initial=-1)) + 1
+    all_gone, in_part = np.zeros(texts, bool), np.zeros(texts, bool)
+    all_gone[np.concatenate(whole)] = True
+    in_part[np.fromiter(answers, np.int64, len(answers))] = True
+    # Runs outside their smallest document go whole: that document has them too.
+    later = ~runs["own"] | all_gone[text]
     np.add.at(step, first[later], 1)
     np.add.at(step, (first + windows + WINDOW - 1)[later], -1)
-    for i in np.flatnonzero(runs["own"]).tolist():
-        if bits := answers.get(int(runs["text"][i])):
-            hit = first[i] + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), count=windows[i]))
-            np.add.at(step, hit, 1)
-            np.add.at(step, hit + WINDOW, -1)
+    for i in np.flatnonzero(runs["own"] & in_part[text]).tolist():
+        bits = np.frombuffer(answers[int(text[i])], np.uint8)
+        hit = first[i] + np.flatnonzero(np.unpackbits(bits, count=windows[i]))
+        np.add.at(step, hit, 1)
+        np.add.at(step, hit + WINDOW, -1)
     gone = np.cumsum(step[:-1], dtype=np.int32) > 0
     rows = []
     for doc_id, a, b in zip(chunk["ids"].tolist(), [0, *ends.tolist()], ends.tolist()):
