@@ -53,13 +53,14 @@ def source_targets(
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, **shares) -> DataFrame:
+def mix_sources(docs: DataFrame, keep: list[str] | None = None, **shares) -> DataFrame:
     """What a mix takes of every row of `docs` (doc_id, text, source).
 
     Returns doc, size, source_size, target, taken and copies: `doc` holds the
-    row's own columns, so that clashing names stay apart; `taken` counts the words
-    taken, repeats included; `copies` how often the document appears, the last
-    time perhaps in part. Keyword arguments are those of source_targets.
+    row's own columns, or those in `keep`, so that clashing names stay apart;
+    `taken` counts the words taken, repeats included; `copies` how often the
+    document appears, the last time perhaps in part. Texts are only shuffled if
+    they are kept. Other keyword arguments are those of source_targets.
 
     Each document gets a random key, the hash of its doc_id. In key order, a
     source is taken whole as often as its target allows, and then up to exactly
@@ -71,7 +72,8 @@ def mix_sources(docs: DataFrame, **shares) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(1, docs.count()) / ROWS_PER_BUCKET)))
     key = F.xxhash64("doc_id", F.lit("mix"))
     rows = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*(keep or ["*"])).alias("doc"),
+        "doc_id",
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
         key.alias("key"),
@@ -86,7 +88,7 @@ def mix_sources(docs: DataFrame, **shares) -> DataFrame:
     known = buckets.alias("b").join(
         targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))
     ).select("b.source", "b.bucket", "offset", "source_size", "target")
-    inside = Window.partitionBy("d.source", "d.bucket").orderBy("key", "doc.doc_id", "size")
+    inside = Window.partitionBy("d.source", "d.bucket").orderBy("key", "doc_id", "size")
     placed = rows.alias("d").join(
         known.alias("k"),
         F.col("d.source").eqNullSafe(F.col("k.source")) & (F.col("d.bucket") == F.col("k.bucket")),

@@ -41,7 +41,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a weighted mix of all sources takes of every document."""
-    mixed = mixing.mix_sources(_read(spark, tables_dir, "documents"))
+    mixed = mixing.mix_sources(_read(spark, tables_dir, "documents"), keep=["doc_id"])
     return mixed.select(
         F.col("doc.doc_id"), "size", "source_size", "target", "taken", "copies"
     )
