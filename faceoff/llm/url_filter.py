@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faceoff.llm.graph import connected_components
+from faceoff.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -61,6 +62,9 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )).alias("rules"))
     fitting = hosts.select(F.col("host").alias("site"), F.explode(parents).alias("host")).join(by_host, "host")
     fitting = fitting.groupBy("site").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    # Read back, this side has no partitioning that the join would have to keep, so
+    # Spark can split a host that very many urls share.
+    fitting = materialize(fitting, "host-rules")
     best = F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["path"])))
     return (
         urls.join(fitting, urls.host == fitting.site, "left").withColumn("best", best)
