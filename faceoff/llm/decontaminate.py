@@ -2,7 +2,8 @@
 
 The index holds the test items; every passage of the corpus is a query. An
 item's scores are divided by what the item scores against itself, so one
-threshold fits items of any length: 1 means that the passage has all its terms.
+bound fits items of any length: 1 means that the passage has all its terms.
+The search keeps every passage that can hold enough of an item; the overlap decides.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from faceoff.llm.words import split_words
 
 SHINGLE_WORDS = 5
-LEAST_SCORE = 0.8
 LEAST_OVERLAP = 0.8
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 16
@@ -40,7 +40,7 @@ class ItemIndex:
     items the largest such score bounds what the block can add.
     """
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], least_overlap: float = LEAST_OVERLAP):
         self.item_ids = [i for i, _, _ in items]
         parts = split_words(pa.array([t or "" for _, q, a in items for t in (q, a)], pa.string()))
         words = [[w for w in part if w] for part in parts.to_pylist()]
@@ -75,17 +75,38 @@ class ItemIndex:
         best = np.zeros(len(self.terms) + 1)  # the last is for words of no item
         np.maximum.at(best, term, self.post_score)
         self.best = best
+        self.least_overlap = least_overlap
+        self.least_scores = self._least_scores()
 
-    def search(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-        """(passage, item, score) of everything that scores `least` or more.
+    def _least_scores(self) -> np.ndarray:
+        """What a passage scores at least for each item if it holds `least_overlap` of both its parts.
+
+        A term is only missing if every run of words around it is, so no more
+        terms are missing than runs. At worst they are those that score most.
+        """
+        missing = np.array(
+            [sum(int((1 - self.least_overlap) * len(_shingles(p)) + 1e-9) for p in parts) for parts in self.parts], int
+        )
+        by = np.lexsort((-self.post_score, self.post_item))
+        item, score = self.post_item[by], self.post_score[by]
+        lost = np.arange(len(item)) - np.searchsorted(item, item) < missing[item]
+        return 1 - np.bincount(item[lost], score[lost], len(self.parts))
+
+    def search(
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float | np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, score) of everything that scores `least`, one for all items or one for each, or more.
 
         Three bounds in turn: the sum of the passage's best term scores, the sum
         of its block scores, and the scores themselves where a block can reach
         `least`. Each step only looks at what the step before could not rule out.
         """
-        total = np.concatenate([[0.0], np.cumsum(self.best[words])])
-        open_ = np.flatnonzero(total[ends] - total[starts] >= least - 1e-9)
         n_blocks, n_items = len(self.item_ids) // ITEMS_PER_BLOCK + 1, len(self.item_ids)
+        least = np.broadcast_to(least, n_items) - 1e-9
+        block_least = np.full(n_blocks, np.inf)
+        np.minimum.at(block_least, np.arange(n_items) // ITEMS_PER_BLOCK, least)
+        total = np.concatenate([[0.0], np.cumsum(self.best[words])])
+        open_ = np.flatnonzero(total[ends] - total[starts] >= block_least.min())
         for at in range(0, len(open_), 2048):
             some = open_[at : at + 2048]
             size = ends[some] - starts[some]
@@ -98,7 +119,7 @@ class ItemIndex:
             cells = passage[row] * n_blocks + self.block[i]
             cell, place = np.unique(cells, return_inverse=True)
             bound = np.bincount(place, self.block_best[i], len(cell))
-            cell = cell[bound >= least - 1e-9]
+            cell = cell[bound >= block_least[cell % n_blocks]]
             reach = np.unique(cell // n_blocks)
             keep = np.isin(passage, reach)
             passage, term = passage[keep], term[keep]
@@ -107,7 +128,8 @@ class ItemIndex:
             row, i = row[inside], i[inside]
             pair, place = np.unique(passage[row] * n_items + self.post_item[i], return_inverse=True)
             score = np.bincount(place, self.post_score[i], len(pair))
-            for p, s in zip(pair[score >= least - 1e-9].tolist(), score[score >= least - 1e-9].tolist()):
+            enough = score >= least[pair % n_items]
+            for p, s in zip(pair[enough].tolist(), score[enough].tolist()):
                 yield int(some[p // n_items]), p % n_items, min(1.0, s)
 
 
@@ -118,9 +140,7 @@ def _expand(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.repeat(at[keys] - np.cumsum(size) + size, size) + np.arange(len(row))
 
 
-def find_in(
-    texts: pa.Array, index: ItemIndex, least_score: float, least_overlap: float
-) -> list[tuple[int, int, float, float, float]]:
+def find_in(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, float, float, float]]:
     """(text, item, score, question overlap, answer overlap) of the items found in `texts`.
 
     Passages are as long as one and a half times the longest item and start every
@@ -137,10 +157,10 @@ def find_in(
     starts = np.minimum(bounds[text] + nth * step, bounds[text + 1])
     ends = np.minimum(starts + 3 * step, bounds[text + 1])
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for passage, item, score in index.search(words, starts, ends, least_score):
+    for passage, item, score in index.search(words, starts, ends, index.least_scores):
         there = _Passage(words[starts[passage] : ends[passage]].astype(np.int32))
         overlaps = [there.overlap(part) for part in index.parts[item]]
-        if min(overlaps) >= least_overlap:
+        if min(overlaps) >= index.least_overlap:
             key = (int(text[passage]), item)
             found[key] = max(found.get(key, (0.0,)), (score, *overlaps))
     return [(*key, *values) for key, values in sorted(found.items())]
@@ -160,8 +180,13 @@ class _Passage:
         return len(sought & self.shingles[n]) / len(sought) if sought else 1.0
 
 
+def whole_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, question, answer) of items that are one `text`: all of it is the question, and no answer is asked for."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
+
+
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
-    """(item_id, question, answer) of items kept as one `text`: the answer is the last sentence."""
+    """(item_id, question, answer) of items whose `text` ends with the answer, as its last sentence."""
     text = F.coalesce("text", F.lit(""))
     last = F.regexp_extract(text, r"(?s)[.!?]\s+([^.!?]*[^.!?\s][^.!?]*[.!?]*\s*)$", 1)
     question = F.substring(text, F.lit(1), F.length(text) - F.length(last))
@@ -171,15 +196,14 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
 def contaminated(
     docs: DataFrame,
     items: DataFrame,
-    least_score: float = LEAST_SCORE,
     least_overlap: float = LEAST_OVERLAP,
     items_per_index: int = ITEMS_PER_INDEX,
 ) -> DataFrame:
     """One row for each item of `items` (item_id, question, answer) found in a row of `docs` (doc_id, text).
 
-    An item is found when a passage scores `least_score` of the item's own score
-    and holds `least_overlap` of the five-word runs of both its question and its
-    answer. Letter case and punctuation don't count. Items without a word are
+    An item is found when a passage holds `least_overlap` of the five-word runs of
+    its question, and as much of its answer if it has one. `score` is the passage's
+    share of the item's own score. Letter case and punctuation don't count. Items without a word are
     never found; empty and null texts hold nothing. Test sets of more than
     `items_per_index` items are searched part by part, which bounds the index
     that each task holds.
@@ -192,14 +216,16 @@ def contaminated(
         chosen = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
         rows = [tuple(r) for r in chosen.select("item_id", "question", "answer").collect()]
         index = spark.sparkContext.broadcast(
-            ItemIndex(sorted((r for r in rows if any(c.isalnum() for c in f"{r[1] or ''}{r[2] or ''}")), key=str))
+            ItemIndex(
+                sorted((r for r in rows if any(c.isalnum() for c in f"{r[1] or ''}{r[2] or ''}")), key=str), least_overlap
+            )
         )
 
         def search(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for i in range(0, whole.num_rows, 512):
                     batch = whole.slice(i, 512)
-                    found = find_in(batch.column("text"), index.value, least_score, least_overlap)
+                    found = find_in(batch.column("text"), index.value)
                     if found:
                         text, item, *scores = zip(*found)
                         ids = [index.value.item_ids[i] for i in item]

@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return decontaminate.clean_documents(docs, decontaminate.question_and_answer(benchmark))
+    return decontaminate.clean_documents(docs, decontaminate.whole_items(benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

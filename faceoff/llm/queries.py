@@ -90,7 +90,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that stand in each contaminated document."""
-    items = decontaminate.question_and_answer(_read(spark, tables_dir, "benchmark"))
+    items = decontaminate.whole_items(_read(spark, tables_dir, "benchmark"))
     return decontaminate.contaminated(_read(spark, tables_dir, "documents"), items)
 
 

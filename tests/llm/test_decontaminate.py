@@ -60,6 +60,26 @@ def test_planted_items_are_found_and_clean_ones_left(spark):
     assert {r.doc_id for r in clean.collect()} == {d for d, _, _ in docs} - {d for d, _ in expected}
 
 
+def test_near_copies_of_whole_texts_are_found(spark):
+    # The made-up items share most words; the few rare ones, which weigh most, are at the end.
+    common = [f"c{i}" for i in range(30)]
+    rng = random.Random(6)
+    texts = [" ".join(rng.sample(common, 30)) + f". Rare{i} odd{i} few{i} last{i} end{i}." for i in range(20)]
+    items = decontaminate.whole_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    start = texts[3].split(".")[0]
+    docs = [
+        (1, f"before {start} after", 1.0),  # 26 of 31 runs
+        (2, texts[4].replace("few4", "other"), 1.0),
+        (3, texts[5], 1.0),
+        (4, " ".join(start.split()[:28]), 1.0),  # 24 of 31 runs
+        (5, " ".join(common), 1.0),
+    ]
+    table = spark.createDataFrame(docs, DOCS)
+    found = decontaminate.contaminated(table, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (2, 4), (3, 5)]
+    assert {r.doc_id for r in decontaminate.clean_documents(table, items).collect()} == {4, 5}
+
+
 def test_question_and_answer_split(spark):
     texts = ["One two. Three four?  Five.", "Only one", "", None, "Ends here.\n"]
     table = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
