@@ -5,7 +5,9 @@ with a smaller doc_id. Documents are cut into runs of windows that share a key:
 the smallest hash of any `seed` bytes inside them. Equal windows have equal keys.
 Keys of long seeds, which hardly repeat by chance, find the windows that several
 documents may have; keys of short seeds, which make longer runs, bring these
-together to be compared, key by key, in suffix arrays of their text.
+together to be compared, key by key, in suffix arrays of their text. Keys that
+too many different strings share, such as those at the edges of a passage that
+very many documents have, are split by longer seeds, up to whole windows.
 
 Texts are written once to chunk files in shared storage; the steps exchange keys,
 runs and results between them, never pairs of documents.
@@ -33,6 +35,8 @@ from faceoff.session import fresh_dir, materialize
 WINDOW = 50
 FILTER_SEED = 24
 GROUP_SEED = 12
+LONGER_SEEDS = (24, 36, WINDOW)
+STRINGS_PER_KEY = 20_000
 CHUNK_BYTES = 24 << 20
 PIECE = 1 << 20
 SORTED_AT_ONCE = 1 << 20
@@ -98,6 +102,31 @@ def window_runs(
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _covered(size: int, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which of `size` windows lie in the given runs, which don't overlap."""
+    edges = np.zeros(size + 1, np.int8)
+    np.add.at(edges, first, 1)
+    np.subtract.at(edges, first + windows, 1)
+    return np.cumsum(edges, dtype=np.int8) > 0
+
+
+def group_runs(
+    data: np.ndarray, ends: np.ndarray, chosen: np.ndarray, full: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of the `chosen` windows by GROUP_SEED; those with a key in `full` are cut anew by longer seeds.
+
+    `full` has the keys to split for each seed length in turn. A window's key
+    follows from its own bytes and `full`, so equal windows still meet.
+    """
+    runs = window_runs(data, ends, GROUP_SEED, chosen)
+    for seed, keys in zip(LONGER_SEEDS, full):
+        again = np.isin(runs[2], keys)
+        if again.any():
+            more = window_runs(data, ends, seed, _covered(len(data), runs[0][again], runs[1][again]))
+            runs = tuple(np.concatenate([old[~again], new]) for old, new in zip(runs, more))
+    return runs
+
+
 # ---------------------------------------------------------------- chunk files
 
 
@@ -184,13 +213,8 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"key": key[shared[place]], "chunk": chunk[shared[place]]})
 
 
-def _chunk_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct texts of runs that other documents may have, each with its smallest doc_id.
-
-    What the chunk needs later to read the answer is written next to its text:
-    every run's place, the number of its text, and whether its document is the
-    smallest one.
-    """
+def _choose_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write down which windows of the chunk other documents may have, by the keys that are shared."""
     path, number, keys = None, 0, []
     for batch in batches:
         if batch.num_rows and path is None:
@@ -202,11 +226,62 @@ def _chunk_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     chunk, shared = _load(f"{path}.text"), np.unique(np.concatenate(keys))
     first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
     kept = np.isin(key, shared)
-    edges = np.zeros(len(chunk["data"]) + 1, np.int8)
-    np.add.at(edges, first[kept], 1)
-    np.subtract.at(edges, (first + windows)[kept], 1)
-    chosen = np.cumsum(edges, dtype=np.int8) > 0
-    first, windows, key = window_runs(chunk["data"], chunk["ends"], GROUP_SEED, chosen)
+    _save(f"{path}.chosen", bits=np.packbits(_covered(len(chunk["data"]), first[kept], windows[kept])))
+    yield pa.RecordBatch.from_pydict({"chunk": pa.array([number], pa.int32()), "path": [path]})
+
+
+def _chosen_runs(path: str, full: list[np.ndarray]) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A chunk and the runs of its chosen windows."""
+    chunk = _load(f"{path}.text")
+    chosen = np.unpackbits(_load(f"{path}.chosen")["bits"], count=len(chunk["data"]) + 1).astype(bool)
+    return chunk, group_runs(chunk["data"], chunk["ends"], chosen, full)
+
+
+def full_keys(chunks: DataFrame, n: int, strings_per_key: int) -> list[np.ndarray]:
+    """For each seed length in turn, the keys that more than `strings_per_key` different strings may have.
+
+    A chunk only reports keys with so many strings that all `n` chunks together
+    can't hide more than half of the limit; the other half is counted.
+    """
+    least = max(1, strings_per_key // (2 * max(1, n)))
+    full: list[np.ndarray] = []
+    for _ in LONGER_SEEDS:
+
+        def count(batches: Iterable[pa.RecordBatch], full=tuple(full)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path in batch.column("path").to_pylist():
+                    chunk, (first, windows, key) = _chosen_runs(path, full)
+                    _, place, runs = np.unique(key, return_inverse=True, return_counts=True)
+                    many = runs[place] >= least
+                    data = chunk["data"].tobytes()
+                    stops = (first + windows + WINDOW - 1)[many].tolist()
+                    strings = {(k, data[a:b]) for k, a, b in zip(key[many].tolist(), first[many].tolist(), stops)}
+                    found, counts = np.unique(np.array([k for k, _ in strings], np.int64), return_counts=True)
+                    enough = counts >= least
+                    yield pa.RecordBatch.from_pydict({"key": found[enough], "n": counts[enough]})
+
+        counted = spread(chunks, "chunk").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        keys = [r.key for r in counted.where(F.col("n") > strings_per_key // 2).select("key").collect()]
+        if not keys:
+            break
+        full.append(np.array(keys, np.int64))
+    return full
+
+
+def _chunk_strings(batches: Iterable[pa.RecordBatch], full: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The distinct texts of runs that other documents may have, each with its smallest doc_id.
+
+    What the chunk needs later to read the answer is written next to its text:
+    every run's place, the number of its text, and whether its document is the
+    smallest one.
+    """
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield from _strings_of(row["path"], row["chunk"], full)
+
+
+def _strings_of(path: str, number: int, full: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    chunk, (first, windows, key) = _chosen_runs(path, full)
     doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
     data, known = chunk["data"].tobytes(), {}
     stops = (first + windows + WINDOW - 1).tolist()
@@ -390,8 +465,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     n = chunks.count()
     keys = spread(chunks, "chunk").mapInArrow(_chunk_keys, "key long, chunk int, several boolean")
     shared = spread(keys, "key").mapInArrow(_shared_keys, "key long, chunk int")
-    strings = _by_chunk(chunks, shared, n).mapInArrow(
-        _chunk_strings, "key long, string binary, doc_id long, chunk int, text int"
+    chosen = materialize(_by_chunk(chunks, shared, n).mapInArrow(_choose_windows, "chunk int, path string"), "chosen-windows")
+    full = docs.sparkSession.sparkContext.broadcast(full_keys(chosen, n, STRINGS_PER_KEY))
+    strings = spread(chosen, "chunk").mapInArrow(
+        lambda batches: _chunk_strings(batches, full.value), "key long, string binary, doc_id long, chunk int, text int"
     )
     answers = materialize(
         spread(strings, "key").mapInArrow(_earlier_windows, "chunk int, text int, bits binary"), "repeat-answers"

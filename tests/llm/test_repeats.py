@@ -2,6 +2,10 @@
 
 import hashlib
 import random
+import tempfile
+import uuid
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +66,31 @@ def test_matches_plain_version(spark, monkeypatch, chunk):
     assert got == plain(made_up_rows())
 
 
+def test_no_key_has_too_many_strings(spark, monkeypatch):
+    # Made-up texts around one passage: at its edges every document has a string of its own.
+    rng = random.Random(11)
+    some = lambda: "".join(rng.choice("abcdefghij") for _ in range(80))
+    passage = some()
+    rows = [(i, some() + passage + some(), 1) for i in range(400)] + made_up_rows()
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "STRINGS_PER_KEY", 100)
+    earlier, folder = repeats._earlier_windows, tempfile.mkdtemp(prefix="keys-")
+
+    def counted(batches):
+        batches = list(batches)
+        keys = Counter(k for b in batches for k in b.column("key").to_pylist())
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+            out.write(str(max(keys.values(), default=0)))
+        yield from earlier(batches)
+
+    monkeypatch.setattr(repeats, "_earlier_windows", counted)
+    table = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = sorted(map(tuple, repeats.remove_repeats(table).collect()), key=str)
+    assert got == plain(rows)
+    sizes = [int(p.read_text()) for p in Path(folder).iterdir()]
+    assert 0 < max(sizes) <= 100
+
+
 def test_pieces_do_not_matter(monkeypatch):
     import numpy as np
 
