@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.llm import decontaminate, language_id, mixing, repeats, simhash, token_files
+from faceoff.llm import decontaminate, language_id, lexical_search, mixing, pieces, repeats, simhash, token_files
 from faceoff.llm import toxicity as toxic_text
-from faceoff.llm import url_filter, vector_search, warc
+from faceoff.llm import url_filter, vector_search, warc, whitening
 from faceoff.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Verdict, host, path.
 URL_RULES = [
@@ -28,9 +29,9 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A tokenizer's file in `folder`, by default in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +104,27 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by the site rules and by its aliases."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return url_filter.judge_urls(_read(spark, tables_dir, "pages"), rules)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in terms of the leading principal components, each with variance 1."""
+    return whitening.whitened_components(_read(spark, tables_dir, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pieces every document has, with digests of their ids and of the decoded text."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, tokenizer_file(name=PIECE_MODEL)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "as_library",
+    )
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most of the wording of each benchmark item."""
+    return lexical_search.best_documents(
+        _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), k=10
+    )
