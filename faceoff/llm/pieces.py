@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # how a vocabulary writes a space
-WORDS_REMEMBERED = 1 << 19
+WORDS_REMEMBERED = 1 << 20
 LONGEST_REMEMBERED = 64
 IDS_PER_BATCH = 1 << 20
+PLACE = (1 << 40) - 1
 ENCODED = "ids array<int>, decoded string, as_library boolean"
 
 
@@ -37,7 +39,9 @@ class PieceVocabulary:
         self.bytes = {int(names[i][1:-1], 16): i for i in every if self.library.is_byte(i)}
         special = [self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i) for i in every]
         self.ids = {names[i]: i for i in every if not special[i]}
-        self.costs = {names[i]: -self.library.get_score(i) for i in every if not special[i]}
+        scores = {names[i]: self.library.get_score(i) for i in every if not special[i]}
+        place = {score: i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.turns = {piece: place[score] * (PLACE + 1) for piece, score in scores.items()}
         surface = [n.replace(SPACE, " ").encode() for n in names]
         for byte, i in self.bytes.items():
             surface[i] = bytes([byte])
@@ -48,35 +52,55 @@ class PieceVocabulary:
                 surface[i] = self.library.decode([i]).encode()
         self.surface = surface
         self.spaced = [n.startswith(SPACE) for n in names]
-        # Where no piece has a space after another character, what follows a space merges on its own.
-        apart = not any(SPACE in n.lstrip(SPACE) for n in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
+        self.words = re.compile(self._word_pattern())
         self.known: dict[str, bytes] = {}
 
+    def _word_pattern(self) -> str:
+        """A pattern of words that no piece reaches beyond, so that each word merges on its own.
+
+        A word is a run of letters or a run of other characters, with the spaces
+        before it; letters are all characters that pieces link to the most common one.
+        """
+        beside: dict[str, set[str]] = {}
+        for piece in self.ids:
+            if SPACE in piece.lstrip(SPACE):
+                return r"(?s).+"
+            for a, b in pairwise(piece.lstrip(SPACE)):
+                beside.setdefault(a, set()).add(b)
+                beside.setdefault(b, set()).add(a)
+        waiting = [max(beside, key=lambda c: len(beside[c]))] if beside else []
+        letters: set[str] = set()
+        while waiting:
+            letter = waiting.pop()
+            if letter not in letters:
+                letters.add(letter)
+                waiting += beside[letter]
+        some = re.escape("".join(sorted(letters)))
+        return f"{SPACE}*[{some}]+|{SPACE}*[^{some}{SPACE}]+|{SPACE}+" if some else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+
     def merge(self, text: str) -> list[str]:
         """The pieces that `text` ends as, once no pair of neighbours is a piece."""
-        costs, symbols, n = self.costs, list(text), len(text)
+        turn, symbols, n = self.turns.get, list(text), len(text)
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        pairs = map(add, symbols, symbols[1:])
-        agenda = [(costs[pair], i, i + 1, pair) for i, pair in enumerate(pairs) if pair in costs]
+        # An entry is a piece's turn plus the place of its left half.
+        agenda = [t + i for i, t in enumerate(map(turn, map(add, symbols, symbols[1:]))) if t is not None]
         heapify(agenda)
         while agenda:
-            _, a, b, piece = heappop(agenda)
+            entry = heappop(agenda)
+            a = entry & PLACE
+            b = right[a]
             # Either side may have merged with another neighbour since.
-            if not symbols[a] or not symbols[b] or symbols[a] + symbols[b] != piece:
+            if b == n or not symbols[a] or turn(piece := symbols[a] + symbols[b]) != entry - a:
                 continue
             symbols[a], symbols[b] = piece, ""
-            before, after = left[a], right[b]
-            right[a] = after
+            right[a] = after = right[b]
             if after < n:
                 left[after] = a
-                pair = piece + symbols[after]
-                if pair in costs:
-                    heappush(agenda, (costs[pair], a, after, pair))
-            if before >= 0:
-                pair = symbols[before] + piece
-                if pair in costs:
-                    heappush(agenda, (costs[pair], before, a, pair))
+                if (t := turn(piece + symbols[after])) is not None:
+                    heappush(agenda, t + a)
+            before = left[a]
+            if before >= 0 and (t := turn(symbols[before] + piece)) is not None:
+                heappush(agenda, t + before)
         return [s for s in symbols if s]
 
     def _word(self, word: str) -> bytes:
