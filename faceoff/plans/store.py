@@ -6,9 +6,9 @@ files; a failed or interrupted write leaves no marker, so readers keep seeing
 the previous version. Publishing several tables together writes all new
 versions first and the markers last, so a failure in any of them changes none.
 
-Streams add only the rows that a micro-batch changed, in a folder of their own
-beside the version they belong to (`v000002.changes/`); reading takes the last
-change of each key. Writing a version, as the batch loads do, folds them in.
+A version is ordinary Parquet. Streams change it in place: the first micro-batch
+writes a version partitioned by a hash of the key (`bucket_16=3/`), and later ones
+rewrite only the partitions that hold their keys.
 
 Plain Parquet has no MERGE, DELETE or constraints: every change is a pure
 function from DataFrames to a DataFrame, written as the next version.
@@ -18,22 +18,23 @@ is read but never written.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faceoff.schemas import REQUIRED_COLUMNS, STORED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 from faceoff.session import materialize
 from faceoff.sources.tables import read_parquet
 
 COMMIT_MARKER = "_COMMITTED"
-GONE = T.StructField("_gone", T.BooleanType())
+BUCKET = "bucket_"
 
 
 class TableStore:
-    """Versioned keyed tables under `root`; `initial` maps a table to a starting Parquet path."""
+    """Versioned keyed tables under `root`; `initial` maps a table to a starting Parquet path.
+
+    `buckets` is the number of partitions of a table that streams change; a
+    micro-batch rewrites at least one of them, so large tables need many.
+    """
 
     def __init__(
         self,
@@ -42,8 +43,10 @@ class TableStore:
         initial: dict[str, str] | None = None,
         schemas: dict | None = None,
         keys: dict[str, list[str]] | None = None,
+        buckets: int = 16,
     ):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
         self.schemas = {**TABLE_SCHEMAS, **(schemas or {})}
@@ -82,57 +85,60 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str, without: str | None = None) -> DataFrame:
-        """Current rows of `name` with its declared schema; an absent table reads as empty.
-
-        `without` names a change to leave out, for a micro-batch that may be a replay.
-        """
+    def read(self, name: str) -> DataFrame:
+        """Current rows of `name` with its declared schema; an absent table reads as empty."""
         schema, path = self.schemas[name], self.current_path(name)
-        rows = read_parquet(self.spark, path, schema) if path else self.spark.createDataFrame([], schema)
-        paths = [p for p in self._changes(name) if not (without and p.endswith(f"-{without}"))]
-        if not paths:
-            return rows
-        keys, columns = self.keys[name], rows.columns
-        changes = self.spark.read.schema(T.StructType([*schema.fields, GONE])).parquet(*paths)
-        number = F.regexp_extract("_metadata.file_path", r"\.changes/(\d+)-", 1).cast("int")
-        last = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns, "_gone"), number).alias("_last"))
-        kept = upsert_rows(rows.withColumn("_gone", F.lit(False)), last.select("_last.*"), keys)
-        return kept.where(~F.col("_gone")).select(*columns)
-
-    def _changes_folder(self, name: str) -> str:
-        committed = self.versions(name)
-        return f"{committed[-1] if committed else f'{self.root}/{name}/v000000'}.changes"
-
-    def _changes(self, name: str) -> list[str]:
-        """Committed changes since the current version, oldest first."""
-        folder = self._changes_folder(name)
-        fs, pattern = self._fs(f"{folder}/*/{COMMIT_MARKER}")
-        return sorted(f"{folder}/{st.getPath().getParent().getName()}" for st in fs.globStatus(pattern) or [])
+        return read_parquet(self.spark, path, schema) if path else self.spark.createDataFrame([], schema)
 
-    def write_changes(self, name: str, rows: DataFrame, change: str, gone: DataFrame | None = None) -> None:
-        """Add or replace `rows` by key, and drop the rows whose keys are in `gone`.
+    def upsert(self, name: str, rows: DataFrame, gone: DataFrame | None = None) -> None:
+        """Add or replace `rows` by key in the current version, and drop the rows whose keys are in `gone`.
 
-        `change` names the micro-batch. Writing it again replaces what it wrote
-        before, so a replay after a stop leaves one copy.
+        Doing it again with the same rows changes nothing, so a micro-batch may be
+        replayed after a stop.
         """
-        columns = [f.name for f in self.schemas[name].fields]
-        out = rows.select(*columns, F.lit(False).alias("_gone"))
-        if gone is not None:
-            keys = gone.select(*self.keys[name], F.lit(True).alias("_gone"))
-            out = out.unionByName(keys, allowMissingColumns=True)
-        folder = self._changes_folder(name)
-        before = self._children(folder)
-        again = [c for c in before if c.endswith(f"-{change}")]
-        path = f"{folder}/{again[0] if again else f'{len(before):06d}-{change}'}"
-        out.write.mode("overwrite").parquet(path)
-        self.commit(path)
+        keys = self.keys[name]
+        changed = rows.select(*keys) if gone is None else rows.select(*keys).unionByName(gone.select(*keys))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return upsert_rows(stored if gone is None else without_keys(stored, gone, keys), rows, keys)
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write `df` as the next, not yet committed, version of `name`; return its folder."""
+        committed = self.versions(name)
+        folders = [c for c in self._children(committed[-1]) if c.startswith(BUCKET)] if committed else []
+        if not folders:
+            first = merged(self.read(name)) if self.exists(name) else rows
+            self.commit(self.stage(name, first, self.buckets))
+            return
+        column = folders[0].partition("=")[0]
+        bucket = key_bucket(keys, int(column.removeprefix(BUCKET)))
+        touched = {r.bucket for r in changed.select(bucket.alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        stored = self.read(name)
+        # Written apart first: a table can't be read while its own partitions are replaced.
+        part = materialize(merged(stored.where(bucket.isin(*touched))).withColumn(column, bucket), "changed-partitions")
+        if gone is not None and part.select(column).distinct().count() < len(touched):
+            # A partition that loses all its rows can't be overwritten by none.
+            self.commit(self.stage(name, merged(stored), self.buckets))
+            return
+        part.repartition(column).write.partitionBy(column).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(committed[-1])
+
+    def stage(self, name: str, df: DataFrame, buckets: int | None = None) -> str:
+        """Write `df` as the next, not yet committed, version of `name`; return its folder.
+
+        With `buckets`, the version is partitioned by that many hashes of the key.
+        """
         base = f"{self.root}/{name}"
         taken = [int(v[1:]) for v in self._children(base) if v[1:].isdigit()]
         path = f"{base}/v{max(taken, default=0) + 1:06d}"
-        df.select(*[f.name for f in self.schemas[name].fields]).write.mode("errorifexists").parquet(path)
+        rows = df.select(*[f.name for f in self.schemas[name].fields])
+        if buckets:
+            column = f"{BUCKET}{buckets}"
+            rows = rows.withColumn(column, key_bucket(self.keys[name], buckets)).repartition(column)
+            rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, path: str) -> None:
@@ -191,28 +197,29 @@ class TableStore:
 # ---------------------------------------------------------------- keyed changes
 
 
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The partition, from 0, that a row with these key columns belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def without_keys(target: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose key is not in `other`; keys match exactly, null equal to null."""
+    listed = other.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    return target.join(listed, [target[k].eqNullSafe(listed[f"_key_{k}"]) for k in keys], "left_anti")
+
+
 def upsert_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key is not in the batch, unchanged, plus every batch row.
 
-    A batch row replaces the stored row whole. Keys match exactly, null equal to
-    null, so re-applying a batch never duplicates a row; the batch is expected
-    to hold one row per key.
+    A batch row replaces the stored row whole. Re-applying a batch never
+    duplicates a row; the batch is expected to hold one row per key.
     """
-    incoming = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
-    cond = [target[k].eqNullSafe(incoming[f"_key_{k}"]) for k in keys]
-    kept = target.join(incoming, cond, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    return without_keys(target, batch, keys).unionByName(batch.select(*target.columns))
 
 
 def delete_games(store: TableStore, table: str, game_ids: DataFrame) -> None:
-    """Remove the rows of `table` whose game_id equals one of `game_ids`; null ids match nothing.
-
-    Only the keys of the removed rows are written, so the cost of a deletion
-    follows what it removes and not the table's size.
-    """
-    rows = store.read(table)
-    listed = rows.join(game_ids.select("game_id"), "game_id", "left_semi").select(*store.keys[table])
-    store.write_changes(table, rows.where(F.lit(False)), uuid.uuid4().hex, gone=listed.distinct())
+    """Write `table` without the rows whose game_id equals one of `game_ids`; null ids match nothing."""
+    store.write(table, store.read(table).join(game_ids.select("game_id"), "game_id", "left_anti"))
 
 
 def _any_null(columns: list[str]):

@@ -1,16 +1,14 @@
 """Shared pieces of the streaming jobs: file sources and idempotent keyed sinks.
 
 Every stream keeps its running state in Spark's state store under its
-checkpoint folder and hands each micro-batch to `foreachBatch`, which adds the
-rows that the batch changed to a versioned table. The rows carry absolute
-values, never increments, and each batch has a folder of its own, so a
-micro-batch replayed after a restart rewrites the same rows and nothing is lost
-or counted twice.
+checkpoint folder and hands each micro-batch to `foreachBatch`, which upserts the
+rows that the batch changed into a Parquet table. The rows carry absolute values,
+never increments, so a micro-batch replayed after a restart writes the same rows
+again and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.functions.columns import nan_to_null
 from faceoff.plans.store import TableStore
+from faceoff.session import materialize
 
 
 def read_parquet_stream(
@@ -41,15 +40,9 @@ def read_parquet_stream(
     )
 
 
-def change_name(checkpoint_dir: str, batch_id: int) -> str:
-    """A name for a micro-batch that its replays share and no other stream has."""
-    return f"{hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:10]}-{batch_id}"
-
-
 def upsert_sink(
     store: TableStore,
     table: str,
-    checkpoint_dir: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that upserts each micro-batch into `table` by its keys.
@@ -59,8 +52,8 @@ def upsert_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        store.write_changes(table, rows, change_name(checkpoint_dir, batch_id))
+        # Written once: the upsert looks at the rows several times, and state must be read once.
+        store.upsert(table, materialize(prepare(batch) if prepare else batch, "micro-batch"))
 
     return write
 

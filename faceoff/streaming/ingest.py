@@ -66,7 +66,7 @@ def start_schedule_stream_ingest(
     A malformed winning game fails its micro-batch before the write commits.
     """
     best = best_schedule_copies(schedules, directory, seasons)
-    sink = upsert_sink(store, "games", checkpoint_dir, prepare=normalize_games)
+    sink = upsert_sink(store, "games", prepare=normalize_games)
     return start(best, sink, checkpoint_dir, "update", available_now)
 
 
@@ -86,5 +86,5 @@ def start_summary_stream_ingest(
         .agg(F.max_by(F.struct(*cols), F.struct("source_file", "file_row")).alias("r"))
         .select("request_season", "team", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
-    sink = upsert_sink(store, "team_game_stats", checkpoint_dir, prepare=normalize_team_stats)
+    sink = upsert_sink(store, "team_game_stats", prepare=normalize_team_stats)
     return start(latest, sink, checkpoint_dir, "update", available_now)

@@ -48,7 +48,7 @@ def start_consensus_odds_stream(
         F.sum("away_implied_prob").alias("away_sum"),
         F.count("away_implied_prob").alias("away_n"),
     )
-    sink = upsert_sink(store, PARTIALS_TABLE, checkpoint_dir)
+    sink = upsert_sink(store, PARTIALS_TABLE)
     return start(partials, sink, checkpoint_dir, "update", available_now)
 
 
@@ -76,7 +76,7 @@ def start_latest_odds_stream(
         .agg(F.max(F.struct("fetched_at", *_PRICES)).alias("q"))
         .select("game_id", "bookmaker", *[F.col(f"q.{c}").alias(c) for c in _PRICES], "q.fetched_at")
     )
-    sink = upsert_sink(store, "odds", checkpoint_dir)
+    sink = upsert_sink(store, "odds")
     return start(latest, sink, checkpoint_dir, "update", available_now)
 
 
@@ -110,7 +110,7 @@ def start_quote_volume_windows_stream(
             "quotes",
         )
     )
-    sink = upsert_sink(store, VOLUME_TABLE, checkpoint_dir)
+    sink = upsert_sink(store, VOLUME_TABLE)
     return start(counts, sink, checkpoint_dir, "update", available_now)
 
 

@@ -1,6 +1,6 @@
 """Rolling team form kept current while game results stream in, in any order.
 
-State is each team's game log, kept as a versioned table keyed by
+State is each team's game log, kept as a table keyed by
 (game_id, perspective). For each micro-batch the new log rows are upserted,
 and the form is recomputed only for the teams that received a game, from the
 earliest new date onward, then upserted into the output by
@@ -8,8 +8,8 @@ earliest new date onward, then upserted into the output by
 updates every later row it now belongs to, and a result that is withdrawn takes
 its rows with it.
 
-A micro-batch looks at the tables as they were before it, also when it is
-replayed after a stop between the two writes, so it then writes the same rows.
+The form is written before the log. A micro-batch that is replayed after a stop
+between the two finds the log as it was and writes the same rows.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.operators.games import team_game_log
 from faceoff.operators.rolling import ROLLING_COLUMNS, with_rolling_form
-from faceoff.plans.store import TableStore
+from faceoff.plans.store import TableStore, upsert_rows, without_keys
 from faceoff.schemas import DEFAULT_ROLLING_WINDOW
-from faceoff.streaming.common import change_name, start
+from faceoff.streaming.common import start
 
 LOG_TABLE = "team_game_log"
 FORM_TABLE = "rolling_form"
@@ -92,19 +92,18 @@ def start_rolling_form_stream(
         raise ValueError(f"window must be at least 1, got {window}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change = change_name(checkpoint_dir, batch_id)
         batch = batch.persist()
         try:
             new_rows = team_game_log(batch)
-            previous = store.read(LOG_TABLE, without=change)
+            previous = store.read(LOG_TABLE)
             # A corrected game may move or lose its result: refresh from its old date too.
             replaced = previous.join(batch.select("game_id"), "game_id", "left_semi")
             changed = new_rows.select("team", "date").unionByName(replaced.select("team", "date"))
-            withdrawn = replaced.join(new_rows, ["game_id", "perspective"], "left_anti")
-            store.write_changes(LOG_TABLE, new_rows, change, gone=withdrawn)
-            fresh = refresh_form(store.read(LOG_TABLE), changed, window)
-            stale = replaced.join(new_rows, FORM_KEYS, "left_anti")
-            store.write_changes(FORM_TABLE, fresh, change, gone=stale)
+            withdrawn = without_keys(replaced, new_rows, store.keys[LOG_TABLE])
+            log = upsert_rows(previous.join(batch.select("game_id"), "game_id", "left_anti"), new_rows, store.keys[LOG_TABLE])
+            stale = without_keys(replaced, new_rows, FORM_KEYS)
+            store.upsert(FORM_TABLE, refresh_form(log, changed, window), gone=stale)
+            store.upsert(LOG_TABLE, new_rows, gone=withdrawn)
         finally:
             batch.unpersist()
 

@@ -191,7 +191,7 @@ def test_delete_keeps_null_ids(spark, tmp_path):
     store.write("odds", spark.createDataFrame(quotes, ODDS))
     delete_games(store, "odds", spark.createDataFrame([("g1",), (None,), ("other",)], "game_id string"))
     assert {r.game_id for r in store.read("odds").collect()} == {None, "g2"} and store.read("odds").count() == 2
-    assert len(store.versions("odds")) == 1  # the table itself was not written again
+    assert spark.read.parquet(store.current_path("odds")).count() == 2  # also for a plain reader
 
 
 def test_landed_schedule_files(spark, tmp_path):

@@ -180,34 +180,40 @@ def test_rolling_stream_replays_corrections_and_drops_withdrawn_results(spark, t
     land(first)
     run()
     land(second)
-    write = store.write_changes
+    write = store.upsert
 
-    def stop_before_form(name, *args, **kwargs):
-        if name == rolling.FORM_TABLE:
+    def stop_before_log(name, *args, **kwargs):
+        if name == rolling.LOG_TABLE:
             raise RuntimeError("stopped between the two tables")
         write(name, *args, **kwargs)
 
-    monkeypatch.setattr(store, "write_changes", stop_before_form)
+    monkeypatch.setattr(store, "upsert", stop_before_log)
     with pytest.raises(Exception):
         run()
-    monkeypatch.setattr(store, "write_changes", write)
+    monkeypatch.setattr(store, "upsert", write)
     run()
     final = spark.createDataFrame(second + first[3:], GAMES)
     expected = batch_rolling.rolling_team_form(final, window=2)
     assert_same_rows(store.read(rolling.FORM_TABLE).toPandas(), expected.toPandas())
 
 
-def test_a_micro_batch_writes_its_own_rows_only(spark, tmp_path):
+def test_a_micro_batch_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     store = odds.odds_store(spark, str(tmp_path))
     quote = lambda game, p: (game, "B", None, None, p, 1 - p, None)
     rows = lambda *quotes: spark.createDataFrame(list(quotes), ODDS)
-    store.write("odds", rows(*(quote(f"g{i}", 0.5) for i in range(50))))
+    files = lambda: {p.relative_to(tmp_path) for p in (tmp_path / "odds").rglob("*.parquet")}
+    store.write("odds", rows(*(quote(f"g{i}", 0.5) for i in range(200))))
+    store.upsert("odds", rows(quote("g0", 0.6)))  # from here on the table is partitioned by key
+    before = files()
     for _ in range(2):  # the second time is a replay
-        store.write_changes("odds", rows(quote("g1", 0.7), quote("new", 0.2)), "stream-0")
-    store.write_changes("odds", rows(quote("g1", 0.9)), "stream-1", gone=rows(quote("g2", 0.5)))
-    got = {r.game_id: r.home_implied_prob for r in store.read("odds").collect()}
-    assert len(got) == store.read("odds").count() == 50 and got["g1"] == 0.9 and got["new"] == 0.2 and "g2" not in got
-    written = [p for p in tmp_path.glob("odds/*.changes/*") if p.is_dir()]
-    assert sorted(spark.read.parquet(str(p)).count() for p in written) == [2, 2]
-    store.write("odds", store.read("odds"))  # folds the changes in
-    assert {r.game_id: r.home_implied_prob for r in store.read("odds").collect()} == got
+        store.upsert("odds", rows(quote("g1", 0.7), quote("new", 0.2)))
+    store.upsert("odds", rows(quote("g1", 0.9)), gone=rows(quote("g2", 0.5)))
+    assert 0 < len(before - files()) <= 3
+    # Any Parquet reader sees the same rows.
+    table = spark.read.parquet(store.current_path("odds")).collect()
+    got = {r.game_id: r.home_implied_prob for r in table}
+    assert len(got) == len(table) == store.read("odds").count() == 200
+    assert got["g0"] == 0.6 and got["g1"] == 0.9 and got["new"] == 0.2 and "g2" not in got
+    everything = store.read("odds")
+    store.upsert("odds", rows(), gone=everything.where("game_id <> 'new'"))
+    assert [r.game_id for r in store.read("odds").collect()] == ["new"]
