@@ -66,6 +66,14 @@ def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     return ~_c(a).eqNullSafe(_c(b))
 
 
+def source_path() -> Column:
+    """The path of the file that a row was read from, as it is named in the file system.
+
+    Spark gives it URL-encoded, where a plus sign stands for itself.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 _DAY_MICROS = 86_400_000_000
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faceoff.operators import features, games, model, normalize, odds, quality, ratings, records
-from faceoff.operators import rolling, stats
-from faceoff.plans import ingest, landing
+from faceoff.operators import features, forecasts, games, model, normalize, odds, quality, ratings, records
+from faceoff.operators import quote_times, rolling, stats, strength
+from faceoff.plans import daily_coverage, ingest, landing
 from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
 from faceoff.session import checkpoint_root, fresh_dir, materialize
@@ -594,3 +594,56 @@ def reconcile_team_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arbitrage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time spans in which backing both sides at the best prices would have paid for sure."""
     return odds.arbitrage_windows(_t(spark, tables_dir).odds)
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def season_title_odds(spark: SparkSession, tables_dir: str, season: str = "20252026") -> DataFrame:
+    """Expected wins and title chances of every team in the running season."""
+    t = _t(spark, tables_dir)
+    rows = schedules.scan_schedule_json(t.schedules)
+    return forecasts.season_title_odds(t.games, rows, t.team_directory, t.odds, season)
+
+
+def upcoming_game_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, learned home-win probability and consensus of every game still to play."""
+    t = _t(spark, tables_dir)
+    return forecasts.upcoming_game_forecasts(t.games, schedules.scan_schedule_json(t.schedules), t.odds)
+
+
+def calibrated_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bookmakers' consensus corrected for its bias in earlier seasons."""
+    t = _t(spark, tables_dir)
+    return forecasts.calibrated_consensus(t.games, t.odds)
+
+
+# ---------------------------------------------------------------- strength and timing
+
+
+def team_elo_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's Elo rating before and after each completed game."""
+    return strength.team_elo_history(_t(spark, tables_dir).games)
+
+
+def win_network_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's teams scored by whom they beat."""
+    return strength.win_network_scores(_t(spark, tables_dir).games)
+
+
+def market_price_at_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bookmaker quote beside the market price that stood at that moment."""
+    t = _t(spark, tables_dir)
+    return quote_times.market_price_at_quote(t.odds, t.market_odds)
+
+
+def quote_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments in which several bookmakers repriced one game."""
+    return quote_times.quote_bursts(_t(spark, tables_dir).odds)
+
+
+def rolling_games_quoted(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Distinct games each bookmaker quoted over the last `days` days, from stored daily summaries."""
+    store = daily_coverage.coverage_store(spark, fresh_dir(spark, "quoted-games"))
+    daily_coverage.add_quotes(store, _t(spark, tables_dir).odds)
+    return daily_coverage.rolling_games_quoted(store, days)

@@ -13,15 +13,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faceoff.plans.ingest import games_after_load, team_stats_after_load
 from faceoff.plans.store import TableStore
-from faceoff.schemas import SCHEDULES, TABLE_KEYS, TEAM_DIRECTORY
+from faceoff.schemas import SCHEDULES, TABLE_KEYS, TEAM_DIRECTORY, TEAM_SUMMARIES
+from faceoff.session import materialize
+from faceoff.sources.coverage import source_coverage
 from faceoff.sources.directory import read_directory_files
 from faceoff.sources.schedules import read_schedule_files
 from faceoff.sources.summaries import read_summary_files
 
 LOADED = ["games", "team_game_stats"]
+# What the last load expected and did not get, kept in the store beside the tables.
+GAPS = "landing_gaps"
+LANDING_GAPS = T.StructType([T.StructField(c, T.StringType()) for c in ("kind", "season", "item", "status")])
 
 
 def _has_files(spark: SparkSession, folder: str) -> bool:
@@ -34,7 +40,8 @@ def load_landing_folder(store: TableStore, landing_dir: str) -> DataFrame:
     """Load all landed files of `landing_dir` into `store` and report what changed.
 
     Absent, empty and unreadable files add nothing. A malformed row that the load
-    would keep fails the job before anything is written. Returns one row per
+    would keep fails the job before anything is written. Which expected files were
+    missing or unreadable is written to the store as `landing_gaps`. Returns one row per
     table and season: rows now stored, those inserted and those updated. Loading
     the same files again inserts and updates nothing.
     """
@@ -44,13 +51,18 @@ def load_landing_folder(store: TableStore, landing_dir: str) -> DataFrame:
         directory = read_directory_files(spark, f"{landing}/directory")
     schedules = spark.createDataFrame([], SCHEDULES)
     if _has_files(spark, f"{landing}/schedules"):
-        schedules = read_schedule_files(spark, landing)
+        # Documents are parsed once, for the load and for the report on what is missing.
+        schedules = materialize(read_schedule_files(spark, landing), "landed-schedules")
     store.create_tables()
     # Versions are never changed, so these still read the old rows after the write.
     before = {name: store.read(name) for name in LOADED}
     after = {"games": games_after_load(store, schedules, directory)}
+    summaries = spark.createDataFrame([], TEAM_SUMMARIES)
     if _has_files(spark, f"{landing}/summaries"):
-        after["team_game_stats"] = team_stats_after_load(store, read_summary_files(spark, landing))
+        summaries = read_summary_files(spark, landing)
+        after["team_game_stats"] = team_stats_after_load(store, summaries)
+    store.schemas[GAPS] = LANDING_GAPS
+    after[GAPS] = source_coverage(directory, schedules, summaries)
     store.write_all(after)
     reports = [changes_by_season(name, before[name], store.read(name)) for name in LOADED]
     return reports[0].unionByName(reports[1])

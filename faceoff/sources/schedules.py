@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faceoff.functions.columns import source_path
 from faceoff.schemas import SCHEDULE_DOCUMENT
 
 _CORRUPT = "_corrupt_record"
@@ -34,7 +35,7 @@ def read_schedule_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .json(f"{landing_dir.rstrip('/')}/schedules")
     )
-    path = F.col("_metadata.file_path")
+    path = source_path()
     half_parsed = F.col(_CORRUPT).isNotNull() & F.col("games").isNotNull()
     games = F.when(
         half_parsed, F.raise_error(F.concat(F.lit("malformed schedule document: "), path))

@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faceoff.functions.columns import source_path
 from faceoff.schemas import SUMMARY_MEASURES
 
 SUMMARY_TEXT_COLUMNS = ["team", "situation", *SUMMARY_MEASURES]
@@ -33,7 +34,7 @@ def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
         .option("pathGlobFilter", "*.csv")
         .text(folder)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            source_path().alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
             "value",
@@ -56,7 +57,7 @@ def read_summary_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     lacks is null. file_row is the line's position in its file, from the split
     offset and the row order inside the split.
     """
-    path = F.col("_metadata.file_path")
+    path = source_path()
     lines = None
     for paths in _files_by_header(spark, f"{landing_dir.rstrip('/')}/summaries").values():
         raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)

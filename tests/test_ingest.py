@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import Row
 
 from faceoff.operators.normalize import games_batch, normalize_team_stats, team_stats_batch
+from faceoff import jobs
 from faceoff.plans import ingest
+from faceoff.plans import landing as landing_load
 from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import GAMES, ODDS, SCHEDULES, TEAM_DIRECTORY, TEAM_SUMMARIES
 from faceoff.sources.directory import read_directory_files, scan_team_directory
@@ -335,8 +337,6 @@ def test_run_ingestion_restarted_after_a_stop_matches_one_run(spark, tables_smal
 
 
 def test_landing_folder_loads_into_a_lasting_store(spark, tmp_path):
-    from faceoff import jobs
-
     landing, store_dir = Path(tmp_path) / "landing", str(tmp_path / "store")
     load = lambda: {(r.table_name, r.season): (r.rows, r.inserted, r.updated)
                     for r in jobs.load_landing_folder(spark, str(landing), store_dir).collect()}
@@ -365,3 +365,31 @@ def test_landing_folder_loads_into_a_lasting_store(spark, tmp_path):
     assert {r.game_id: r.home_score for r in TableStore(spark, store_dir).read("games").collect()} == stored
     land(f"{season}=AAA/x.json", json.dumps({"games": [game(1, home=("AAA", 5))]}))
     assert load()[("games", "20242025")] == (2, 0, 1)
+
+
+def test_landed_names_may_hold_blanks_and_any_letter(spark, tmp_path):
+    # Made-up files: a team code with a blank, a league and folders with other letters and signs.
+    landing, store_dir = tmp_path / "saison d'été + 100%" / "landing", str(tmp_path / "store")
+    directory = {"teams": [{"abbr": t, "full_name": t, "league": "Ligue É", "founded": 1900} for t in ("N Y", "BBB")]}
+    files = {
+        "directory/teams.json": json.dumps(directory),
+        "schedules/request_season=20242025/request_team=N Y/a.json": json.dumps({"games": [game(1, home=("N Y", 4), away=("BBB", 1))]}),
+        "schedules/request_season=20242025/request_team=BBB/a.json": json.dumps({"games": [game(1, home=("N Y", 0), away=("BBB", 1))]}),
+        "schedules/request_season=20232024/request_team=BBB/a.json": "<html>502</html>",
+        "summaries/request_season=20242025/ligue é_teams.csv": "team,situation,goalsFor,goalsAgainst,shotsOnGoalFor,shotsOnGoalAgainst,"
+        "corsiPercentage,xGoalsPercentage,highDangerShotsFor,highDangerShotsAgainst\nN Y,all,9,8,7,6,0.5,0.5,3,2\n",
+    }
+    for name, text in files.items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text(text)
+    for inserted in (1, 0):
+        report = jobs.load_landing_folder(spark, str(landing), store_dir).collect()
+        assert sorted((r.table_name, r.season, r.rows, r.inserted, r.updated) for r in report) == [
+            ("games", "20242025", 1, inserted, 0), ("team_game_stats", "20242025", 1, inserted, 0)]
+    store = TableStore(spark, store_dir, schemas={landing_load.GAPS: landing_load.LANDING_GAPS})
+    assert [r.home_score for r in store.read("games").collect()] == [4]  # the first directory team's copy
+    assert [r.game_id for r in store.read("team_game_stats").collect()] == ["20242025_N Y"]
+    gaps = {(r.kind, r.season, r.item): r.status for r in store.read(landing_load.GAPS).collect()}
+    assert gaps["schedule", "20232024", "BBB"] == "unreadable" and gaps["schedule", "20232024", "N Y"] == "missing"
+    assert gaps["summary", "20232024", "Ligue É"] == "missing"
+    assert not any(season == "20242025" for _, season, _ in gaps)
