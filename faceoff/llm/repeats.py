@@ -110,21 +110,22 @@ def _covered(size: int, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return np.cumsum(edges, dtype=np.int8) > 0
 
 
-def group_runs(
-    data: np.ndarray, ends: np.ndarray, chosen: np.ndarray, full: list[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of the `chosen` windows by GROUP_SEED; those with a key in `full` are cut anew by longer seeds.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # first window, number of windows, key
+
+
+def split_runs(data: np.ndarray, runs: Runs, full: np.ndarray, seed: int) -> tuple[Runs, Runs]:
+    """Cut the runs whose key is in `full` anew by `seed`; returns the others and the new ones.
 
-    `full` has the keys to split for each seed length in turn. A window's key
-    follows from its own bytes and `full`, so equal windows still meet.
+    A window's key follows from its own bytes and the keys that were full before,
+    so equal windows still meet. Only the text of the runs in question is hashed.
     """
-    runs = window_runs(data, ends, GROUP_SEED, chosen)
-    for seed, keys in zip(LONGER_SEEDS, full):
-        again = np.isin(runs[2], keys)
-        if again.any():
-            more = window_runs(data, ends, seed, _covered(len(data), runs[0][again], runs[1][again]))
-            runs = tuple(np.concatenate([old[~again], new]) for old, new in zip(runs, more))
-    return runs
+    again = np.isin(runs[2], full)
+    first, windows = runs[0][again], runs[1][again]
+    size = windows + WINDOW - 1
+    ends = np.cumsum(size)
+    at = np.repeat(first - (ends - size), size) + np.arange(size.sum())
+    new_first, new_windows, key = window_runs(data[at], ends, seed)
+    return tuple(r[~again] for r in runs), (at[new_first] if len(at) else new_first, new_windows, key)
 
 
 # ---------------------------------------------------------------- chunk files
@@ -184,12 +185,23 @@ def _by_chunk(chunks: DataFrame, rows: DataFrame, n: int) -> DataFrame:
 # ---------------------------------------------------------------- steps
 
 
+def _save_runs(path: str, name: str, runs: Runs) -> None:
+    first, windows, key = runs
+    _save(f"{path}.{name}", first=first.astype(np.uint32), windows=windows.astype(np.uint32), key=key)
+
+
+def _load_runs(path: str, name: str) -> Runs:
+    runs = _load(f"{path}.{name}")
+    return runs["first"].astype(np.int64), runs["windows"].astype(np.int64), runs["key"]
+
+
 def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct keys of each chunk, and whether several of its documents have them."""
     for batch in batches:
         for row in batch.to_pylist():
             chunk = _load(f"{row['path']}.text")
-            first, _, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
+            first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
+            _save_runs(row["path"], "all", (first, windows, key))
             doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
             by = np.argsort(key, kind="stable")
             key, doc = key[by], doc[by]
@@ -213,62 +225,72 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"key": key[shared[place]], "chunk": chunk[shared[place]]})
 
 
-def _choose_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write down which windows of the chunk other documents may have, by the keys that are shared."""
-    path, number, keys = None, 0, []
+def _full_here(data: np.ndarray, runs: Runs, least: int) -> pa.RecordBatch:
+    """(key, n): the keys under which a chunk has `least` or more different strings."""
+    first, windows, key = runs
+    _, place, count = np.unique(key, return_inverse=True, return_counts=True)
+    many = count[place] >= least
+    text, stops = data.tobytes() if many.any() else b"", (first + windows + WINDOW - 1)[many].tolist()
+    strings = {(k, text[a:b]) for k, a, b in zip(key[many].tolist(), first[many].tolist(), stops)}
+    found, counts = np.unique(np.array([k for k, _ in strings], np.int64), return_counts=True)
+    enough = counts >= least
+    return pa.RecordBatch.from_pydict({"key": found[enough], "n": counts[enough]})
+
+
+def _choose_windows(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Write down the runs by GROUP_SEED of the windows that other documents may have, by the keys that are shared."""
+    path, keys = None, []
     for batch in batches:
         if batch.num_rows and path is None:
-            path, number = batch.column("path")[0].as_py(), batch.column("chunk")[0].as_py()
+            path = batch.column("path")[0].as_py()
             batch = batch.slice(1)
         keys.append(batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64))
     if path is None:
         return
     chunk, shared = _load(f"{path}.text"), np.unique(np.concatenate(keys))
-    first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
+    first, windows, key = _load_runs(path, "all")
     kept = np.isin(key, shared)
-    _save(f"{path}.chosen", bits=np.packbits(_covered(len(chunk["data"]), first[kept], windows[kept])))
-    yield pa.RecordBatch.from_pydict({"chunk": pa.array([number], pa.int32()), "path": [path]})
+    runs = window_runs(chunk["data"], chunk["ends"], GROUP_SEED, _covered(len(chunk["data"]), first[kept], windows[kept]))
+    _save_runs(path, "runs-0", runs)
+    yield _full_here(chunk["data"], runs, least)
 
 
-def _chosen_runs(path: str, full: list[np.ndarray]) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A chunk and the runs of its chosen windows."""
-    chunk = _load(f"{path}.text")
-    chosen = np.unpackbits(_load(f"{path}.chosen")["bits"], count=len(chunk["data"]) + 1).astype(bool)
-    return chunk, group_runs(chunk["data"], chunk["ends"], chosen, full)
+def split_full_keys(chunks: DataFrame, n: int, counted: DataFrame, strings_per_key: int) -> int:
+    """Split the keys that more than `strings_per_key` different strings may have, by one longer seed after the other.
 
-
-def full_keys(chunks: DataFrame, n: int, strings_per_key: int) -> list[np.ndarray]:
-    """For each seed length in turn, the keys that more than `strings_per_key` different strings may have.
-
-    A chunk only reports keys with so many strings that all `n` chunks together
-    can't hide more than half of the limit; the other half is counted.
+    `counted` has what the chunks report about their runs so far. A chunk only
+    reports keys with so many strings that all `n` chunks together can't hide more
+    than half of the limit; the other half is counted. Returns how often runs were
+    split, which names the files that hold the last ones.
     """
-    least = max(1, strings_per_key // (2 * max(1, n)))
-    full: list[np.ndarray] = []
-    for _ in LONGER_SEEDS:
+    for step, seed in enumerate(LONGER_SEEDS):
+        total = counted.groupBy("key").agg(F.sum("n").alias("n"))
+        full = np.array([r.key for r in total.where(F.col("n") > strings_per_key // 2).collect()], np.int64)
+        if not len(full):
+            return step
 
-        def count(batches: Iterable[pa.RecordBatch], full=tuple(full)) -> Iterator[pa.RecordBatch]:
+        def split(batches: Iterable[pa.RecordBatch], step=step, seed=seed, full=full) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for path in batch.column("path").to_pylist():
-                    chunk, (first, windows, key) = _chosen_runs(path, full)
-                    _, place, runs = np.unique(key, return_inverse=True, return_counts=True)
-                    many = runs[place] >= least
-                    data = chunk["data"].tobytes()
-                    stops = (first + windows + WINDOW - 1)[many].tolist()
-                    strings = {(k, data[a:b]) for k, a, b in zip(key[many].tolist(), first[many].tolist(), stops)}
-                    found, counts = np.unique(np.array([k for k, _ in strings], np.int64), return_counts=True)
-                    enough = counts >= least
-                    yield pa.RecordBatch.from_pydict({"key": found[enough], "n": counts[enough]})
-
-        counted = spread(chunks, "chunk").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        keys = [r.key for r in counted.where(F.col("n") > strings_per_key // 2).select("key").collect()]
-        if not keys:
-            break
-        full.append(np.array(keys, np.int64))
-    return full
-
-
-def _chunk_strings(batches: Iterable[pa.RecordBatch], full: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+                    data = _load(f"{path}.text")["data"]
+                    rest, new = split_runs(data, _load_runs(path, f"runs-{step}"), full, seed)
+                    _save_runs(path, f"runs-{step + 1}", tuple(map(np.concatenate, zip(rest, new))))
+                    yield _full_here(data, new, _least(n, strings_per_key))
+
+        counted = materialize(_one_by_one(chunks, n).mapInArrow(split, "key long, n long"), "full-keys")
+    return len(LONGER_SEEDS)
+
+
+def _least(n: int, strings_per_key: int) -> int:
+    return max(1, strings_per_key // (2 * max(1, n)))
+
+
+def _one_by_one(chunks: DataFrame, n: int) -> DataFrame:
+    """Every chunk in a task of its own."""
+    return chunks.repartitionById(max(1, n), F.col("chunk"))
+
+
+def _chunk_strings(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     """The distinct texts of runs that other documents may have, each with its smallest doc_id.
 
     What the chunk needs later to read the answer is written next to its text:
@@ -277,11 +299,11 @@ def _chunk_strings(batches: Iterable[pa.RecordBatch], full: list[np.ndarray]) ->
     """
     for batch in batches:
         for row in batch.to_pylist():
-            yield from _strings_of(row["path"], row["chunk"], full)
+            yield from _strings_of(row["path"], row["chunk"], step)
 
 
-def _strings_of(path: str, number: int, full: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    chunk, (first, windows, key) = _chosen_runs(path, full)
+def _strings_of(path: str, number: int, step: int) -> Iterator[pa.RecordBatch]:
+    chunk, (first, windows, key) = _load(f"{path}.text"), _load_runs(path, f"runs-{step}")
     doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
     data, known = chunk["data"].tobytes(), {}
     stops = (first + windows + WINDOW - 1).tolist()
@@ -463,12 +485,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     chunks = write_chunks(docs)
     n = chunks.count()
-    keys = spread(chunks, "chunk").mapInArrow(_chunk_keys, "key long, chunk int, several boolean")
+    keys = _one_by_one(chunks, n).mapInArrow(_chunk_keys, "key long, chunk int, several boolean")
     shared = spread(keys, "key").mapInArrow(_shared_keys, "key long, chunk int")
-    chosen = materialize(_by_chunk(chunks, shared, n).mapInArrow(_choose_windows, "chunk int, path string"), "chosen-windows")
-    full = docs.sparkSession.sparkContext.broadcast(full_keys(chosen, n, STRINGS_PER_KEY))
-    strings = spread(chosen, "chunk").mapInArrow(
-        lambda batches: _chunk_strings(batches, full.value), "key long, string binary, doc_id long, chunk int, text int"
+    least = _least(n, STRINGS_PER_KEY)
+    counted = materialize(
+        _by_chunk(chunks, shared, n).mapInArrow(lambda batches: _choose_windows(batches, least), "key long, n long"), "full-keys"
+    )
+    step = split_full_keys(chunks, n, counted, STRINGS_PER_KEY)
+    strings = _one_by_one(chunks, n).mapInArrow(
+        lambda batches: _chunk_strings(batches, step), "key long, string binary, doc_id long, chunk int, text int"
     )
     answers = materialize(
         spread(strings, "key").mapInArrow(_earlier_windows, "chunk int, text int, bits binary"), "repeat-answers"
