@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from faceoff.llm.ranges import spread
 from faceoff.llm.shared_files import committed_file, open_input
 from faceoff.llm.suffix_array import suffix_array
-from faceoff.session import fresh_dir, materialize
+from faceoff.session import fresh_dir, materialize, remove_own_folder
 
 WINDOW = 50
 FILTER_SEED = 24
@@ -185,14 +185,20 @@ def _by_chunk(chunks: DataFrame, rows: DataFrame, n: int) -> DataFrame:
 # ---------------------------------------------------------------- steps
 
 
-def _save_runs(path: str, name: str, runs: Runs) -> None:
+def _runs_folder(path: str, step: int) -> str:
+    """Where the runs of all chunks lie after `step` splits; `path` is any chunk's."""
+    return f"{path.rpartition('/')[0]}/runs-{step}"
+
+
+def _save_runs(path: str, step: int, runs: Runs) -> None:
     first, windows, key = runs
-    _save(f"{path}.{name}", first=first.astype(np.uint32), windows=windows.astype(np.uint32), key=key)
+    name = path.rpartition("/")[2]
+    _save(f"{_runs_folder(path, step)}/{name}", step=np.diff(first, prepend=0).astype(np.int32), windows=windows.astype(np.uint32), key=key)
 
 
-def _load_runs(path: str, name: str) -> Runs:
-    runs = _load(f"{path}.{name}")
-    return runs["first"].astype(np.int64), runs["windows"].astype(np.int64), runs["key"]
+def _load_runs(path: str, step: int) -> Runs:
+    runs = _load(f"{_runs_folder(path, step)}/{path.rpartition('/')[2]}")
+    return np.cumsum(runs["step"], dtype=np.int64), runs["windows"].astype(np.int64), runs["key"]
 
 
 def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +206,7 @@ def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             chunk = _load(f"{row['path']}.text")
-            first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
-            _save_runs(row["path"], "all", (first, windows, key))
+            first, _, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
             doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
             by = np.argsort(key, kind="stable")
             key, doc = key[by], doc[by]
@@ -248,10 +253,11 @@ def _choose_windows(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[p
     if path is None:
         return
     chunk, shared = _load(f"{path}.text"), np.unique(np.concatenate(keys))
-    first, windows, key = _load_runs(path, "all")
+    # Hashing again is cheaper than keeping every chunk's runs on disk.
+    first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
     kept = np.isin(key, shared)
     runs = window_runs(chunk["data"], chunk["ends"], GROUP_SEED, _covered(len(chunk["data"]), first[kept], windows[kept]))
-    _save_runs(path, "runs-0", runs)
+    _save_runs(path, 0, runs)
     yield _full_here(chunk["data"], runs, least)
 
 
@@ -273,11 +279,12 @@ def split_full_keys(chunks: DataFrame, n: int, counted: DataFrame, strings_per_k
             for batch in batches:
                 for path in batch.column("path").to_pylist():
                     data = _load(f"{path}.text")["data"]
-                    rest, new = split_runs(data, _load_runs(path, f"runs-{step}"), full, seed)
-                    _save_runs(path, f"runs-{step + 1}", tuple(map(np.concatenate, zip(rest, new))))
+                    rest, new = split_runs(data, _load_runs(path, step), full, seed)
+                    _save_runs(path, step + 1, tuple(map(np.concatenate, zip(rest, new))))
                     yield _full_here(data, new, _least(n, strings_per_key))
 
         counted = materialize(_one_by_one(chunks, n).mapInArrow(split, "key long, n long"), "full-keys")
+        remove_own_folder(chunks.sparkSession, _runs_folder(chunks.first().path, step))
     return len(LONGER_SEEDS)
 
 
@@ -303,7 +310,7 @@ def _chunk_strings(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.
 
 
 def _strings_of(path: str, number: int, step: int) -> Iterator[pa.RecordBatch]:
-    chunk, (first, windows, key) = _load(f"{path}.text"), _load_runs(path, f"runs-{step}")
+    chunk, (first, windows, key) = _load(f"{path}.text"), _load_runs(path, step)
     doc = chunk["ids"][np.searchsorted(chunk["ends"], first, "right")]
     data, known = chunk["data"].tobytes(), {}
     stops = (first + windows + WINDOW - 1).tolist()
