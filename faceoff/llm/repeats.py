@@ -38,7 +38,7 @@ GROUP_SEED = 12
 LONGER_SEEDS = (24, 36, WINDOW)
 STRINGS_PER_KEY = 20_000
 CHUNK_BYTES = 24 << 20
-PIECE = 1 << 20
+PIECE = 1 << 16  # what is hashed at once stays in the processor's cache
 SORTED_AT_ONCE = 1 << 20
 NO_ID = 2**63 - 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -75,57 +75,54 @@ def _lowest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - size)], values[n - size :]) if n > size else values
 
 
-def window_runs(
-    data: np.ndarray, ends: np.ndarray, seed: int, chosen: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(data: np.ndarray, ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and key of all runs in texts that end at `ends`.
 
-    Windows lie inside one text; `chosen` says which of them to take. A run may be cut anywhere, so long texts are
+    Windows lie inside one text. A run may be cut anywhere, so long texts are
     worked through piece by piece.
     """
     found = []
     for a in range(0, len(data) - WINDOW + 1, PIECE):
         part = data[a : a + PIECE + WINDOW - 1]
         key = _lowest(window_hashes(part, seed), WINDOW - seed + 1)
-        at = a + np.arange(len(key))
-        text = np.searchsorted(ends, at, "right")
-        inside = at + WINDOW <= ends[text]
-        if chosen is not None:
-            inside &= chosen[at]
+        inside = np.ones(len(key), bool)
+        for end in ends[np.searchsorted(ends, a, "right") : np.searchsorted(ends, a + len(part))].tolist():
+            inside[max(0, end - WINDOW + 1 - a) : end - a] = False  # these windows reach over it
         new = np.ones(len(key) + 1, bool)
-        new[1:-1] = (key[1:] != key[:-1]) | (inside[1:] != inside[:-1]) | (text[1:] != text[:-1])
+        new[1:-1] = (key[1:] != key[:-1]) | (inside[1:] != inside[:-1])
         edges = np.flatnonzero(new)
         first = edges[:-1][inside[edges[:-1]]]
-        found.append((at[first], np.diff(edges)[inside[edges[:-1]]], key[first].view(np.int64)))
+        found.append((a + first, np.diff(edges)[inside[edges[:-1]]], key[first].view(np.int64)))
     if not found:
         return (np.empty(0, np.int64),) * 3
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _covered(size: int, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Which of `size` windows lie in the given runs, which don't overlap."""
-    edges = np.zeros(size + 1, np.int8)
-    np.add.at(edges, first, 1)
-    np.subtract.at(edges, first + windows, 1)
-    return np.cumsum(edges, dtype=np.int8) > 0
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # first window, number of windows, key
 
 
-Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # first window, number of windows, key
+def runs_within(data: np.ndarray, first: np.ndarray, windows: np.ndarray, seed: int) -> Runs:
+    """The runs by `seed` of some windows only, given as runs in rising order; no other text is hashed."""
+    if not len(first):
+        return (np.empty(0, np.int64),) * 3
+    opens = np.concatenate([[True], first[1:] != first[:-1] + windows[:-1]])
+    first, windows = first[opens], np.add.reduceat(windows, np.flatnonzero(opens))
+    size = windows + WINDOW - 1
+    ends = np.cumsum(size)
+    at = np.repeat(first - (ends - size), size) + np.arange(ends[-1])
+    new_first, new_windows, key = window_runs(data[at], ends, seed)
+    return at[new_first], new_windows, key
 
 
 def split_runs(data: np.ndarray, runs: Runs, full: np.ndarray, seed: int) -> tuple[Runs, Runs]:
     """Cut the runs whose key is in `full` anew by `seed`; returns the others and the new ones.
 
     A window's key follows from its own bytes and the keys that were full before,
-    so equal windows still meet. Only the text of the runs in question is hashed.
+    so equal windows still meet.
     """
     again = np.isin(runs[2], full)
-    first, windows = runs[0][again], runs[1][again]
-    size = windows + WINDOW - 1
-    ends = np.cumsum(size)
-    at = np.repeat(first - (ends - size), size) + np.arange(size.sum())
-    new_first, new_windows, key = window_runs(data[at], ends, seed)
-    return tuple(r[~again] for r in runs), (at[new_first] if len(at) else new_first, new_windows, key)
+    by = np.argsort(runs[0][again], kind="stable")
+    return tuple(r[~again] for r in runs), runs_within(data, runs[0][again][by], runs[1][again][by], seed)
 
 
 # ---------------------------------------------------------------- chunk files
@@ -201,8 +198,8 @@ def _load_runs(path: str, step: int) -> Runs:
     return np.cumsum(runs["step"], dtype=np.int64), runs["windows"].astype(np.int64), runs["key"]
 
 
-def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct keys of each chunk, and whether several of its documents have them."""
+def _chunk_keys(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each chunk, and whether several of its documents have them, dealt into `parts`."""
     for batch in batches:
         for row in batch.to_pylist():
             chunk = _load(f"{row['path']}.text")
@@ -212,22 +209,36 @@ def _chunk_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key, doc = key[by], doc[by]
             at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else by
             several = np.minimum.reduceat(doc, at) != np.maximum.reduceat(doc, at) if len(at) else at > 0
-            for i in range(0, len(at), 1 << 16):
-                part = slice(i, i + (1 << 16))
-                yield pa.RecordBatch.from_pydict(
-                    {"key": key[at[part]], "chunk": np.full(len(at[part]), row["chunk"], np.int32), "several": several[part]}
-                )
+            part = key[at] % parts
+            by = np.argsort(part, kind="stable")
+            bounds = np.searchsorted(part[by], np.arange(parts + 1))
+            cut = lambda values: pa.array([values[by][i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_pydict(
+                {"part": np.arange(parts, dtype=np.int32), "chunk": np.full(parts, row["chunk"], np.int32),
+                 "key": cut(key[at]), "several": cut(several)}
+            )
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all keys that hash to this task, those that more than one document has."""
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is None or not len(table):
+    """Of all keys in this task's part, those that more than one document has, for each chunk."""
+    chunks, keys, flags = [], [], []
+    for batch in batches:
+        chunks += batch.column("chunk").to_pylist()
+        keys += [np.frombuffer(b, np.int64) for b in batch.column("key").to_pylist()]
+        flags += [np.frombuffer(b, bool) for b in batch.column("several").to_pylist()]
+    if not keys:
         return
-    key, chunk, several = (table.column(c).to_numpy() for c in ("key", "chunk", "several"))
-    _, place, count = np.unique(key, return_inverse=True, return_counts=True)
-    shared = (count > 1) | (np.bincount(place, several) > 0)
-    yield pa.RecordBatch.from_pydict({"key": key[shared[place]], "chunk": chunk[shared[place]]})
+    key, ends = np.concatenate(keys), np.cumsum([len(k) for k in keys])
+    several = np.concatenate(flags)
+    by = np.argsort(key)
+    key = key[by]
+    same = key[1:] == key[:-1]
+    shared = np.zeros(len(key), bool)
+    shared[by[1:][same]] = shared[by[:-1][same]] = True
+    shared |= several
+    for chunk, own, end in zip(chunks, keys, ends.tolist()):
+        found = own[shared[end - len(own) : end]]
+        yield pa.RecordBatch.from_pydict({"key": pa.array([found.tobytes()], pa.binary()), "chunk": pa.array([chunk], pa.int32())})
 
 
 def _full_here(data: np.ndarray, runs: Runs, least: int) -> pa.RecordBatch:
@@ -244,19 +255,19 @@ def _full_here(data: np.ndarray, runs: Runs, least: int) -> pa.RecordBatch:
 
 def _choose_windows(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Write down the runs by GROUP_SEED of the windows that other documents may have, by the keys that are shared."""
-    path, keys = None, []
+    path, keys = None, [np.empty(0, np.int64)]
     for batch in batches:
         if batch.num_rows and path is None:
             path = batch.column("path")[0].as_py()
             batch = batch.slice(1)
-        keys.append(batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64))
+        keys += [np.frombuffer(b, np.int64) for b in batch.column("key").to_pylist()]
     if path is None:
         return
-    chunk, shared = _load(f"{path}.text"), np.unique(np.concatenate(keys))
+    chunk, shared = _load(f"{path}.text"), np.concatenate(keys)
     # Hashing again is cheaper than keeping every chunk's runs on disk.
     first, windows, key = window_runs(chunk["data"], chunk["ends"], FILTER_SEED)
     kept = np.isin(key, shared)
-    runs = window_runs(chunk["data"], chunk["ends"], GROUP_SEED, _covered(len(chunk["data"]), first[kept], windows[kept]))
+    runs = runs_within(chunk["data"], first[kept], windows[kept], GROUP_SEED)
     _save_runs(path, 0, runs)
     yield _full_here(chunk["data"], runs, least)
 
@@ -492,8 +503,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     chunks = write_chunks(docs)
     n = chunks.count()
-    keys = _one_by_one(chunks, n).mapInArrow(_chunk_keys, "key long, chunk int, several boolean")
-    shared = spread(keys, "key").mapInArrow(_shared_keys, "key long, chunk int")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _one_by_one(chunks, n).mapInArrow(
+        lambda batches: _chunk_keys(batches, parts), "part int, chunk int, key binary, several binary"
+    )
+    shared = keys.repartitionById(parts, F.col("part")).mapInArrow(_shared_keys, "key binary, chunk int")
     least = _least(n, STRINGS_PER_KEY)
     counted = materialize(
         _by_chunk(chunks, shared, n).mapInArrow(lambda batches: _choose_windows(batches, least), "key long, n long"), "full-keys"
