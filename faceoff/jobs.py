@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faceoff.operators import features, forecasts, games, model, normalize, odds, quality, ratings, records
-from faceoff.operators import quote_times, rolling, stats, strength
+from faceoff.operators import pregame, quote_times, rolling, stats, strength
 from faceoff.plans import daily_coverage, ingest, landing
 from faceoff.plans.store import TableStore, delete_games, insert_checked, upsert_rows
 from faceoff.schemas import HISTORICAL_SEASONS, SCHEDULE_SEASONS, STORED_TABLES, TABLE_KEYS
@@ -647,3 +647,12 @@ def rolling_games_quoted(spark: SparkSession, tables_dir: str, days: int = 30) -
     store = daily_coverage.coverage_store(spark, fresh_dir(spark, "quoted-games"))
     daily_coverage.add_quotes(store, _t(spark, tables_dir).odds)
     return daily_coverage.rolling_games_quoted(store, days)
+
+
+def pregame_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What was known before each completed game, written by season for training jobs; the table read back."""
+    t = _t(spark, tables_dir)
+    table = pregame.pregame_feature_table(t.games, t.team_game_stats, t.team_directory, t.odds, t.market_odds)
+    out_dir = out_dir or fresh_dir(spark, "pregame-features")
+    table.write.partitionBy("season").mode("overwrite").parquet(out_dir)
+    return spark.read.schema(table.schema).parquet(out_dir).select(*table.columns)

@@ -14,6 +14,7 @@ from faceoff.functions.asof import with_last_change
 from faceoff.functions.columns import parse_game_date
 from faceoff.operators.games import completed, completed_games, team_game_log
 from faceoff.operators.odds import consensus_odds, latest_odds
+from faceoff.operators.pregame import closing_share
 from faceoff.operators.records import team_season_records
 from faceoff.operators.rolling import DEFAULT_BUCKET_DAYS, ROLLING_COLUMNS, carried_history, matchup_rolling_form
 from faceoff.schemas import DEFAULT_ROLLING_WINDOW
@@ -195,17 +196,9 @@ def upcoming_game_forecasts(
 
 
 def pregame_book_prob(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """(game_id, season, home_win, book_home_prob) of completed games that bookmakers priced before their date.
-
-    Each bookmaker's last quote from before the date counts, without its margin.
-    """
-    g = completed_games(games).select("game_id", "season", "date", "home_win")
-    early = odds.join(g.select("game_id", "date"), "game_id").where(F.col("fetched_at") < F.col("date").cast("timestamp_ntz"))
-    total = F.col("home_implied_prob") + F.col("away_implied_prob")
-    means = (
-        latest_odds(early).where(total > 0).groupBy("game_id").agg(F.avg(F.col("home_implied_prob") / total).alias("book_home_prob"))
-    )
-    return g.drop("date").join(means, "game_id")
+    """(game_id, season, home_win, book_home_prob) of completed games that bookmakers priced before their date."""
+    means = closing_share(games, latest_odds, odds, "home_implied_prob", "away_implied_prob", "book_home_prob")
+    return completed_games(games).select("game_id", "season", "home_win").join(means, "game_id")
 
 
 def calibrated_consensus(games: DataFrame, odds: DataFrame) -> DataFrame:

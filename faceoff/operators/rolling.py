@@ -68,20 +68,21 @@ def carried_history(log: DataFrame, window: int, bucket_days: int) -> DataFrame:
     the next one only, and never more than `window` buckets.
     """
     rows = log.withColumn("_bucket", _bucket(bucket_days))
-    last_first = Window.partitionBy("team", "_bucket").orderBy(*[F.col(c).desc() for c in _LOG_ORDER])
-    tails = rows.withColumn("_rn", F.row_number().over(last_first)).where(F.col("_rn") <= window)
-    by_date = Window.partitionBy("team").orderBy("_bucket")
-    sizes = rows.groupBy("team", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn(
-        "_through", F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    later = F.struct(F.col("_bucket").alias("bucket"), (F.col("_through") - F.col("_n")).alias("before"))
-    sizes = sizes.select(
-        "team", "_bucket", "_through", F.collect_list(later).over(by_date.rowsBetween(1, window)).alias("_later")
+    own = Window.partitionBy("team", "_bucket")
+    last_first = F.row_number().over(own.orderBy(*[F.col(c).desc() for c in _LOG_ORDER]))
+    tails = rows.select("*", last_first.alias("_rn"), F.count(F.lit(1)).over(own).alias("_n")).where(F.col("_rn") <= window)
+    # The first row of each bucket's tail stands for the bucket.
+    in_order = Window.partitionBy("team").orderBy("_bucket", "_rn")
+    size = F.when(F.col("_rn") == 1, F.col("_n"))
+    tails = tails.withColumn("_through", F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    later = F.when(
+        F.col("_rn") == 1, F.struct(F.col("_bucket").alias("bucket"), (F.col("_through") - F.col("_n")).alias("before"))
     )
+    # The next `window` buckets start within this many tail rows.
+    next_buckets = F.collect_list(later).over(in_order.rowsBetween(1, window * (window + 1)))
     needed = F.filter("_later", lambda b: b["before"] - F.col("_through") + F.col("_rn") <= window)
     carry = (
-        tails.join(sizes, ["team", "_bucket"])
+        tails.withColumn("_later", next_buckets)
         .select(*log.columns, F.explode(needed).alias("_to"))
         .select(*log.columns, F.col("_to.bucket").alias("_bucket"), F.lit(True).alias("_carry"))
     )

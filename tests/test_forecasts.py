@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from faceoff import jobs
-from faceoff.operators import forecasts
+from pyspark.sql import functions as F
+
+from faceoff.operators import forecasts, pregame
+from faceoff.operators import stats as stats_operators
 from faceoff.schemas import GAMES, ODDS, TEAM_DIRECTORY
 from faceoff.sources.schedules import scan_schedule_json
 from faceoff.sources.tables import Tables
@@ -111,3 +114,29 @@ def test_calibration_is_the_best_monotone_fit_of_earlier_seasons(spark, tables_s
         fit = [max(min(mean(i, j) for j in range(k + 1, len(at) + 1)) for i in range(k + 1)) for k in range(len(at))]
         for r in (r for r in got if r.season == season):
             assert r.trained_games == n[-1] and r.calibrated_prob == pytest.approx(np.interp(r.consensus_prob, at, fit))
+
+
+def test_pregame_table_knows_nothing_from_the_game_date_on(spark, tables_sf001, tmp_path):
+    t = Tables(spark, tables_sf001)
+    table = {r.game_id: r for r in jobs.pregame_feature_table(spark, tables_sf001, str(tmp_path / "by-season")).collect()}
+    assert (tmp_path / "by-season" / "season=20242025").is_dir()
+    games = {g.game_id: g for g in t.games.where("home_win is not null").collect()}
+    assert set(table) == set(games) and all(r.home_win == games[i].home_win for i, r in table.items())
+    cut = sorted(g.date for g in games.values())[len(games) // 2]
+    # Made-up changes: every result and price from a date on is turned around.
+    turn = F.col("date") >= F.lit(cut)
+    changed = t.games.withColumn("home_win", F.when(turn, ~F.col("home_win")).otherwise(F.col("home_win"))).withColumn(
+        "home_score", F.when(turn, F.col("home_score") + 5).otherwise(F.col("home_score")))
+    odds = t.odds.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
+    markets = t.market_odds.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
+    again = pregame.pregame_feature_table(changed, t.team_game_stats, t.team_directory, odds, markets)
+    same = [c for c in again.columns if c != "home_win"]
+    checked = 0
+    for r in again.where(F.col("date") <= F.lit(cut)).collect():
+        assert [r[c] for c in same] == [table[r.game_id][c] for c in same]
+        checked += r.home_last_season_cf_pct is not None and r.book_home_prob is not None and r.market_home_prob is not None
+    assert checked > 10
+    stats = {(s.season, s.team): s for s in stats_operators.reconcile_team_codes(t.team_game_stats, t.team_directory).collect()}
+    for r in table.values():
+        before = stats.get((f"{int(r.season[:4]) - 1}{r.season[:4]}", r.away_team))
+        assert r.away_last_season_xgf_pct == (before.xgf_pct if before else None)

@@ -6,9 +6,6 @@ import io
 import pytest
 
 from faceoff import jobs
-from faceoff.operators import rolling
-from faceoff.operators.games import team_game_log
-from faceoff.sources.tables import Tables
 
 READ_ONLY_JOBS = [
     "completed_games", "team_game_log", "games_for_team", "lookup_game", "all_teams",
@@ -46,11 +43,10 @@ def test_no_python_evaluation_in_plan(spark, tables_small, name):
         assert node not in plan, f"{name} evaluates Python: {node}"
 
 
-def test_rolling_form_sorts_and_shuffles_once(spark, tables_small):
-    log = team_game_log(Tables(spark, tables_small).games)
-    plan = plan_text(rolling._form_over(log, ["team"], 10))
-    assert plan.count("Exchange (") == 1
-    assert plan.count("Sort (") == 1
+def test_rolling_form_reads_the_games_for_rows_and_for_tails_only(spark, tables_small):
+    plan = jobs.rolling_team_form(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, tables_small):
