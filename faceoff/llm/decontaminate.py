@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faceoff.llm.rows import numbered
 from faceoff.llm.words import split_words
 
 SHINGLE_WORDS = 5
@@ -239,6 +240,7 @@ def contaminated(
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The rows of `docs` in which no item is found."""
-    found = contaminated(docs, items, **settings).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs.doc_id == found["_found"], "left_anti")
+    """The rows of `docs` in which no item is found, whether or not they have a doc_id of their own."""
+    rows, row = numbered(docs)
+    found = contaminated(rows.select(F.col(row).alias("doc_id"), "text"), items, **settings)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)

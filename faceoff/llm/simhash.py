@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from faceoff.llm.graph import connected_components
+from faceoff.llm.rows import numbered
 from faceoff.session import materialize
 
 HASH_SEED = 42
@@ -127,10 +128,14 @@ def near_duplicates(
 
 
 def first_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """`docs` without near copies: of each component the document with the smallest doc_id.
+    """`docs` without near copies: one row of each component, the one with the smallest doc_id.
 
-    Rows without a doc_id stay where their component has no other document.
+    Rows without a doc_id come last, so one of them stays only where its component
+    has no other document. Of rows that repeat a doc_id one stays.
     """
-    kept = near_duplicates(docs, **settings).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "_kept")
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_kept"]), "left_semi")
+    rows, row = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), **settings)
+    ids = rows.select(F.col(row).alias("_place"), F.col("doc_id").alias("_id"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_place")).alias("first")
+    kept = groups.join(ids, groups.doc_id == ids["_place"]).groupBy("component_id").agg(first)
+    return rows.join(kept.select(F.col("first._place").alias(row)), row, "left_semi").select(*docs.columns)

@@ -36,11 +36,35 @@ def page_links(pages: DataFrame) -> DataFrame:
     found = pages.select("url", F.explode(F.array(
         F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)
     )).alias("target")).where("target <> '' and url is not null")
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    full = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(site, "target")
-    ).otherwise(F.col("target"))
-    return found.select("url", full.alias("target"))
+    plain = F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
+    return found.select("url", resolved(F.col("url"), plain).alias("target"))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """`target` as a browser follows it from the page `url`: relative links become whole ones."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)?", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(url_path(url), r"(?s)^(.*/)", 1)
+    whole = (
+        F.when(path == "", url_path(url))
+        .when(path.startswith("/"), path)
+        .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    )
+    steps = F.split(F.regexp_replace(whole, "^/", ""), "/")
+    up = lambda taken: F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(0)))
+    taken = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda taken, step: F.when(step == "..", up(taken)).when(step == ".", taken).otherwise(F.concat(taken, F.array(step))),
+    )
+    # A link that ends in a dot step leads to the folder itself.
+    taken = F.when(F.element_at(steps, -1).isin(".", ".."), F.concat(taken, F.array(F.lit("")))).otherwise(taken)
+    same_query = (path == "") & ~rest.startswith("?")
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .otherwise(F.concat(site, F.lit("/"), F.array_join(taken, "/"), F.when(same_query, query).otherwise(""), rest))
+    )
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -88,6 +88,14 @@ def test_question_and_answer_split(spark):
     assert got[1] == ("Only one", "") and got[2] == got[3] == ("", "") and got[4] == ("Ends here.\n", "")
 
 
+def test_leaks_without_an_id_are_removed(spark):
+    item = "what is the name of the river that runs through the town"
+    items = decontaminate.whole_items(spark.createDataFrame([(1, item)], "item_id long, text string"))
+    rows = [(None, f"so {item} then"), (None, "clean"), (4, "also clean"), (4, item)]
+    clean = decontaminate.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted(r.text for r in clean.collect()) == ["also clean", "clean"]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     some = spark.createDataFrame([(1, "a b", 0.0)], DOCS)

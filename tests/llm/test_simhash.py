@@ -82,5 +82,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns and kept.count() == groups
 
 
+def test_rows_are_dropped_one_by_one_with_or_without_ids(spark):
+    a, b, c = ("one two three four five", "six seven eight nine ten", "eleven twelve thirteen fourteen")
+    rows = [(None, a), (None, a), (None, b), (7, b), (3, b), (5, c), (5, c)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (3, b), (5, c)], key=str)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

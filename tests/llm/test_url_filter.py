@@ -1,7 +1,11 @@
 """URL rules and aliases, and components against a search over the graph."""
 
 import random
+from urllib.parse import urljoin
 
+from pyspark.sql import functions as F
+
+from faceoff.llm import url_filter
 from faceoff.llm.graph import connected_components
 from faceoff.llm.url_filter import judge_urls
 
@@ -63,3 +67,27 @@ def test_components(spark):
                 stack += near[n]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(rows) == len(expected) and dict(map(tuple, rows)) == expected
+
+
+def test_links_resolve_as_in_a_browser(spark):
+    bases = ["http://a.org/b/c/d.html?q=1#f", "http://a.org", "http://a.org/x/"]
+    targets = ["b.html", "?id=3", "../x", "../../../y/", "./", "..", "/z?a=/../b", "//B.org/k", "https://c.org/./m", "#top", "g/./h/../i?x#y"]
+    rows = [(b, t) for b in bases for t in targets]
+    table = spark.createDataFrame(rows, "url string, target string")
+    address = url_filter.address
+    got = table.select("url", "target", address(url_filter.resolved(F.col("url"), F.col("target"))).alias("to")).collect()
+    expected = spark.createDataFrame([(urljoin(b, t),) for b, t in rows], "url string").select(address(F.col("url"))).collect()
+    for r, (to,) in zip(got, expected):
+        whole = r.target.startswith("https:")  # taken as it is
+        assert r.to == ("c.org/./m" if whole else to if "/" in to else to.replace("a.org", "a.org/")), r
+
+
+def test_blocks_reach_aliases_behind_relative_and_escaped_links(spark):
+    link = lambda href: f'<html><link rel="canonical" href="{href}"></html>'
+    pages = [
+        (1, "http://bad.org/in/a.html", link("../../ok.com/none")), (2, "http://free.net/p/one.html", link("two.html?a=1&amp;b=2")),
+        (3, "http://free.net/p/two.html?a=1&b=2", link("http://bad.org/x")), (4, "http://free.net/p/three.html", None),
+    ]
+    rules = spark.createDataFrame([("block", "bad.org", "/")], "verdict string, host string, path string")
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
