@@ -7,13 +7,11 @@ its own, so a replay after a stop replaces them instead of repeating them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faceoff.functions.columns import utc_instant, utc_wall_clock
 from faceoff.streaming.common import start
@@ -23,7 +21,6 @@ VALUE_ALERTS = (
     "game_id string, side string, bookmaker string, source string, book_prob double, market_prob double, "
     "book_fetched_at timestamp_ntz, market_fetched_at timestamp_ntz"
 )
-HOUR = 3_600_000_000  # microseconds
 
 
 def batch_folders(folder: str) -> Callable[[DataFrame, int], None]:
@@ -49,7 +46,7 @@ def _on_time(quotes: DataFrame, lateness_hours: int) -> DataFrame:
 def silences(times: Iterable[int], known_until: int, silence: int, start_at: int) -> tuple[list[int], list[int]]:
     """Quote times after which nothing came for `silence` before the game's start, and those still open.
 
-    Everything up to `known_until` has arrived, so times that old are settled.
+    This is the rule of the alerts for the quotes of one bookmaker and game. Everything up to `known_until` has arrived, so times that old are settled.
     """
     times, alerts = sorted(set(times)), []
     open_ = [t for t in times if t + silence > known_until]
@@ -71,49 +68,26 @@ def start_silence_alerts_stream(
 ) -> StreamingQuery:
     """Alert when a bookmaker has not quoted a game for `silence_hours`, and the game has not started.
 
-    `starts` has game_id and start_at; games without a start raise no alerts. State
-    holds a bookmaker's recent quote times for a game, and a timer that ends the
-    wait. Time is that of the newest quote of any game, also of a row with
-    nothing but fetched_at, which a feed may send as a sign of life.
+    `starts` has game_id and start_at; games without a start raise no alerts. A
+    bookmaker's quotes of a game form a session that ends once `silence_hours`
+    pass without another; state holds the open sessions. Time is that of the
+    newest quote of any game, also of a row with nothing but fetched_at, which a
+    feed may send as a sign of life.
     """
-    silence = silence_hours * HOUR
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, start_at = state.get if state.exists else ([], None)
-        times = list(times)
-        for frame in frames:
-            usable = frame[frame["start_at"].notna()]
-            if len(usable):
-                start_at = int(usable["start_at"].iloc[0])
-                times += [int(t) for t in usable["at"] if t < start_at]
-        if None in key or pd.isna(key[0]) or pd.isna(key[1]) or start_at is None:
-            return
-        known_until = max(0, state.getCurrentWatermarkMs()) * 1000
-        alerts, times = silences(times, known_until, silence, start_at)
-        if times:
-            state.update((times, start_at))
-            state.setTimeoutTimestamp(-(-(times[0] + silence) // 1000))
-        elif state.exists:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame({"game_id": key[0], "bookmaker": key[1], "last": alerts})
-
-    known = starts.where("start_at is not null").select("game_id", F.unix_micros(utc_instant("start_at")).alias("start_at"))
+    silence = F.expr(f"interval {silence_hours} hours")
+    known = starts.where("start_at is not null").select("game_id", utc_instant("start_at").alias("start_at"))
     # A left join, so that rows without a game still move the time on.
     timed = _on_time(quotes, lateness_hours).select("game_id", "bookmaker", "_event").join(known, "game_id", "left")
-    found = (
-        timed.withColumn("at", F.unix_micros("_event"))
-        .groupBy("game_id", "bookmaker")
-        .applyInPandasWithState(
-            follow, "game_id string, bookmaker string, last long", "times array<long>, start_at long", "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    # A quote exactly `silence_hours` later still continues a session. Spark leaves out rows with no gap.
+    awaited = F.col("bookmaker").isNotNull() & (F.col("_event") < F.col("start_at"))
+    gap = F.when(awaited, f"{silence_hours} hours 1 microsecond").otherwise("0 seconds")
+    sessions = timed.groupBy("game_id", "bookmaker", F.session_window("_event", gap)).agg(
+        F.max("_event").alias("last"), F.max("start_at").alias("start_at")
     )
-    moment = lambda micros: utc_wall_clock(F.timestamp_micros(micros))
-    alerts = found.select(
-        "game_id", "bookmaker", moment(F.col("last")).alias("last_quote_at"), moment(F.col("last") + silence).alias("alert_at")
+    alerts = sessions.where(F.col("last") + silence < F.col("start_at")).select(
+        "game_id", "bookmaker", utc_wall_clock("last").alias("last_quote_at"), utc_wall_clock(F.col("last") + silence).alias("alert_at")
     )
-    return start(alerts, batch_folders(alerts_dir), checkpoint_dir, "append", available_now)
+    return start(alerts, batch_folders(alerts_dir), checkpoint_dir, "append", available_now, small_state=True)
 
 
 def _priced_sides(quotes: DataFrame, name: str, home: str, away: str, lateness_hours: int) -> DataFrame:

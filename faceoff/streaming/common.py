@@ -65,8 +65,14 @@ def start(
     output_mode: str = "update",
     available_now: bool = True,
     name: str | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
-    """Start `df` into `sink`; with `available_now` it processes what has landed, then stops."""
+    """Start `df` into `sink`; with `available_now` it processes what has landed, then stops.
+
+    Every partition of the state costs several files per micro-batch, however
+    little it holds. With `small_state`, for state that is forgotten with time, a new
+    stream gets at most two partitions per core. A restarted one keeps its number.
+    """
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
@@ -75,7 +81,15 @@ def start(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not small_state:
+        return writer.start()
+    conf, partitions = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
+    conf.set(partitions, min(int(before), 2 * df.sparkSession.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the stream takes a copy of the settings
+    finally:
+        conf.set(partitions, before)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 """Alert streams over made-up quotes that come late, in small batches and with a restart."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -68,3 +69,42 @@ def test_value_alerts(spark, tmp_path, markets_first):
     assert sorted(map(tuple, got)) == [
         ("g", "home", "B", "M", 0.5, 0.6, minutes(0), minutes(10)), ("g", "home", "B", "M", 0.7, 0.8, minutes(30), minutes(21)),
     ]
+
+
+def test_silence_alerts_follow_the_rule_for_many_quotes(spark, tmp_path):
+    draw = random.Random(7)
+    made_up = sorted((draw.randrange(300), draw.choice("gh"), draw.choice("ABC")) for _ in range(80))
+    starts = spark.createDataFrame([("g", hours(250)), ("h", hours(120))], "game_id string, start_at timestamp_ntz")
+    for part in (made_up[:30], made_up[30:], [(900, None, None)]):
+        land(spark, tmp_path / "in", [quote(game, book, hours(at)) for at, game, book in part], ODDS)
+    stream = read_parquet_stream(spark, str(tmp_path / "in"), ODDS, files_per_batch=1)
+    run_to_end(alerts.start_silence_alerts_stream(stream, starts, str(tmp_path / "out"), str(tmp_path / "check")))
+    want = {
+        (game, book, hours(t), hours(t + 24))
+        for game, start_at in (("g", 250), ("h", 120)) for book in "ABC"
+        for t in alerts.silences([at for at, *key in made_up if key == [game, book]], 900, 24, start_at)[0]
+    }
+    got = [tuple(r) for r in alerts.read_alerts(spark, str(tmp_path / "out"), alerts.SILENCE_ALERTS).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def state_of(query):
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"]
+
+
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    yield 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_silence_alerts_keep_sessions_in_few_partitions(spark, tmp_path, many_partitions):
+    land(spark, tmp_path / "in", [quote("g", "B", hours(n)) for n in range(9)], ODDS)
+    starts = spark.createDataFrame([("g", hours(100))], "game_id string, start_at timestamp_ntz")
+    stream = read_parquet_stream(spark, str(tmp_path / "in"), ODDS)
+    [state] = state_of(alerts.start_silence_alerts_stream(stream, starts, str(tmp_path / "out"), str(tmp_path / "check")))
+    assert state["numShufflePartitions"] <= many_partitions and state["numRowsTotal"] == 1
