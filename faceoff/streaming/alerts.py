@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faceoff.functions.columns import utc_instant, utc_wall_clock
-from faceoff.streaming.common import start
+from faceoff.streaming.common import non_null, start
 
 SILENCE_ALERTS = "game_id string, bookmaker string, last_quote_at timestamp_ntz, alert_at timestamp_ntz"
 VALUE_ALERTS = (
     "game_id string, side string, bookmaker string, source string, book_prob double, market_prob double, "
     "book_fetched_at timestamp_ntz, market_fetched_at timestamp_ntz"
 )
+MINUTE = 60_000_000  # microseconds
 
 
 def batch_folders(folder: str) -> Callable[[DataFrame, int], None]:
@@ -90,15 +91,6 @@ def start_silence_alerts_stream(
     return start(alerts, batch_folders(alerts_dir), checkpoint_dir, "append", available_now, small_state=True)
 
 
-def _priced_sides(quotes: DataFrame, name: str, home: str, away: str, lateness_hours: int) -> DataFrame:
-    """One row per game, side, `name`, price and moment; repeats are given once."""
-    sides = F.array(
-        F.struct(F.lit("home").alias("side"), F.col(home).alias("prob")), F.struct(F.lit("away").alias("side"), F.col(away).alias("prob"))
-    )
-    keyed = _on_time(quotes.where(F.col("game_id").isNotNull() & F.col(name).isNotNull()), lateness_hours)
-    return keyed.select("game_id", name, "_event", F.inline(sides)).where("prob is not null").dropDuplicates()
-
-
 def start_value_alerts_stream(
     quotes: DataFrame,
     market_quotes: DataFrame,
@@ -113,14 +105,33 @@ def start_value_alerts_stream(
     Either may come first. Quotes are forgotten once no quote that can still
     arrive lies close enough to them.
     """
-    book = _priced_sides(quotes, "bookmaker", "home_implied_prob", "away_implied_prob", lateness_hours).alias("b")
-    market = _priced_sides(market_quotes, "source", "home_prob", "away_prob", lateness_hours).alias("m")
-    near = F.expr(
-        f"b.game_id = m.game_id and b.side = m.side and b._event >= m._event - interval {within_minutes} minutes"
-        f" and b._event <= m._event + interval {within_minutes} minutes and m.prob > b.prob"
+    width = 6 * within_minutes * MINUTE
+    slot = lambda at: F.floor(at / width)
+    near = within_minutes * MINUTE
+    at = F.unix_micros("_event")
+    book = _on_time(quotes.where(non_null("game_id", "bookmaker")), lateness_hours).select(
+        "game_id", slot(at).alias("slot"), "bookmaker", "_event", "home_implied_prob", "away_implied_prob"
+    ).alias("b")
+    # A market quote waits in every slot of time that holds moments near to it, so that a long-quoted game is not one group.
+    market = _on_time(market_quotes.where(non_null("game_id", "source")), lateness_hours).select(
+        "game_id", F.explode(F.sequence(slot(at - near), slot(at + near))).alias("slot"), "source", "_event", "home_prob", "away_prob"
+    ).alias("m")
+    meet = F.expr(
+        f"b.game_id = m.game_id and b.slot = m.slot and b._event >= m._event - interval {within_minutes} minutes"
+        f" and b._event <= m._event + interval {within_minutes} minutes and (home_prob > home_implied_prob or away_prob > away_implied_prob)"
     )
-    alerts = book.join(market, near).select(
-        "b.game_id", "b.side", "bookmaker", "source", F.col("b.prob").alias("book_prob"), F.col("m.prob").alias("market_prob"),
-        utc_wall_clock("b._event").alias("book_fetched_at"), utc_wall_clock("m._event").alias("market_fetched_at"),
+    side = lambda name: F.struct(
+        F.lit(name).alias("side"), F.col(f"{name}_implied_prob").alias("book_prob"), F.col(f"{name}_prob").alias("market_prob")
     )
-    return start(alerts, batch_folders(alerts_dir), checkpoint_dir, "append", available_now)
+    # Repeats are dropped among the few alerts; one event time is enough to forget them by.
+    found = (
+        book.join(market, meet)
+        .select("b.game_id", "bookmaker", "source", "b._event", F.unix_micros("m._event").alias("market_at"), F.inline(F.array(side("home"), side("away"))))
+        .where("market_prob > book_prob")
+        .dropDuplicates()
+    )
+    alerts = found.select(
+        "game_id", "side", "bookmaker", "source", "book_prob", "market_prob",
+        utc_wall_clock("_event").alias("book_fetched_at"), utc_wall_clock(F.timestamp_micros("market_at")).alias("market_fetched_at"),
+    )
+    return start(alerts, batch_folders(alerts_dir), checkpoint_dir, "append", available_now, small_state=True)

@@ -108,3 +108,14 @@ def test_silence_alerts_keep_sessions_in_few_partitions(spark, tmp_path, many_pa
     stream = read_parquet_stream(spark, str(tmp_path / "in"), ODDS)
     [state] = state_of(alerts.start_silence_alerts_stream(stream, starts, str(tmp_path / "out"), str(tmp_path / "check")))
     assert state["numShufflePartitions"] <= many_partitions and state["numRowsTotal"] == 1
+
+
+def test_value_alerts_keep_each_quote_once_in_few_partitions(spark, tmp_path, many_partitions):
+    land(spark, tmp_path / "b", [quote("g", "B", hours(n) + dt.timedelta(minutes=30)) for n in range(9)], ODDS)
+    land(spark, tmp_path / "m", [("h", "M", 0.6, 0.4, hours(0) + dt.timedelta(minutes=30))], MARKET_ODDS)
+    states = state_of(alerts.start_value_alerts_stream(
+        read_parquet_stream(spark, str(tmp_path / "b"), ODDS), read_parquet_stream(spark, str(tmp_path / "m"), MARKET_ODDS),
+        str(tmp_path / "out"), str(tmp_path / "check"),
+    ))
+    assert all(s["numShufflePartitions"] <= many_partitions for s in states)
+    assert sum(s["numRowsTotal"] for s in states) == 10
