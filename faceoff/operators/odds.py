@@ -548,17 +548,21 @@ def consensus_by_hours_to_start(games: DataFrame, odds: DataFrame, schedule_rows
     hours = F.floor(
         (F.unix_micros(utc_instant("start_at")) - F.unix_micros(utc_instant("fetched_at"))) / 3_600_000_000
     ).cast("int")
-    return (
+    early = (
         odds.where(F.col("fetched_at").isNotNull() & F.col("home_implied_prob").isNotNull())
         .join(starts, "game_id")
         .join(g, "game_id")
         .where(F.col("fetched_at") < F.col("start_at"))
-        .groupBy("season", hours.alias("hours_to_start"))
-        .agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.count_distinct("game_id").alias("games"),
-            F.avg("home_implied_prob").alias("mean_home_prob"),
-        )
+        .select("game_id", "season", hours.alias("hours_to_start"), "home_implied_prob")
+    )
+    # Dealt out by game first, so that no task holds the hours of all games.
+    per_game = early.repartition("game_id", "hours_to_start").groupBy("season", "hours_to_start", "game_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("home_implied_prob").alias("total")
+    )
+    return per_game.groupBy("season", "hours_to_start").agg(
+        F.sum("n").alias("quotes"),
+        F.count(F.lit(1)).alias("games"),
+        (F.sum("total") / F.sum("n")).alias("mean_home_prob"),
     )
 
 
