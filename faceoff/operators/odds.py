@@ -207,6 +207,19 @@ def moneyline_implied_prob(odds: DataFrame) -> DataFrame:
     )
 
 
+def _with_ends(quotes: DataFrame, keys: list[str]) -> DataFrame:
+    """Quotes with the first and last fetched_at of their `keys`, as `first` and `last`.
+
+    The rows are sorted by `keys`, which can spill to disk; a table of every
+    fetch time in memory would grow with the quotes of a task.
+    """
+    whole = Window.partitionBy(*keys)
+    return quotes.select(
+        *keys, "fetched_at", "home_implied_prob", "away_implied_prob",
+        F.min("fetched_at").over(whole).alias("first"), F.max("fetched_at").over(whole).alias("last"),
+    )
+
+
 def _means_at_fetch(quotes: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, fetched_at): sums and counts of the non-null implied probabilities.
 
@@ -302,26 +315,18 @@ def bookmaker_accuracy_by_season(games: DataFrame, odds: DataFrame) -> DataFrame
 
 def odds_line_movement(odds: DataFrame) -> DataFrame:
     """Per (game_id, bookmaker): opening and closing mean home probability and the move."""
-    at_fetch = _means_at_fetch(keyed_quotes(odds), ["game_id", "bookmaker"])
-    q = F.struct("hs", "hn")
-    agg = at_fetch.groupBy("game_id", "bookmaker").agg(
-        F.sum("n").alias("quotes"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.min_by(q, "fetched_at").alias("o"),
-        F.max_by(q, "fetched_at").alias("c"),
-    )
-    opening = F.try_divide("o.hs", "o.hn")
-    closing = F.try_divide("c.hs", "c.hn")
-    return agg.select(
-        "game_id",
-        "bookmaker",
-        "quotes",
-        "first_fetched_at",
-        "last_fetched_at",
-        opening.alias("opening_home_prob"),
-        closing.alias("closing_home_prob"),
-        (closing - opening).alias("move"),
+    quotes = _with_ends(keyed_quotes(odds), ["game_id", "bookmaker"])
+    at = lambda end: F.avg(F.when(F.col("fetched_at") == F.col(end), F.col("home_implied_prob")))
+    return (
+        quotes.groupBy("game_id", "bookmaker")
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            at("first").alias("opening_home_prob"),
+            at("last").alias("closing_home_prob"),
+        )
+        .withColumn("move", F.col("closing_home_prob") - F.col("opening_home_prob"))
     )
 
 
