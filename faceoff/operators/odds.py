@@ -187,8 +187,13 @@ def arbitrage_windows(odds: DataFrame, max_age_seconds: int = 3600) -> DataFrame
 
 
 def dedup_odds_quotes(odds: DataFrame) -> DataFrame:
-    """One row per distinct full quote, null equal to null, with how often it was delivered."""
-    return odds.groupBy(*ODDS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct full quote, null equal to null, with how often it was delivered.
+
+    Few quotes repeat, so they are dealt out first: counting them where they are
+    read would hold nearly all of them in memory and save nothing.
+    """
+    dealt = odds.select(*ODDS_COLUMNS).repartition(*ODDS_COLUMNS)
+    return dealt.groupBy(*ODDS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def moneyline_implied_prob(odds: DataFrame) -> DataFrame:
