@@ -225,23 +225,6 @@ def _with_ends(quotes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _means_at_fetch(quotes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, fetched_at): sums and counts of the non-null implied probabilities.
-
-    The quotes are dealt out by `keys` alone, which also serves the reduction to
-    one row per key that follows; fetch times hardly repeat, so combining rows
-    before the shuffle would save nothing.
-    """
-    dealt = quotes.select(*keys, "fetched_at", "home_implied_prob", "away_implied_prob").repartition(*keys)
-    return dealt.groupBy(*keys, "fetched_at").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("home_implied_prob").alias("hs"),
-        F.count("home_implied_prob").alias("hn"),
-        F.sum("away_implied_prob").alias("as_"),
-        F.count("away_implied_prob").alias("an"),
-    )
-
-
 def closing_quotes_per_book(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Per completed game and bookmaker: the mean implied probabilities of its quotes at its
     latest fetched_at earlier than midnight starting the game date.
@@ -255,15 +238,9 @@ def closing_quotes_per_book(games: DataFrame, odds: DataFrame) -> DataFrame:
         .join(g, "game_id")
         .where(F.col("fetched_at") < F.col("date").cast("timestamp_ntz"))
     )
-    at_fetch = _means_at_fetch(quotes, ["game_id", "bookmaker"])
-    last = at_fetch.groupBy("game_id", "bookmaker").agg(
-        F.max_by(F.struct("hs", "hn", "as_", "an"), "fetched_at").alias("q")
-    )
-    return last.select(
-        "game_id",
-        "bookmaker",
-        F.try_divide("q.hs", "q.hn").alias("home"),
-        F.try_divide("q.as_", "q.an").alias("away"),
+    last = _with_ends(quotes, ["game_id", "bookmaker"]).where(F.col("fetched_at") == F.col("last"))
+    return last.groupBy("game_id", "bookmaker").agg(
+        F.avg("home_implied_prob").alias("home"), F.avg("away_implied_prob").alias("away")
     )
 
 

@@ -54,3 +54,14 @@ def test_filters_and_columns_reach_the_scan(spark, tables_small):
     assert "PushedFilters: [IsNotNull(home_win)]" in plan
     plan = plan_text(jobs.consensus_odds(spark, tables_small))
     assert "ReadSchema: struct<game_id:string,bookmaker:string,home_implied_prob:double,away_implied_prob:double>" in plan
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quote_reductions_do_not_hold_every_quote_in_memory(spark, tables_sf001):
+    for name in ("odds_line_movement", "closing_consensus_odds", "bookmaker_accuracy_by_season", "closing_line_value"):
+        assert "SortAggregate" not in plan_of(getattr(jobs, name)(spark, tables_sf001)), name
+    # A plan lists its last step first, so nothing is counted before quotes are dealt out.
+    assert "HashAggregate" not in plan_of(jobs.dedup_odds_quotes(spark, tables_sf001)).split("REPARTITION_BY_COL")[1]
