@@ -70,6 +70,15 @@ def keyed_quotes(odds: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_game(quotes: DataFrame) -> DataFrame:
+    """Quotes with all those of a game in one partition, so that steps within games need no other shuffle.
+
+    The number of partitions is fixed: quotes pack so well that partitions merged
+    by their packed size would hold too many of them.
+    """
+    return quotes.repartition(int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "game_id")
+
+
 def latest_odds(odds: DataFrame) -> DataFrame:
     """The latest quote per (game_id, bookmaker), at the odds table's grain.
 
@@ -148,28 +157,30 @@ def arbitrage_windows(odds: DataFrame, max_age_seconds: int = 3600) -> DataFrame
 
     A quote stands until its bookmaker's next one for the game, or for
     `max_age_seconds` if that ends sooner. The prices of a game only change when a
-    quote starts or ends. At each of these moments the standing quotes are found
-    by an equality join on game and time slot, with slots as long as quotes can
-    stand, so that a long feed is never compared with itself as a whole.
+    quote starts or ends. At each of these moments the standing quotes are looked up
+    among those of the game's time slot, with slots as long as quotes can stand, so
+    that a long feed is never compared with itself as a whole.
     """
     age = max_age_seconds * 1_000_000
     start = F.unix_micros(utc_instant("fetched_at"))
     best = F.max(F.struct(*_PRICES)).alias("q")
-    once = keyed_quotes(odds).groupBy("game_id", "bookmaker", "fetched_at").agg(best)
+    once = dealt_by_game(keyed_quotes(odds)).groupBy("game_id", "bookmaker", "fetched_at").agg(best)
     following = F.lead("start").over(Window.partitionBy("game_id", "bookmaker").orderBy("start"))
     quotes = once.select(
         "game_id", "bookmaker", start.alias("start"),
         moneyline_prob("q.home_ml").alias("home"), moneyline_prob("q.away_ml").alias("away"),
     ).withColumn("until", F.least(following, F.col("start") + age))
-    slot = lambda c: F.floor(F.col(c) / age)
-    moments = quotes.select("game_id", F.explode(F.array("start", "until")).alias("at")).distinct()
-    standing = quotes.withColumn("slot", F.explode(F.sequence(slot("start"), slot("until"))))
-    prices = (
-        moments.withColumn("slot", slot("at"))
-        .join(standing, ["game_id", "slot"], "left")
-        .groupBy("game_id", "at")
-        .agg(*[F.min(F.when((F.col("start") <= F.col("at")) & (F.col("at") < F.col("until")), F.col(c))).alias(c)
-               for c in ("home", "away")])
+    slot = lambda c: F.floor(c / age)
+    slots = (
+        quotes.withColumn("slot", F.explode(F.sequence(slot(F.col("start")), slot(F.col("until")))))
+        .groupBy("game_id", "slot")
+        .agg(F.collect_list(F.struct("start", "until", "home", "away")).alias("quotes"))
+    )
+    ends = F.array_distinct(F.concat("quotes.start", "quotes.until"))
+    moments = slots.select("game_id", "quotes", F.explode(F.filter(ends, lambda at: slot(at) == F.col("slot"))).alias("at"))
+    standing = F.filter("quotes", lambda q: (q["start"] <= F.col("at")) & (F.col("at") < q["until"]))
+    prices = moments.select("game_id", "at", standing.alias("standing")).select(
+        "game_id", "at", F.array_min("standing.home").alias("home"), F.array_min("standing.away").alias("away")
     )
     total = F.col("home") + F.col("away")
     by_time = Window.partitionBy("game_id").orderBy("at")

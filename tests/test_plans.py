@@ -65,3 +65,8 @@ def test_quote_reductions_do_not_hold_every_quote_in_memory(spark, tables_sf001)
         assert "SortAggregate" not in plan_of(getattr(jobs, name)(spark, tables_sf001)), name
     # A plan lists its last step first, so nothing is counted before quotes are dealt out.
     assert "HashAggregate" not in plan_of(jobs.dedup_odds_quotes(spark, tables_sf001)).split("REPARTITION_BY_COL")[1]
+
+
+def test_steps_within_games_shuffle_the_quotes_once(spark, tables_sf001):
+    for name in ("arbitrage_windows",):
+        assert plan_of(getattr(jobs, name)(spark, tables_sf001)).count("Exchange") == 1, name
