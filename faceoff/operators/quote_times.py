@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faceoff.functions.asof import with_last_change
 from faceoff.functions.columns import utc_instant
-from faceoff.operators.odds import ODDS_COLUMNS, keyed_quotes
+from faceoff.operators.odds import ODDS_COLUMNS, dealt_by_game, keyed_quotes
 
 
 def _hour(at: Column) -> Column:
@@ -42,14 +42,16 @@ def quote_bursts(odds: DataFrame, gap_seconds: int = 600, min_books: int = 3) ->
     `repriced` counts the burst's bookmakers that had quoted the game before, and
     `mean_move` is the mean change of their home probability since then.
     """
-    quotes = keyed_quotes(odds).where("home_implied_prob is not null").select(*ODDS_COLUMNS)
-    moments = quotes.groupBy("game_id", "fetched_at").agg(F.lit(1).alias("quoted"))
-    earlier = with_last_change(
-        moments, moments, ["game_id"], "fetched_at", F.col("fetched_at"), "before", _hour, at_once=False
+    quotes = dealt_by_game(keyed_quotes(odds).where("home_implied_prob is not null").select(*ODDS_COLUMNS))
+    rest = [c for c in ODDS_COLUMNS if c not in ("game_id", "fetched_at")]
+    in_turn = Window.partitionBy("game_id").orderBy("fetched_at", *rest)
+    row, at = F.struct("fetched_at", *rest), F.unix_micros(utc_instant("fetched_at"))
+    marked = quotes.select(
+        "*", F.lag(row).over(in_turn).eqNullSafe(row).alias("repeat"), (at - F.lag(at).over(in_turn)).alias("apart")
     )
-    apart = F.unix_micros(utc_instant("fetched_at")) - F.unix_micros(utc_instant("before"))
-    starts = earlier.where(F.col("before").isNull() | (apart > gap_seconds * 1_000_000)).select("game_id", "fetched_at")
-    placed = with_last_change(quotes.distinct(), starts, ["game_id"], "fetched_at", F.col("fetched_at"), "burst_start", _hour)
+    opens = F.when(F.col("apart").isNull() | (F.col("apart") > gap_seconds * 1_000_000), F.col("fetched_at"))
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = marked.withColumn("burst_start", F.last(opens, ignorenulls=True).over(so_far)).where("not repeat")
     last = F.max(F.struct("fetched_at", "home_ml", "away_ml", "home_implied_prob", "away_implied_prob"))
     per_book = placed.groupBy("game_id", "burst_start", "bookmaker").agg(F.count(F.lit(1)).alias("quotes"), last.alias("last"))
     now = F.col("last.home_implied_prob")

@@ -68,5 +68,5 @@ def test_quote_reductions_do_not_hold_every_quote_in_memory(spark, tables_sf001)
 
 
 def test_steps_within_games_shuffle_the_quotes_once(spark, tables_sf001):
-    for name in ("arbitrage_windows",):
+    for name in ("quote_bursts", "arbitrage_windows"):
         assert plan_of(getattr(jobs, name)(spark, tables_sf001)).count("Exchange") == 1, name
