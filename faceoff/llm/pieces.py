@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -22,13 +22,29 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # how a vocabulary writes a space
-WORDS_REMEMBERED = 1 << 20
+WORDS_REMEMBERED = 1 << 19
 LONGEST_REMEMBERED = 64
 IDS_PER_BATCH = 1 << 20
 PLACE = (1 << 40) - 1
 ENCODED = "ids array<int>, decoded string, as_library boolean"
 
 
+class Remembered(dict):
+    """The ids of short texts, as 32-bit integers, each made by `make` when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.make(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= WORDS_REMEMBERED:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class PieceVocabulary:
     """The pieces and merge scores of a model file; `library` is the file's own encoder."""
 
@@ -52,8 +68,10 @@ class PieceVocabulary:
                 surface[i] = self.library.decode([i]).encode()
         self.surface = surface
         self.spaced = [n.startswith(SPACE) for n in names]
+        self.spaces_begin = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(self._word_pattern())
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._word)
+        self.after_space = Remembered(lambda text: self._by_words(SPACE + text))
 
     def _word_pattern(self) -> str:
         """A pattern of words that no piece reaches beyond, so that each word merges on its own.
@@ -61,10 +79,10 @@ class PieceVocabulary:
         A word is a run of letters or a run of other characters, with the spaces
         before it; letters are all characters that pieces link to the most common one.
         """
+        if not self.spaces_begin:
+            return r"(?s).+"
         beside: dict[str, set[str]] = {}
         for piece in self.ids:
-            if SPACE in piece.lstrip(SPACE):
-                return r"(?s).+"
             for a, b in pairwise(piece.lstrip(SPACE)):
                 beside.setdefault(a, set()).add(b)
                 beside.setdefault(b, set()).add(a)
@@ -110,12 +128,10 @@ class PieceVocabulary:
             ids = [self.ids[piece] for piece in pieces]
         except KeyError:
             ids = self._with_unknown(pieces)
-        out = array("i", ids).tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self.known) >= WORDS_REMEMBERED:
-                self.known.clear()
-            self.known[word] = out
-        return out
+        return array("i", ids).tobytes()
+
+    def _by_words(self, text: str) -> bytes:
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
 
     def _with_unknown(self, pieces: list[str]) -> list[int]:
         """The ids of `pieces`, some of which are characters that the vocabulary lacks."""
@@ -131,9 +147,13 @@ class PieceVocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text`, without begin and end ids."""
-        known = self.known
-        words = self.words.findall(self.library.normalize(text))
-        return np.frombuffer(b"".join([known.get(w) or self._word(w) for w in words]), np.int32)
+        text = self.library.normalize(text)
+        # Where spaces only begin pieces, a text falls apart at single spaces, which is faster than by words.
+        if self.spaces_begin and text.startswith(SPACE) and SPACE * 2 not in text:
+            ids = b"".join(map(self.after_space.__getitem__, text[1:].split(SPACE)))
+        else:
+            ids = self._by_words(text)
+        return np.frombuffer(ids, np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that `ids` stand for; bytes that form no character become U+FFFD each."""

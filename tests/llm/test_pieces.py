@@ -30,6 +30,14 @@ def test_encodes_and_decodes_as_the_library(model):
         assert own.decode(ids) == own.library.decode(ids)
 
 
+def test_remembers_what_stands_between_spaces_as_a_whole(model):
+    own = load_vocabulary(model)
+    text = "Well-known words, said twice: well-known words,"
+    for _ in range(2):
+        assert own.encode(text).tolist() == own.library.encode(text)
+    assert {"Well-known", "words,", "twice:"} <= own.after_space.keys()
+
+
 def test_decodes_any_ids(model):
     own, rng = load_vocabulary(model), random.Random(2)
     for _ in range(2000):  # single bytes that form no character, and unknown pieces
