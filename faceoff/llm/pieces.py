@@ -2,14 +2,15 @@
 
 A text starts as single characters. An agenda holds every pair of neighbours that
 together are a piece of the vocabulary; the pair with the best score merges
-first, of equals the leftmost, until no pair is left.
+first, of equals the leftmost, until no pair is left. Short words share one
+agenda, from which the best pair of every word merges at the same time.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -17,6 +18,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,17 +26,33 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"  # how a vocabulary writes a space
 WORDS_REMEMBERED = 1 << 19
 LONGEST_REMEMBERED = 64
-IDS_PER_BATCH = 1 << 20
+CHARACTERS_PER_BATCH = 1 << 21
 PLACE = (1 << 40) - 1
+NEVER = np.iinfo(np.int64).max
+CHARACTERS = 0x110000
+SLOTS = 1 << 20
 ENCODED = "ids array<int>, decoded string, as_library boolean"
 
 
 class Remembered(dict):
-    """The ids of short texts, as 32-bit integers, each made by `make` when it is first asked for."""
+    """The ids of short texts, as 32-bit integers.
 
-    def __init__(self, make: Callable[[str], bytes]):
+    `learn` has `make_all` make those of many texts at once; any other is made by
+    `make` when it is first asked for.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], make_all: Callable[[list[str]], Iterable[bytes]]):
         super().__init__()
         self.make = make
+        self.make_all = make_all
+
+    def learn(self, texts: Collection[str]) -> None:
+        new = [text for text in texts if text not in self and len(text) <= LONGEST_REMEMBERED]
+        if len(self) + len(new) > WORDS_REMEMBERED:
+            self.clear()
+            new = [text for text in texts if len(text) <= LONGEST_REMEMBERED]
+        if new:
+            self.update(zip(new, self.make_all(new)))
 
     def __missing__(self, text: str) -> bytes:
         ids = self.make(text)
@@ -66,12 +84,17 @@ class PieceVocabulary:
                 surface[i] = b""
             elif self.library.is_unknown(i):
                 surface[i] = self.library.decode([i]).encode()
-        self.surface = surface
+        self.surface = np.array(surface, object)
         self.spaced = [n.startswith(SPACE) for n in names]
         self.spaces_begin = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(self._word_pattern())
-        self.known = Remembered(self._word)
-        self.after_space = Remembered(lambda text: self._by_words(SPACE + text))
+        self.known = Remembered(self._word, self._short_words)
+        self.after_space = Remembered(
+            lambda text: self._by_words(SPACE + text), lambda texts: self._short_words([SPACE + t for t in texts])
+        )
+        one_byte = {i: chr(byte) for byte, i in self.bytes.items() if byte < 128}
+        self.names = [one_byte.get(i, name) for i, name in enumerate(names)]
+        self._number_pairs()
 
     def _word_pattern(self) -> str:
         """A pattern of words that no piece reaches beyond, so that each word merges on its own.
@@ -96,6 +119,75 @@ class PieceVocabulary:
         some = re.escape("".join(sorted(letters)))
         return f"{SPACE}*[{some}]+|{SPACE}*[^{some}{SPACE}]+|{SPACE}+" if some else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 
+    def _number_pairs(self) -> None:
+        """Number all symbols, and list the pairs of symbols that together are a piece.
+
+        A piece's number is its id; characters that are no piece follow, then the
+        number of what stands between words.
+        """
+        size = len(self.names)
+        self.byte_ids = np.array([self.bytes.get(byte, 0) for byte in range(128)])
+        self.between = size + CHARACTERS
+        self.symbol_of = np.arange(size, self.between)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbol_of[ord(piece)] = i
+        pairs = [(NEVER, NEVER, 0)]
+        for piece, i in self.ids.items():
+            for at in range(1, len(piece)):
+                halves = [self.ids.get(h, size + ord(h) if len(h) == 1 else None) for h in (piece[:at], piece[at:])]
+                if None not in halves:
+                    pairs.append((halves[0] * (self.between + 1) + halves[1], self.turns[piece], i))
+        self.pairs, self.pair_turns, self.pair_ids = np.array(sorted(pairs), np.int64).T.copy()
+        # Where each pair stands in the list, by a hash of it; -1 where several have the same hash.
+        slots, counts = np.unique(_slot(self.pairs[:-1]), return_counts=True)
+        self.slots = np.full(SLOTS, len(pairs) - 1)
+        self.slots[_slot(self.pairs[:-1])] = np.arange(len(pairs) - 1)
+        self.slots[slots[counts > 1]] = -1
+
+    def _pair(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The agenda's entries for pairs of symbols, and the ids of the pieces that they make."""
+        wanted = left * (self.between + 1) + right
+        found = self.slots[_slot(wanted)]
+        several = np.flatnonzero(found < 0)
+        found[several] = np.searchsorted(self.pairs, wanted[several])
+        return np.where(self.pairs[found] == wanted, self.pair_turns[found] + places, NEVER), self.pair_ids[found]
+
+    def _short_words(self, words: list[str]) -> list[bytes]:
+        """The ids of many words, as 32-bit integers; the best pair of each word merges at the same time."""
+        text = "\0".join(["", *words, ""])
+        symbols = self.symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        ends = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
+        symbols[ends] = self.between
+        places = np.arange(len(symbols))
+        left, right = places - 1, places + 1
+        agenda, makes = self._pair(symbols[:-1], symbols[1:], places[:-1])
+        agenda, makes = np.append(agenda, NEVER), np.append(makes, 0)
+        merging = ends[:-1]
+        while len(merging):
+            # Words that are done hold no entries, so they may count as part of the word before.
+            best = np.minimum.reduceat(agenda, merging)
+            merging, a = merging[best < NEVER], best[best < NEVER] & PLACE
+            b = right[a]
+            before, after = left[a], right[b]
+            symbols[a], symbols[b], agenda[b] = makes[a], -1, NEVER
+            right[a], left[after] = after, a
+            agenda[a], makes[a] = self._pair(symbols[a], symbols[after], a)
+            agenda[before], makes[before] = self._pair(symbols[before], symbols[a], before)
+        symbols = symbols[symbols >= 0]
+        if self.bytes:  # characters of one byte, such as line ends, that the vocabulary lacks
+            lacking = np.flatnonzero((symbols >= len(self.names)) & (symbols < len(self.names) + 128))
+            symbols[lacking] = self.byte_ids[symbols[lacking] - len(self.names)]
+        ends = np.flatnonzero(symbols == self.between)
+        all_ids, places = symbols.astype(np.int32).tobytes(), (4 * ends).tolist()
+        ids = [all_ids[begin + 4 : end] for begin, end in pairwise(places)]
+        unknown = np.flatnonzero((symbols >= len(self.names)) & (symbols < self.between))
+        for word in set((np.searchsorted(ends, unknown) - 1).tolist()):
+            some = symbols[ends[word] + 1 : ends[word + 1]].tolist()
+            pieces = [self.names[s] if s < len(self.names) else chr(s - len(self.names)) for s in some]
+            ids[word] = array("i", self._with_unknown(pieces)).tobytes()
+        return ids
+
     def merge(self, text: str) -> list[str]:
         """The pieces that `text` ends as, once no pair of neighbours is a piece."""
         turn, symbols, n = self.turns.get, list(text), len(text)
@@ -147,17 +239,41 @@ class PieceVocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text`, without begin and end ids."""
-        text = self.library.normalize(text)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each of `texts`, without begin and end ids."""
+        texts = [self.library.normalize(text) for text in texts]
         # Where spaces only begin pieces, a text falls apart at single spaces, which is faster than by words.
-        if self.spaces_begin and text.startswith(SPACE) and SPACE * 2 not in text:
-            ids = b"".join(map(self.after_space.__getitem__, text[1:].split(SPACE)))
-        else:
-            ids = self._by_words(text)
-        return np.frombuffer(ids, np.int32)
+        apart = [self.spaces_begin and text.startswith(SPACE) and SPACE * 2 not in text for text in texts]
+        by_spaces = iter(self._by_spaces([text[1:] for text, single in zip(texts, apart) if single]))
+        others = [text for text, single in zip(texts, apart) if not single]
+        self.known.learn({word for text in others for word in self.words.findall(text)})
+        return [
+            next(by_spaces) if single else np.frombuffer(self._by_words(text), np.int32)
+            for text, single in zip(texts, apart)
+        ]
 
-    def decode(self, ids: list[int]) -> str:
+    def _by_spaces(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts that follow a space and fall apart at their spaces."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), SPACE)
+        parts = split.flatten().dictionary_encode()
+        different, which = parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy()
+        self.after_space.learn(different)
+        ids = list(map(self.after_space.__getitem__, different))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        size = sizes[which]
+        ends = np.cumsum(size)
+        # Each part's ids are copied from where those of its kind begin.
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - size)
+        copied = np.frombuffer(b"".join(ids), np.int32)[np.arange(ends[-1]) + np.repeat(shift, size)]
+        return np.split(copied, ends[split.offsets.to_numpy()[1:-1] - 1])
+
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text that `ids` stand for; bytes that form no character become U+FFFD each."""
-        text = b"".join([self.surface[i] for i in ids])
+        text = b"".join(self.surface[np.asarray(ids, np.int32)].tolist())
         # Encoding puts a space before a text.
         first = next((i for i in ids if self.surface[i]), None)
         text = text[1:] if first is not None and self.spaced[first] else text
@@ -167,6 +283,11 @@ class PieceVocabulary:
             return text.decode(errors="surrogateescape").translate(_LONE_BYTES)
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """A place from 0 to SLOTS - 1 for each of `pairs`."""
+    return (pairs * 0x9E3779B97F4A7C1 >> 30) & (SLOTS - 1)
+
+
 _LONE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -201,22 +322,21 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             )
 
         for batch in batches:
-            begin, size = 0, 0
-            ids: list[np.ndarray] = []
-            decoded: list[str] = []
-            same: list[bool] = []
-            for i, text in enumerate(batch.column(text_at)):
-                text = text.as_py() or ""
-                ids.append(vocabulary.encode(text))
-                own = ids[-1].tolist()
-                decoded.append(vocabulary.decode(own))
-                theirs = vocabulary.library.encode(text)
-                same.append(own == theirs and decoded[-1] == vocabulary.library.decode(theirs))
-                size += len(theirs)
-                if size >= IDS_PER_BATCH:
-                    yield done(batch.slice(begin, i + 1 - begin), ids, decoded, same)
-                    begin, size, ids, decoded, same = i + 1, 0, [], [], []
-            if ids:
-                yield done(batch.slice(begin), ids, decoded, same)
+            texts = batch.column(text_at)
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            begin = 0
+            while begin < len(texts):
+                # As many texts as have so many characters together, at least one.
+                most = CHARACTERS_PER_BATCH + (sizes[begin - 1] if begin else 0)
+                end = max(begin + 1, int(np.searchsorted(sizes, most, "right")))
+                some = [text or "" for text in texts.slice(begin, end - begin).to_pylist()]
+                ids = vocabulary.encode_all(some)
+                decoded = [vocabulary.decode(own) for own in ids]
+                same = []
+                for text, own, back in zip(some, ids, decoded):
+                    theirs = vocabulary.library.encode_as_numpy(text)
+                    same.append(np.array_equal(own, theirs) and back == vocabulary.library.decode(theirs))
+                yield done(batch.slice(begin, end - begin), ids, decoded, same)
+                begin = end
 
     return docs.select(*kept).mapInArrow(encode, f"{fields}, {ENCODED}" if fields else ENCODED)

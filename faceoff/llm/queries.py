@@ -117,7 +117,7 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.encode_pieces(docs, tokenizer_file(name=PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "as_library",
     )

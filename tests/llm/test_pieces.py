@@ -38,6 +38,15 @@ def test_remembers_what_stands_between_spaces_as_a_whole(model):
     assert {"Well-known", "words,", "twice:"} <= own.after_space.keys()
 
 
+def test_encodes_new_words_of_many_texts_together(model, monkeypatch):
+    own, rng = load_vocabulary(model), random.Random(3)
+    # Made-up words, which no other test has had encoded; some hold characters that the vocabulary lacks.
+    words = ["".join(rng.choice("abdeinrst-é.\n𒍅") for _ in range(rng.randint(9, 50))) for _ in range(3000)]
+    texts = [" ".join(words[i : i + 30]) for i in range(0, 3000, 15)] + ["", " ", "two  " + words[0]]
+    monkeypatch.setattr(own, "merge", None)  # encodes one word at a time
+    assert [ids.tolist() for ids in own.encode_all(texts)] == own.library.encode(texts)
+
+
 def test_decodes_any_ids(model):
     own, rng = load_vocabulary(model), random.Random(2)
     for _ in range(2000):  # single bytes that form no character, and unknown pieces
